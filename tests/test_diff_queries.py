@@ -1,0 +1,21 @@
+import os
+
+import pytest
+
+from snapshift.plans import jobs
+from snapshift.plans.reference import reference_sql
+from tests.compare import assert_same
+
+TWO_DAY = ["playlist_diff", "playlists_added", "playlists_deleted", "playlists_renamed",
+           "song_changes", "songs_added", "songs_deleted", "songs_changed",
+           "membership_changes", "memberships_added", "memberships_deleted",
+           "added_counts", "deleted_counts", "touched_playlists",
+           "counted_playlist_changes", "playlist_changes"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", TWO_DAY)
+def test_two_day_diff_matches_reference(spark, data_dir, scale, name):
+    folder = os.path.join(data_dir, scale)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same(df, reference_sql(name), folder)
