@@ -17,8 +17,11 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapshift.operators import diff, rollup
+from snapshift.operators import catalog, diff, feed, history, ingest, rollup
+from snapshift.plans import daily
+from snapshift.plans.store import Store, new_store
 from snapshift.sources.tables import captured_days, latest_pair, read_table
 
 
@@ -111,3 +114,409 @@ def counted_playlist_changes(spark: SparkSession, root: str) -> DataFrame:
 def playlist_changes(spark: SparkSession, root: str) -> DataFrame:
     s = latest_stacks(spark, root)
     return rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], songs=s["song_snaps"])
+
+
+# Defaults derived from the data.
+
+PLAYLIST_REQUEST_URL = "https://music.example.com/api/v6/playlist/detail?id={id}"
+PLAYLIST_PAGE_URL = "https://music.example.com/playlist?id={id}"
+SONG_PAGE_URL = "https://music.example.com/song?id={id}"
+
+
+def _one(df: DataFrame):
+    """The single value of a one-row, one-column aggregate."""
+    return df.collect()[0][0]
+
+
+def report_day(spark: SparkSession, root: str):
+    """The latest day of the stored playlist change log: the report shown by default."""
+    return _one(read_table(spark, root, "past_playlist_changes").agg(F.max("change_date")))
+
+
+def pending_day(spark: SparkSession, root: str):
+    """The next capture to ingest: the earliest response day after the latest stored snapshot."""
+    days = captured_days(spark, root)
+    responses = read_table(spark, root, "api_responses")
+    if days:
+        later = _one(responses.where(F.col("snapshot_date") > F.lit(days[-1])).agg(F.min("snapshot_date")))
+        if later is not None:
+            return later
+    return _one(responses.agg(F.max("snapshot_date")))
+
+
+def latest_member_day(spark: SparkSession, root: str):
+    return _one(read_table(spark, root, "member_snaps").agg(F.max("snapshot_date")))
+
+
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+# Catalogs and repairs.
+
+def _pair_snapshot(spark: SparkSession, root: str, name: str):
+    prev, cur = latest_pair(captured_days(spark, root))
+    snaps = read_table(spark, root, name)
+
+    def on(d):
+        return snaps.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date")
+
+    return (on(prev) if prev is not None else None), on(cur)
+
+
+def song_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the song catalog with the latest captured day and its baseline; store the new version."""
+    store = new_store(spark, root, "catalog")
+    prev, cur = _pair_snapshot(spark, root, "song_snaps")
+    store.write_version("known_songs", catalog.song_catalog(store.read("known_songs"), prev, cur))
+    return store.read("known_songs")
+
+
+def playlist_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "catalog")
+    prev, cur = _pair_snapshot(spark, root, "playlist_snaps")
+    store.write_version("known_playlists", catalog.playlist_catalog(store.read("known_playlists"), prev, cur))
+    return store.read("known_playlists")
+
+
+def catalog_rebuild_playlists(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "catalog")
+    store.write_version("known_playlists", catalog.rebuild_catalog(
+        store.read("known_playlists"), store.read("playlist_snaps"), "pid", catalog.PLAYLIST_COLUMNS))
+    return store.read("known_playlists")
+
+
+def catalog_rebuild_songs(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "catalog")
+    store.write_version("known_songs", catalog.rebuild_catalog(
+        store.read("known_songs"), store.read("song_snaps"), "sid", catalog.SONG_COLUMNS))
+    return store.read("known_songs")
+
+
+def _replace_log(store: Store, name: str, df: DataFrame) -> DataFrame:
+    """Replace every day of a stored log with ``df`` (staged first, as it reads that log)."""
+    staged = store.staged(df)
+    days = [r[0] for r in staged.select("change_date").distinct().collect()]
+    store.replace_days(name, staged, days)
+    return store.read(name)
+
+
+def repair_playlist_log(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "repair")
+    return _replace_log(store, "past_playlist_changes",
+                        catalog.repair_playlist_log(store.read("past_playlist_changes")))
+
+
+def repair_song_log(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "repair")
+    return _replace_log(store, "past_song_changes", catalog.repair_song_log(store.read("past_song_changes")))
+
+
+def replace_day_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the latest day of the legacy playlist log with its repaired rows."""
+    store = new_store(spark, root, "logs")
+    day = report_day(spark, root)
+    rows = catalog.repair_playlist_log(store.read("past_playlist_changes", day))
+    store.replace_day("past_playlist_changes", store.staged(rows), day)
+    return store.read("past_playlist_changes")
+
+
+# Change feed and report of the latest logged day.
+
+def _q1(spark, root, day):
+    return feed.playlist_feed(read_table(spark, root, "past_playlist_changes"),
+                              read_table(spark, root, "known_playlists"), day)
+
+
+def _q2(spark, root, day):
+    return feed.membership_feed(read_table(spark, root, "past_member_changes"),
+                                read_table(spark, root, "known_songs"), day)
+
+
+def _q3(spark, root, day):
+    return feed.song_feed(read_table(spark, root, "past_song_changes"), read_table(spark, root, "member_snaps"),
+                          read_table(spark, root, "playlist_snaps"), day, latest_member_day(spark, root))
+
+
+def playlist_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _q1(spark, root, report_day(spark, root))
+
+
+def membership_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _q2(spark, root, report_day(spark, root))
+
+
+def song_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _q3(spark, root, report_day(spark, root))
+
+
+def _items(spark, root, day):
+    return feed.report_items(_q2(spark, root, day), _q3(spark, root, day))
+
+
+def report_items(spark: SparkSession, root: str) -> DataFrame:
+    return _items(spark, root, report_day(spark, root))
+
+
+def report_tree(spark: SparkSession, root: str) -> DataFrame:
+    day = report_day(spark, root)
+    return feed.report_tree(_q1(spark, root, day), _items(spark, root, day))
+
+
+def report_order(spark: SparkSession, root: str) -> DataFrame:
+    return feed.report_order(_q1(spark, root, report_day(spark, root)))
+
+
+def playlist_labels(spark: SparkSession, root: str) -> DataFrame:
+    return feed.playlist_labels(_q1(spark, root, report_day(spark, root)), PLAYLIST_PAGE_URL)
+
+
+def song_labels(spark: SparkSession, root: str) -> DataFrame:
+    return feed.song_labels(_items(spark, root, report_day(spark, root)), SONG_PAGE_URL)
+
+
+def daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals for every calendar day from the first to the last day of the playlist log."""
+    log = read_table(spark, root, "past_playlist_changes")
+    first, last = log.agg(F.min("change_date"), F.max("change_date")).collect()[0]
+    rows = feed.playlist_feed(log, read_table(spark, root, "known_playlists"), None)
+    return feed.daily_summary(rows, feed.report_days(last, (last - first).days + 1, spark))
+
+
+def day_feed_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write the latest day's feed as JSON lines, one folder per section, and read it back."""
+    day = report_day(spark, root)
+    lines = feed.feed_json({"playlists": _q1(spark, root, day), "memberships": _q2(spark, root, day),
+                            "songs": _q3(spark, root, day)})
+    store = new_store(spark, root, "feed")
+    path = f"{store.root}/feed/day={day.isoformat()}"
+    lines.write.mode("overwrite").partitionBy("section").text(path)
+    back = spark.read.schema("line string, section string").text(path)
+    return back.select("section", F.col("line"))
+
+
+def day_report(spark: SparkSession, root: str) -> DataFrame:
+    day = report_day(spark, root)
+    q1 = _q1(spark, root, day)
+    order = feed.report_order(q1)
+    labels = feed.playlist_labels(q1, PLAYLIST_PAGE_URL)
+    tree = feed.report_tree(q1, _items(spark, root, day)).select("change_date", "pid", "items")
+    return (order.join(labels, ["change_date", "pid"]).join(tree, ["change_date", "pid"])
+            .select("change_date", "pid", "position", "bucket", "label", "link", "items"))
+
+
+# Run log and history.
+
+def runs_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return history.runs_per_day(read_table(spark, root, "grab_runs"), pending_day(spark, root))
+
+
+def run_started(spark: SparkSession, root: str, day):
+    """Local start time of a capture run: its first response's fetch time."""
+    return _one(read_table(spark, root, "api_responses", day).agg(F.min("fetched_at")))
+
+
+def append_run(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "runs")
+    run_ts = run_started(spark, root, pending_day(spark, root))
+    store.write_version("grab_runs", history.append_run(store.read("grab_runs"), run_ts, spark))
+    return store.read("grab_runs")
+
+
+def snapshot_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return history.snapshot_pairs(read_table(spark, root, "grab_runs"))
+
+
+def missed_capture_days(spark: SparkSession, root: str) -> DataFrame:
+    return history.missed_capture_days(read_table(spark, root, "grab_runs"), captured_days(spark, root), spark)
+
+
+def edge_log_replay(spark: SparkSession, root: str) -> DataFrame:
+    return history.edge_log_replay(all_day_stacks(spark, root)["member_snaps"])
+
+
+# Backfills over every stored day.
+
+def _backfill(spark: SparkSession, root: str, name: str) -> DataFrame:
+    store = new_store(spark, root, "backfill")
+    return daily.backfill_logs(store, names=(name,))[name]
+
+
+def backfill_playlist_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _backfill(spark, root, "playlist_changes")
+
+
+def backfill_song_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _backfill(spark, root, "song_changes")
+
+
+def backfill_membership_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _backfill(spark, root, "membership_changes")
+
+
+def change_history_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Repaired legacy rows followed by the rebuilt log; a rebuilt row wins on the same day and pid."""
+    store = new_store(spark, root, "history")
+    rebuilt = daily.backfill_logs(store, names=("playlist_changes",))["playlist_changes"]
+    legacy = catalog.repair_playlist_log(store.read("past_playlist_changes"))
+    merged = catalog.merge_logs(legacy, rebuilt, ["change_date", "pid"])
+    staged = store.staged(merged)
+    days = [r[0] for r in staged.select("change_date").distinct().collect()]
+    store.replace_days("playlist_changes", staged, days)
+    return store.read("playlist_changes")
+
+
+def point_in_time_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The latest captured day's playlist log with ``subscribed`` as of that day."""
+    days = captured_days(spark, root)
+    s = latest_stacks(spark, root)
+    log = rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], songs=s["song_snaps"])
+    return feed.point_in_time(log, s["playlist_snaps"]) if days else log
+
+
+# Ingest of the next pending capture day.
+
+def _responses(spark, root):
+    return read_table(spark, root, "api_responses")
+
+
+def response_scan(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.response_scan(_responses(spark, root))
+
+
+def response_status(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.response_status(_responses(spark, root))
+
+
+def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.request_outcomes(_responses(spark, root))
+
+
+def capture_health(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.capture_health(_responses(spark, root))
+
+
+def privilege_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.payload_mismatches(_responses(spark, root))
+
+
+def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "quarantine")
+    rows = ingest.quarantine(_responses(spark, root))
+    days = [r[0] for r in _responses(spark, root).select("snapshot_date").distinct().collect()]
+    store.replace_days("response_quarantine", rows, days)
+    return store.read("response_quarantine")
+
+
+def _bodies(spark, root, kind):
+    day = pending_day(spark, root)
+    return ingest.accepted_bodies(_responses(spark, root), kind, day)
+
+
+def ingest_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_playlists(_bodies(spark, root, "playlist_list"))
+
+
+def playlist_request_plan(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.plan_playlist_requests(ingest_playlists(spark, root), PLAYLIST_REQUEST_URL)
+
+
+def inline_songs(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_inline_songs(_bodies(spark, root, "playlist_detail"))
+
+
+def ingest_memberships(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_memberships(_bodies(spark, root, "playlist_detail"))
+
+
+def song_batch_plan(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.plan_song_batches(_bodies(spark, root, "playlist_detail"))
+
+
+def detail_songs(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.extract_detail_songs(_bodies(spark, root, "song_detail"))
+
+
+def ingest_songs(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.latest_songs(inline_songs(spark, root), detail_songs(spark, root))
+
+
+def snapshot_violations(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.snapshot_violations(read_table(spark, root, "playlist_snaps"),
+                                      read_table(spark, root, "song_snaps"),
+                                      read_table(spark, root, "member_snaps"))
+
+
+CAPTURE_COUNTS = "table_name string, snapshot_date date, rows bigint"
+
+
+def capture_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and store the next pending capture; no rows when it fails."""
+    store = new_store(spark, root, "capture")
+    try:
+        return daily.store_capture(store, daily.capture(_responses(spark, root), pending_day(spark, root)))
+    except daily.CaptureFailed:
+        return _empty(spark, CAPTURE_COUNTS)
+
+
+def replace_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Store the next pending capture's playlists as that day of the playlist snapshot."""
+    store = new_store(spark, root, "snapshot")
+    day = pending_day(spark, root)
+    store.replace_day("playlist_snaps", ingest_playlists(spark, root), day)
+    return store.read("playlist_snaps")
+
+
+def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The latest captured day of the playlist snapshot."""
+    return read_table(spark, root, "playlist_snaps", captured_days(spark, root)[-1])
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    store = new_store(spark, root, "publish")
+    return store.publish(("playlist_snaps", "song_snaps", "member_snaps", "grab_runs",
+                          "known_playlists", "known_songs"))
+
+
+# Whole runs of capture days.
+
+PLAYLIST_LOG = ("change_date date, change_type string, pid bigint, old_name string, new_name string,"
+                " songs_added bigint, songs_deleted bigint")
+
+
+def daily_change_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the next pending capture day end to end; no rows when its capture fails."""
+    store = new_store(spark, root, "daily")
+    day = pending_day(spark, root)
+    try:
+        return daily.run_day(store, _responses(spark, root), day, run_started(spark, root, day))
+    except daily.CaptureFailed:
+        return _empty(spark, PLAYLIST_LOG)
+
+
+def rerun_day_idempotent(spark: SparkSession, root: str) -> DataFrame:
+    """Run the next pending capture day twice; the stored rows are those of one run."""
+    store = new_store(spark, root, "rerun")
+    day = pending_day(spark, root)
+    ts = run_started(spark, root, day)
+    try:
+        daily.run_day(store, _responses(spark, root), day, ts)
+        daily.run_day(store, _responses(spark, root), day, ts)
+    except daily.CaptureFailed:
+        return _empty(spark, PLAYLIST_LOG)
+    return store.read("playlist_changes", day)
+
+
+def multi_day_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Run every pending capture day in date order, skipping days that fail."""
+    store = new_store(spark, root, "catchup")
+    responses = _responses(spark, root)
+    latest = captured_days(spark, root)[-1]
+    pending = sorted(r[0] for r in responses.where(F.col("snapshot_date") > F.lit(latest))
+                     .select("snapshot_date").distinct().collect())
+    times = {d: run_started(spark, root, d) for d in pending}
+    results = daily.run_days(store, responses, pending, times)
+    stored = [d for d, outcome in results if outcome == "stored"]
+    return store.read("playlist_changes").where(F.col("change_date").isin(stored))

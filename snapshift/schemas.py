@@ -89,6 +89,12 @@ TABLES = {
     "known_songs": KNOWN_SONGS,
     "grab_runs": RUN_LOG,
     "api_responses": API_RESPONSES,
+    # Logs written by the engine's own runs.
+    "playlist_changes": PLAYLIST_CHANGES,
+    "song_changes": SONG_CHANGES,
+    "membership_changes": MEMBER_CHANGES,
+    "response_quarantine": T.StructType(API_RESPONSES.fields[:5] + [
+        T.StructField("status", T.StringType()), API_RESPONSES.fields[5]]),
 }
 
 # The date column each table is partitioned by when the engine stores it.
@@ -100,6 +106,10 @@ PARTITION_COLUMN = {
     "past_song_changes": "change_date",
     "past_member_changes": "change_date",
     "api_responses": "snapshot_date",
+    "playlist_changes": "change_date",
+    "song_changes": "change_date",
+    "membership_changes": "change_date",
+    "response_quarantine": "snapshot_date",
 }
 
 # Every field of a body parsed as text, so no type mismatch can make a
