@@ -111,7 +111,7 @@ def report_tree(playlist_rows: DataFrame, items: DataFrame) -> DataFrame:
         "items", lambda x: F.struct(*[x[c].alias(c) for c in ITEM_FIELDS])).alias("items"))
     empty = F.array().cast(nested.schema["items"].dataType)
     return (playlist_rows.join(nested, ["change_date", "pid"], "left")
-            .withColumn("items", F.coalesce(F.col("items"), empty)))
+            .select(*playlist_rows.columns, F.coalesce(F.col("items"), empty).alias("items")))
 
 
 def report_bucket(change_type: Column, subscribed: Column) -> Column:
