@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from snapshift import schemas
 from snapshift.sources.tables import check_day, read_table, table_path
 
-VERSIONED = ("known_playlists", "known_songs", "grab_runs")
+VERSIONED = ("known_playlists", "known_songs", "grab_runs", "stream_progress")
 
 
 class FileSystem:

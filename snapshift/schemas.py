@@ -95,6 +95,12 @@ TABLES = {
     "membership_changes": MEMBER_CHANGES,
     "response_quarantine": T.StructType(API_RESPONSES.fields[:5] + [
         T.StructField("status", T.StringType()), API_RESPONSES.fields[5]]),
+    # Progress of the capture stream: one row per capture day seen.
+    "stream_progress": T.StructType([
+        T.StructField("day", T.DateType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("dirty", T.BooleanType()),
+    ]),
 }
 
 # The date column each table is partitioned by when the engine stores it.
