@@ -196,10 +196,9 @@ def catalog_rebuild_songs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _replace_log(store: Store, name: str, df: DataFrame) -> DataFrame:
-    """Replace every day of a stored log with ``df`` (staged first, as it reads that log)."""
-    staged = store.staged(df)
-    days = [r[0] for r in staged.select("change_date").distinct().collect()]
-    store.replace_days(name, staged, days)
+    """Replace every stored day of a log with ``df``, which may read that log."""
+    days = [r[0] for r in store.read(name).select("change_date").distinct().collect()]
+    store.replace_days(name, df, days)
     return store.read(name)
 
 
@@ -362,9 +361,8 @@ def change_history_playlists(spark: SparkSession, root: str) -> DataFrame:
     rebuilt = daily.backfill_logs(store, names=("playlist_changes",))["playlist_changes"]
     legacy = catalog.repair_playlist_log(store.read("past_playlist_changes"))
     merged = catalog.merge_logs(legacy, rebuilt, ["change_date", "pid"])
-    staged = store.staged(merged)
-    days = [r[0] for r in staged.select("change_date").distinct().collect()]
-    store.replace_days("playlist_changes", staged, days)
+    days = [r[0] for r in merged.select("change_date").distinct().collect()]
+    store.replace_days("playlist_changes", merged, days)
     return store.read("playlist_changes")
 
 

@@ -125,18 +125,18 @@ class Store:
     def replace_days(self, name: str, rows: DataFrame, days) -> None:
         """Replace several days in one job: days without rows end empty.
 
-        Rows are written with a dynamic partition overwrite; days in ``days``
-        that received no rows are then cleared one by one.
+        Rows are first staged in the store, which also makes it safe for
+        ``rows`` to read the table being replaced. The staged copy is written
+        with a dynamic partition overwrite, then the target days that got no
+        rows are cleared one by one.
         """
         self.ensure_partitioned(name)
         col = schemas.PARTITION_COLUMN[name]
         days = sorted(check_day(d) for d in days)
-        rows = rows.where(F.col(col).isin(days)).select(*schemas.TABLES[name].fieldNames())
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staged = self.staged(rows.where(F.col(col).isin(days)).select(*schemas.TABLES[name].fieldNames()))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(col).parquet(self.table_dir(name)))
-        written = {r[0] for r in self.spark.read.schema(schemas.TABLES[name])
-                   .parquet(self.table_dir(name)).where(F.col(col).isin(days))
-                   .select(col).distinct().collect()}
+        written = {r[0] for r in staged.select(col).distinct().collect()}
         for d in days:
             if d not in written:
                 self.replace_day(name, self.spark.createDataFrame([], schemas.TABLES[name]), d)
