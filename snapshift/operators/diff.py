@@ -107,17 +107,33 @@ def change_type(old: Column, new: Column) -> Column:
             .otherwise(F.lit(CHG)))
 
 
+def membership_sides(stacked: DataFrame) -> DataFrame:
+    """Each distinct (change_date, sid, pid) with a bit per side it is on: 1 previous, 2 current.
+
+    Repeated rows fold away in the map-side partial aggregate. Both the
+    membership log and the current membership set are read off this one
+    aggregate, so the table is scanned and shuffled once for both (a
+    membership needs both ids; the explicit filter keeps both uses identical
+    so Spark reuses the one exchange).
+    """
+    bit = F.when(F.col("side") == CUR, F.lit(2)).otherwise(F.lit(1))
+    edges = stacked.where(F.col("sid").isNotNull() & F.col("pid").isNotNull())
+    return edges.groupBy("change_date", "sid", "pid").agg(F.bit_or(bit).alias("sides"))
+
+
+def current_pairs(stacked: DataFrame) -> DataFrame:
+    """Distinct current memberships of each change date."""
+    return (membership_sides(stacked).where(F.col("sides").bitwiseAND(2) != 0)
+            .select("change_date", "sid", "pid"))
+
+
 def membership_diff(stacked: DataFrame) -> DataFrame:
     """Symmetric difference of the two membership sets of each change date.
 
-    A bit per side is OR-ed per (change_date, sid, pid); repeated rows fold away
-    in the map-side partial aggregate. Pairs on both sides give no row; there is
-    no CHG, so a song moved between playlists is one DEL and one ADD.
+    Pairs on both sides give no row; there is no CHG, so a song moved between
+    playlists is one DEL and one ADD.
     """
-    bit = F.when(F.col("side") == CUR, F.lit(2)).otherwise(F.lit(1))
-    sides = (stacked.groupBy("change_date", "sid", "pid")
-             .agg(F.bit_or(bit).alias("sides"))
-             .where(F.col("sides") != 3))
+    sides = membership_sides(stacked).where(F.col("sides") != 3)
     return sides.select(
         "change_date",
         F.when(F.col("sides") == 2, F.lit(ADD)).otherwise(F.lit(DEL)).alias("change_type"),

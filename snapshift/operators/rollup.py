@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshift.operators.diff import (ADD, CHG, DEL, current_side, differs, membership_diff,
+from snapshift.operators.diff import (ADD, CHG, DEL, current_pairs, current_side, differs, membership_diff,
                                       playlist_log_columns, playlist_versions, previous_side,
                                       song_diff)
 
@@ -53,7 +53,7 @@ def changed_song_playlists(members: DataFrame, song_log: DataFrame) -> DataFrame
     adaptive execution splits a song that fans out very widely.
     """
     changed = song_log.where(F.col("change_type") == CHG).select("change_date", "sid")
-    held = current_side(members).select("change_date", "sid", "pid")
+    held = current_pairs(members)
     return held.join(changed, ["change_date", "sid"], "left_semi").select(*KEY).distinct()
 
 
