@@ -69,14 +69,32 @@ def check_capture(cap: Capture) -> None:
         raise CaptureFailed(f"{cap.day}: the snapshot has duplicate keys or NULL required values")
 
 
+def staged_capture(store: Store, cap: Capture) -> Capture:
+    """The capture with its outcomes and three snapshot tables written once to staging.
+
+    The JSON bodies are then parsed once per output instead of once for the
+    checks and again for every write.
+    """
+    outcomes = store.staged(cap.outcomes)
+    if outcomes.where(F.col("outcome") != "accepted").limit(1).count():
+        raise CaptureFailed(f"{cap.day}: a request is exhausted or still pending")
+    return Capture(day=cap.day, playlists=store.staged(cap.playlists), songs=store.staged(cap.songs),
+                   members=store.staged(cap.members), outcomes=outcomes, quarantine=cap.quarantine)
+
+
 def store_capture(store: Store, cap: Capture) -> DataFrame:
-    """Validate and store one capture day; return one row per table written."""
+    """Validate and store one capture day; return one row per table written.
+
+    Nothing reaches the stored tables unless every check passes.
+    """
+    cap = staged_capture(store, cap)
     check_capture(cap)
     store.replace_day("response_quarantine", cap.quarantine, cap.day)
     frames = {"playlist_snaps": cap.playlists, "song_snaps": cap.songs, "member_snaps": cap.members}
+    counts = []
     for name, df in frames.items():
         store.replace_day(name, df, cap.day)
-    counts = [(name, cap.day, store.read(name, cap.day).count()) for name in SNAPSHOT_TABLES]
+        counts.append((name, cap.day, df.count()))
     return store.spark.createDataFrame(counts, "table_name string, snapshot_date date, rows bigint")
 
 
@@ -146,7 +164,7 @@ def write_logs(store: Store, logs: dict[str, DataFrame], days) -> None:
 
 
 def publish_day(store: Store, day: dt.date) -> DataFrame:
-    """Publish the catalogs, run log and logs, plus the day's snapshots, as one reader version."""
+    """Publish the catalogs, run log and change logs as one reader version."""
     return store.publish(PUBLISHED, version=f"{check_day(day).isoformat()}-{_stamp()}")
 
 

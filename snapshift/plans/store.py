@@ -75,41 +75,55 @@ class Store:
                 out.append(int(child[2:]))
         return sorted(out)
 
+    def own_days(self, name: str) -> list[dt.date]:
+        """Days of a partitioned table that the store has written itself (empty days included)."""
+        prefix = schemas.PARTITION_COLUMN[name] + "="
+        return sorted(dt.date.fromisoformat(c[len(prefix):])
+                      for c in self.fs.children(self.table_dir(name)) if c.startswith(prefix))
+
     def has_own(self, name: str) -> bool:
         if name in VERSIONED:
             return bool(self.versions(name))
-        return self.fs.exists(f"{self.table_dir(name)}/_SUCCESS") or bool(
-            [c for c in self.fs.children(self.table_dir(name)) if "=" in c])
+        return bool(self.own_days(name))
 
     # Reads.
 
     def read(self, name: str, day: dt.date | None = None) -> DataFrame:
-        """The table with its declared schema: the store's own copy, else the seed's."""
+        """The table with its declared schema.
+
+        A whole-table (versioned) table reads its newest complete version, else
+        the seed's. A day-partitioned table overlays the seed day by day: the
+        days the store has written come from the store, every other day from
+        the seed. Replacing a day therefore never copies the rest of the
+        history, and a day cleared in the store stays empty.
+        """
         schema = schemas.TABLES[name]
-        if self.has_own(name):
-            if name in VERSIONED:
+        if name in VERSIONED:
+            if self.has_own(name):
                 path = f"{self.table_dir(name)}/v={self.versions(name)[-1]}"
-            else:
-                path = self.table_dir(name)
-            df = self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-            if day is not None:
-                df = df.where(F.col(schemas.PARTITION_COLUMN[name]) == F.lit(check_day(day)))
-            return df
+                return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+            return self._seed(name, None)
+        col = schemas.PARTITION_COLUMN[name]
+        own = self.own_days(name)
+        if day is not None:
+            day = check_day(day)
+            if day not in own:
+                return self._seed(name, day)
+        seed = self._seed(name, day)
+        if not own:
+            return seed
+        mine = (self.spark.read.schema(schema).option("basePath", self.table_dir(name))
+                .parquet(*[self.partition_dir(name, d) for d in own if day is None or d == day])
+                .select(*schema.fieldNames()))
+        return seed.where(~F.col(col).isin(own)).unionByName(mine)
+
+    def _seed(self, name: str, day: dt.date | None) -> DataFrame:
         if self.seed is None:
-            df = self.spark.createDataFrame([], schema)
-            return df
+            return self.spark.createDataFrame([], schemas.TABLES[name])
         return read_table(self.spark, self.seed, name, day)
 
     # Writes.
 
-    def ensure_partitioned(self, name: str) -> None:
-        """Give the store its own day-partitioned copy of a table, copied once from the seed."""
-        if self.has_own(name):
-            return
-        col = schemas.PARTITION_COLUMN[name]
-        (self.read(name).write.mode("overwrite").partitionBy(col)
-         .parquet(self.table_dir(name)))
-
     def replace_day(self, name: str, rows: DataFrame, day: dt.date) -> None:
         """Make ``rows`` the whole content of ``day``; other days are untouched.
 
@@ -117,7 +131,6 @@ class Store:
         overwrite), so an empty ``rows`` still clears the day, which a dynamic
         overwrite would not do.
         """
-        self.ensure_partitioned(name)
         col = schemas.PARTITION_COLUMN[name]
         cols = [c for c in schemas.TABLES[name].fieldNames() if c != col]
         rows.select(*cols).write.mode("overwrite").parquet(self.partition_dir(name, day))
@@ -130,7 +143,6 @@ class Store:
         with a dynamic partition overwrite, then the target days that got no
         rows are cleared one by one.
         """
-        self.ensure_partitioned(name)
         col = schemas.PARTITION_COLUMN[name]
         days = sorted(check_day(d) for d in days)
         staged = self.staged(rows.where(F.col(col).isin(days)).select(*schemas.TABLES[name].fieldNames()))
