@@ -79,22 +79,33 @@ def request_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
                               outcome.alias("outcome"))
 
 
-def accepted_bodies(responses: DataFrame, kind: str, day: dt.date | None,
-                    outcomes: DataFrame | None = None) -> DataFrame:
-    """Bodies of the accepted attempts of one kind, once each, parsed with the kind's schema.
+def accepted_attempts(responses: DataFrame, day: dt.date | None,
+                      outcomes: DataFrame | None = None) -> DataFrame:
+    """The accepted attempt of every accepted request, once each, body still unparsed.
 
-    The day and kind filters reach the scan; every attempt of a request
-    carries the request's capture day, so the retry rule sees whole requests.
-    The accepted keys (one per request) are joined back to the narrowed
-    responses.
+    The day filter reaches the scan; every attempt of a request carries the
+    request's capture day, so the retry rule sees whole requests. The accepted
+    keys (one per request) are joined back to the narrowed responses.
     """
-    rows = on_day(responses, day).where(F.col("kind") == kind)
+    rows = on_day(responses, day)
     if outcomes is None:
         outcomes = request_outcomes(rows)
     keys = (outcomes.where(F.col("outcome") == "accepted")
             .select("request_id", F.col("accepted_seq").alias("seq")))
-    chosen = rows.join(keys, ["request_id", "seq"], "left_semi").dropDuplicates(["request_id", "seq"])
-    return chosen.select("snapshot_date", "request_id", "seq", R.parsed(kind, F.col("body")).alias("b"))
+    return rows.join(keys, ["request_id", "seq"], "left_semi").dropDuplicates(["request_id", "seq"])
+
+
+def parse_bodies(attempts: DataFrame, kind: str) -> DataFrame:
+    """Attempts of one kind with the body parsed by the kind's declared schema."""
+    return (attempts.where(F.col("kind") == kind)
+            .select("snapshot_date", "request_id", "seq", R.parsed(kind, F.col("body")).alias("b")))
+
+
+def accepted_bodies(responses: DataFrame, kind: str, day: dt.date | None,
+                    outcomes: DataFrame | None = None) -> DataFrame:
+    """Bodies of the accepted attempts of one kind, once each, parsed with the kind's schema."""
+    rows = responses.where(F.col("kind") == kind)
+    return parse_bodies(accepted_attempts(rows, day, outcomes), kind)
 
 
 def extract_playlists(list_bodies: DataFrame) -> DataFrame:

@@ -37,18 +37,25 @@ class Capture:
     quarantine: DataFrame
 
 
-def capture(responses: DataFrame, day: dt.date) -> Capture:
-    """Extract the snapshot of one capture day from its raw responses (lazily)."""
+def capture(responses: DataFrame, day: dt.date, outcomes: DataFrame | None = None,
+            accepted: DataFrame | None = None) -> Capture:
+    """Extract the snapshot of one capture day from its raw responses (lazily).
+
+    ``outcomes`` and ``accepted`` may be given already computed (for example
+    staged), so that several outputs do not each re-run the retry rule.
+    """
     day = check_day(day)
     rows = ingest.on_day(responses, day)
-    outcomes = ingest.request_outcomes(rows)
-    lists = ingest.accepted_bodies(rows, "playlist_list", day, outcomes)
-    details = ingest.accepted_bodies(rows, "playlist_detail", day, outcomes)
-    songs_b = ingest.accepted_bodies(rows, "song_detail", day, outcomes)
+    if outcomes is None:
+        outcomes = ingest.request_outcomes(rows)
+    if accepted is None:
+        accepted = ingest.accepted_attempts(rows, day, outcomes)
+    details = ingest.parse_bodies(accepted, "playlist_detail")
     return Capture(
         day=day,
-        playlists=ingest.extract_playlists(lists),
-        songs=ingest.latest_songs(ingest.extract_inline_songs(details), ingest.extract_detail_songs(songs_b)),
+        playlists=ingest.extract_playlists(ingest.parse_bodies(accepted, "playlist_list")),
+        songs=ingest.latest_songs(ingest.extract_inline_songs(details),
+                                  ingest.extract_detail_songs(ingest.parse_bodies(accepted, "song_detail"))),
         members=ingest.extract_memberships(details),
         outcomes=outcomes,
         quarantine=ingest.quarantine(rows),
@@ -69,25 +76,28 @@ def check_capture(cap: Capture) -> None:
         raise CaptureFailed(f"{cap.day}: the snapshot has duplicate keys or NULL required values")
 
 
-def staged_capture(store: Store, cap: Capture) -> Capture:
-    """The capture with its outcomes and three snapshot tables written once to staging.
+def staged_capture(store: Store, responses: DataFrame, day: dt.date) -> Capture:
+    """The day's capture with its outcomes, accepted attempts and snapshot tables staged.
 
-    The JSON bodies are then parsed once per output instead of once for the
-    checks and again for every write.
+    The retry rule runs once and each accepted body is parsed once per
+    output, instead of again for the checks and for every write.
     """
-    outcomes = store.staged(cap.outcomes)
+    rows = ingest.on_day(responses, check_day(day))
+    outcomes = store.staged(ingest.request_outcomes(rows))
     if outcomes.where(F.col("outcome") != "accepted").limit(1).count():
-        raise CaptureFailed(f"{cap.day}: a request is exhausted or still pending")
+        raise CaptureFailed(f"{day}: a request is exhausted or still pending")
+    accepted = store.staged(ingest.accepted_attempts(rows, day, outcomes))
+    cap = capture(responses, day, outcomes, accepted)
     return Capture(day=cap.day, playlists=store.staged(cap.playlists), songs=store.staged(cap.songs),
                    members=store.staged(cap.members), outcomes=outcomes, quarantine=cap.quarantine)
 
 
-def store_capture(store: Store, cap: Capture) -> DataFrame:
+def store_capture(store: Store, responses: DataFrame, day: dt.date) -> DataFrame:
     """Validate and store one capture day; return one row per table written.
 
     Nothing reaches the stored tables unless every check passes.
     """
-    cap = staged_capture(store, cap)
+    cap = staged_capture(store, responses, day)
     check_capture(cap)
     store.replace_day("response_quarantine", cap.quarantine, cap.day)
     frames = {"playlist_snaps": cap.playlists, "song_snaps": cap.songs, "member_snaps": cap.members}
@@ -149,7 +159,7 @@ def run_day(store: Store, responses: DataFrame, day: dt.date, run_ts: dt.datetim
     if days and day < days[-1]:
         raise ValueError(f"{day} is earlier than the latest stored day {days[-1]}; recompute it instead")
     baseline = baseline_of(days, day)
-    store_capture(store, capture(responses, day))
+    store_capture(store, responses, day)
     write_logs(store, diff_day(store, baseline, day), [day])
     upsert_catalogs(store, baseline, day)
     log_run(store, run_ts)

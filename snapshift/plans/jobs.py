@@ -454,7 +454,7 @@ def capture_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Validate and store the next pending capture; no rows when it fails."""
     store = new_store(spark, root, "capture")
     try:
-        return daily.store_capture(store, daily.capture(_responses(spark, root), pending_day(spark, root)))
+        return daily.store_capture(store, _responses(spark, root), pending_day(spark, root))
     except daily.CaptureFailed:
         return _empty(spark, CAPTURE_COUNTS)
 

@@ -59,7 +59,7 @@ def run_complete_days(store: Store, progress: dict[dt.date, dict], final: bool)
         stored = daily.stored_days(store)
         try:
             if stored and day < stored[-1]:
-                cap = daily.capture(responses, day)
+                cap = daily.staged_capture(store, responses, day)
                 daily.check_capture(cap)
                 daily.recompute_late_day(store, day, {"playlist_snaps": cap.playlists,
                                                       "song_snaps": cap.songs, "member_snaps": cap.members})
