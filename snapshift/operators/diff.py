@@ -163,10 +163,6 @@ def song_diff(stacked: DataFrame) -> DataFrame:
     )
 
 
-def song_change_subset(song_log: DataFrame, kind: str) -> DataFrame:
-    return song_log.where(F.col("change_type") == kind)
-
-
 def playlist_versions(stacked: DataFrame, values: tuple[str, ...] = ("name",)) -> DataFrame:
     """Every playlist on either side with its old and new version."""
     return versions(stacked, ["pid"], list(values))

@@ -355,15 +355,32 @@ def backfill_membership_changes(spark: SparkSession, root: str) -> DataFrame:
     return _backfill(spark, root, "membership_changes")
 
 
-def change_history_playlists(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired legacy rows followed by the rebuilt log; a rebuilt row wins on the same day and pid."""
+def _history(spark: SparkSession, root: str, log: str, legacy: DataFrame, keys: list[str]) -> DataFrame:
+    """Legacy rows followed by the rebuilt log, a rebuilt row winning on the same keys; stored as one log."""
     store = new_store(spark, root, "history")
-    rebuilt = daily.backfill_logs(store, names=("playlist_changes",))["playlist_changes"]
-    legacy = catalog.repair_playlist_log(store.read("past_playlist_changes"))
-    merged = catalog.merge_logs(legacy, rebuilt, ["change_date", "pid"])
+    rebuilt = daily.backfill_logs(store, names=(log,))[log]
+    merged = catalog.merge_logs(legacy, rebuilt, keys)
     days = [r[0] for r in merged.select("change_date").distinct().collect()]
-    store.replace_days("playlist_changes", merged, days)
-    return store.read("playlist_changes")
+    store.replace_days(log, merged, days)
+    return store.read(log)
+
+
+def change_history_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Repaired legacy rows followed by the rebuilt log; a rebuilt row wins on the same day and pid."""
+    legacy = catalog.repair_playlist_log(read_table(spark, root, "past_playlist_changes"))
+    return _history(spark, root, "playlist_changes", legacy, ["change_date", "pid"])
+
+
+def change_history_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Repaired legacy song rows followed by the rebuilt song log; a rebuilt row wins on the same day and sid."""
+    legacy = catalog.repair_song_log(read_table(spark, root, "past_song_changes"))
+    return _history(spark, root, "song_changes", legacy, ["change_date", "sid"])
+
+
+def change_history_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy membership rows followed by the rebuilt log; a rebuilt row wins on the same day and pair."""
+    legacy = read_table(spark, root, "past_member_changes")
+    return _history(spark, root, "membership_changes", legacy, ["change_date", "sid", "pid"])
 
 
 def point_in_time_feed(spark: SparkSession, root: str) -> DataFrame:

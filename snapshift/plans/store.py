@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift import schemas
-from snapshift.sources.tables import check_day, read_table, table_path
+from snapshift.sources.tables import check_day, read_table
 
 VERSIONED = ("known_playlists", "known_songs", "grab_runs", "stream_progress")
 
@@ -45,12 +45,6 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(p))]
 
-    def mkdirs(self, p: str) -> None:
-        self._fs.mkdirs(self._path(p))
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._path(src), self._path(dst)))
-
 
 class Store:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -210,4 +204,3 @@ def scratch_dir(spark: SparkSession) -> str:
     return path
 
 
-__all__ = ["Store", "new_store", "scratch_dir", "table_path"]
