@@ -425,8 +425,8 @@ def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return store.read("response_quarantine")
 
 
-def _bodies(spark, root, kind):
-    day = pending_day(spark, root)
+def _bodies(spark, root, kind, day=None):
+    day = pending_day(spark, root) if day is None else day
     return ingest.accepted_bodies(_responses(spark, root), kind, day)
 
 
@@ -455,7 +455,9 @@ def detail_songs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_songs(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.latest_songs(inline_songs(spark, root), detail_songs(spark, root))
+    day = pending_day(spark, root)
+    return ingest.latest_songs(ingest.extract_inline_songs(_bodies(spark, root, "playlist_detail", day)),
+                               ingest.extract_detail_songs(_bodies(spark, root, "song_detail", day)))
 
 
 def snapshot_violations(spark: SparkSession, root: str) -> DataFrame:

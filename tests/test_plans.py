@@ -38,3 +38,12 @@ def test_day_filter_reaches_the_scan(spark, data_dir, name):
     assert scans
     for block in scans:
         assert "PushedFilters: [In(snapshot_date" in block, block
+
+
+@pytest.mark.parametrize("name,partial", [("membership_changes", "partial_bit_or"),
+                                          ("added_counts", "partial_count"),
+                                          ("ingest_songs", "partial_max_by")])
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_dir, name, partial):
+    # A playlist or song holding a large share of the rows must be pre-aggregated map-side.
+    text = plan_text(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")))
+    assert partial in text
