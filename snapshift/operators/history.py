@@ -75,3 +75,22 @@ def edge_log_replay(members: DataFrame, member_log: DataFrame | None = None) ->
     return bits.where(in_replay != in_day).select(
         F.col("change_date").alias("day"), "sid", "pid",
         F.when(in_day, F.lit("missing")).otherwise(F.lit("extra")).alias("side"))
+
+
+def playlist_churn(playlist_log: DataFrame) -> DataFrame:
+    """Per playlist: days logged, adds, deletes, renames and the summed membership counters.
+
+    One grouped aggregate over the log; a playlist's rows combine map-side, so
+    a very active playlist costs one partial row per task.
+    """
+    ct = F.col("change_type")
+    renamed = (ct == "CHG") & ~F.col("old_name").eqNullSafe(F.col("new_name"))
+    return playlist_log.groupBy("pid").agg(
+        F.count(F.lit(1)).alias("days_logged"),
+        F.count_if(ct == "ADD").alias("times_added"),
+        F.count_if(ct == "DEL").alias("times_deleted"),
+        F.count_if(renamed).alias("renames"),
+        F.sum("songs_added").cast("bigint").alias("songs_added"),
+        F.sum("songs_deleted").cast("bigint").alias("songs_deleted"),
+        F.min("change_date").alias("first_change"),
+        F.max("change_date").alias("last_change"))

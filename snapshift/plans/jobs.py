@@ -537,3 +537,25 @@ def multi_day_catchup(spark: SparkSession, root: str) -> DataFrame:
     results = daily.run_days(store, responses, pending, times)
     stored = [d for d, outcome in results if outcome == "stored"]
     return store.read("playlist_changes").where(F.col("change_date").isin(stored))
+
+
+# Longer views over the stored history.
+
+def playlist_catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The playlist catalog as it stood at the end of the captured day before the latest one.
+
+    A past day's report joined to this catalog, instead of today's, no longer
+    changes as later days arrive.
+    """
+    days = captured_days(spark, root)
+    as_of = days[-2] if len(days) > 1 else days[-1]
+    snaps = read_table(spark, root, "playlist_snaps").where(F.col("snapshot_date") <= F.lit(as_of))
+    return catalog.rebuild_catalog(read_table(spark, root, "known_playlists"), snaps, "pid",
+                                   catalog.PLAYLIST_COLUMNS)
+
+
+def playlist_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per playlist over every stored day: how often it was added, deleted, renamed and changed."""
+    s = all_day_stacks(spark, root)
+    log = rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], songs=s["song_snaps"])
+    return history.playlist_churn(log)
