@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshift.operators.diff import (ADD, CHG, DEL, current_pairs, current_side, differs, membership_diff,
-                                      playlist_log_columns, playlist_versions, previous_side,
-                                      song_diff)
+from snapshift.operators.diff import (ADD, CHG, DEL, current_pairs, current_side, differs, membership_sides,
+                                      playlist_log_columns, playlist_versions, previous_side, song_diff)
 
 KEY = ["change_date", "pid"]
 
@@ -67,14 +66,37 @@ def touched_playlists(playlists: DataFrame, members: DataFrame, song_log: DataFr
         F.lit(0).cast("bigint").alias("songs_added"), F.lit(0).cast("bigint").alias("songs_deleted"))
 
 
-def counted_playlist_changes(playlists: DataFrame, members: DataFrame,
-                             member_log: DataFrame | None = None) -> DataFrame:
+def playlist_facts(members: DataFrame, song_log: DataFrame | None = None) -> DataFrame:
+    """Per (change_date, pid): ADD and DEL memberships, and whether it now holds a CHG song.
+
+    Everything comes from one pass over the membership aggregate: each
+    distinct pair carries its side bits, CHG songs are attached to it by
+    (change_date, sid) (a small side that adaptive execution broadcasts, or a
+    skew-split join when it is not small), and one grouped aggregate per
+    playlist yields all three facts, combining map-side first.
+    """
+    sides = membership_sides(members)
+    bits = F.col("sides")
+    if song_log is not None:
+        changed = (song_log.where(F.col("change_type") == CHG)
+                   .select("change_date", "sid", F.lit(True).alias("changed")))
+        sides = sides.join(changed, ["change_date", "sid"], "left")
+        touched = F.max(F.coalesce(F.col("changed"), F.lit(False)) & (bits.bitwiseAND(2) != 0))
+    else:
+        touched = F.lit(False)
+    return sides.groupBy(*KEY).agg(
+        F.count_if(bits == 2).alias("added"),
+        F.count_if(bits == 1).alias("deleted"),
+        touched.alias("touched"))
+
+
+def counted_playlist_changes(playlists: DataFrame, members: DataFrame) -> DataFrame:
     """Playlist log with membership counters, without the song-change marks."""
-    return playlist_changes(playlists, members, song_log=None, member_log=member_log)
+    return playlist_changes(playlists, members)
 
 
 def playlist_changes(playlists: DataFrame, members: DataFrame, songs: DataFrame | None = None,
-                     song_log: DataFrame | None = None, member_log: DataFrame | None = None) -> DataFrame:
+                     song_log: DataFrame | None = None) -> DataFrame:
     """The final playlist change log.
 
     For every playlist on either side: ADD if only current, DEL if only
@@ -84,19 +106,12 @@ def playlist_changes(playlists: DataFrame, members: DataFrame, songs: DataFrame
     song with a CHG row. Pass ``songs`` (stacked) or a ready ``song_log`` to mark
     touched playlists; pass neither for the counted log alone.
     """
-    if member_log is None:
-        member_log = membership_diff(members)
     if song_log is None and songs is not None:
         song_log = song_diff(songs)
-    versions = playlist_versions(playlists)
-    counts = membership_counts(member_log)
-    rows = versions.join(counts, KEY, "left")
+    rows = playlist_versions(playlists).join(playlist_facts(members, song_log), KEY, "left")
     old, new = F.col("old"), F.col("new")
     added = F.when(new.isNotNull(), F.coalesce(F.col("added"), F.lit(0))).otherwise(F.lit(0))
     deleted = F.when(old.isNotNull(), F.coalesce(F.col("deleted"), F.lit(0))).otherwise(F.lit(0))
-    keep = old.isNull() | new.isNull() | differs(old["name"], new["name"]) | (added > 0) | (deleted > 0)
-    if song_log is not None:
-        touched = changed_song_playlists(members, song_log).withColumn("touched", F.lit(True))
-        rows = rows.join(touched, KEY, "left")
-        keep = keep | (new.isNotNull() & F.coalesce(F.col("touched"), F.lit(False)))
+    touched = new.isNotNull() & F.coalesce(F.col("touched"), F.lit(False))
+    keep = old.isNull() | new.isNull() | differs(old["name"], new["name"]) | (added > 0) | (deleted > 0) | touched
     return rows.where(keep).select(*playlist_log_columns(old, new, added, deleted))

@@ -122,7 +122,7 @@ def diff_day(store: Store, baseline: dt.date | None, day: dt.date) -> dict[str,
     song_log = diff.song_diff(stacks["song_snaps"])
     member_log = diff.membership_diff(stacks["member_snaps"])
     playlist_log = rollup.playlist_changes(stacks["playlist_snaps"], stacks["member_snaps"],
-                                           song_log=song_log, member_log=member_log)
+                                           song_log=song_log)
     return {"playlist_changes": playlist_log, "song_changes": song_log, "membership_changes": member_log}
 
 
@@ -209,7 +209,7 @@ def backfill_logs(store: Store, only=None, names=LOGS) -> dict[str, DataFrame]:
     song_log = diff.song_diff(stacks["song_snaps"])
     member_log = diff.membership_diff(stacks["member_snaps"])
     playlist_log = rollup.playlist_changes(stacks["playlist_snaps"], stacks["member_snaps"],
-                                           song_log=song_log, member_log=member_log)
+                                           song_log=song_log)
     logs = {"playlist_changes": playlist_log, "song_changes": song_log, "membership_changes": member_log}
     write_logs(store, {n: logs[n] for n in names}, only if only is not None else days)
     return {name: store.read(name) for name in names}

@@ -119,7 +119,7 @@ def test_report_of_day2(spark, snaps):
     s = day2(snaps)
     song_log = diff.song_diff(s["song_snaps"])
     member_log = diff.membership_diff(s["member_snaps"])
-    plog = rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], song_log=song_log, member_log=member_log)
+    plog = rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], song_log=song_log)
     cat_p = catalog.playlist_catalog(spark.createDataFrame([], schemas.KNOWN_PLAYLISTS),
                                      snaps["playlist_snaps"].where(F.col("snapshot_date") == D1).drop("snapshot_date"),
                                      snaps["playlist_snaps"].where(F.col("snapshot_date") == D2).drop("snapshot_date"))
