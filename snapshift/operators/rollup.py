@@ -1,12 +1,11 @@
 """Roll membership and song changes up to the playlists that hold them.
 
 All inputs are stacked snapshots (see ``diff``), so the same plans serve one
-pair of days or a whole backfill. Every aggregate and join here is keyed on
-``(change_date, pid)``: the playlist versions, the per-playlist counters and
-the touched set come out hash-partitioned on that key, and the final joins
-reuse the partitioning instead of shuffling again. A playlist holding a large
-share of all memberships is only ever counted, and counting combines
-map-side, so it never lands whole in one task.
+pair of days or a whole backfill. Per (change_date, pid), one aggregate over
+the membership set yields the ADD and DEL counters and whether the playlist
+now holds a changed song; it is joined once to the playlist versions. A
+playlist holding a large share of all memberships is only ever counted, and
+counting combines map-side, so it never lands whole in one task.
 """
 
 from __future__ import annotations
