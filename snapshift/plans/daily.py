@@ -169,13 +169,22 @@ def run_day(store: Store, responses: DataFrame, day: dt.date, run_ts: dt.datetim
 
 
 def write_logs(store: Store, logs: dict[str, DataFrame], days) -> None:
+    """Replace the given days of each log; a single day is one static partition overwrite.
+
+    The logs are computed from the snapshots, never from themselves, so a
+    single day needs no staging.
+    """
+    days = list(days)
     for name, df in logs.items():
-        store.replace_days(name, df, days)
+        if len(days) == 1:
+            store.replace_day(name, df.where(F.col("change_date") == F.lit(days[0])), days[0])
+        else:
+            store.replace_days(name, df, days)
 
 
 def publish_day(store: Store, day: dt.date) -> DataFrame:
     """Publish the catalogs, run log and change logs as one reader version."""
-    return store.publish(PUBLISHED, version=f"{check_day(day).isoformat()}-{_stamp()}")
+    return store.publish(PUBLISHED, version=f"{check_day(day).isoformat()}-{_stamp()}", count=False)
 
 
 def _stamp() -> str:

@@ -169,38 +169,39 @@ class Store:
         df.select(*schemas.TABLES[name].fieldNames()).write.mode("overwrite").parquet(path)
         return version
 
-    def publish(self, names, version: str | None = None) -> DataFrame:
+    def publish(self, names, version: str | None = None, count: bool = True) -> DataFrame:
         """Copy the named tables into a new published version and list it.
 
         Every table is copied first; the manifest row of the version is written
         last, and readers take the newest version that has a manifest, so they
-        switch only once all copies are complete.
+        switch only once all copies are complete. ``count`` reads each copy's
+        row count back (from Parquet footers) for the manifest.
         """
         version = version or uuid.uuid4().hex
         base = f"{self.root}/_published/{version}"
         rows = []
         for name in names:
-            df = self.read(name)
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-            n = self.spark.read.parquet(f"{base}/{name}").count()
+            self.read(name).write.mode("overwrite").parquet(f"{base}/{name}")
+            n = self.spark.read.parquet(f"{base}/{name}").count() if count else None
             rows.append((name, version, n))
         manifest = self.spark.createDataFrame(rows, "table_name string, version string, rows bigint")
         manifest.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(
             f"{self.root}/_published/_manifest")
         return manifest
 
+    def read_published(self, name: str) -> DataFrame:
+        """A table as of the newest complete published version."""
+        manifest = self.spark.read.parquet(f"{self.root}/_published/_manifest")
+        newest = (manifest.where(F.col("table_name") == name)
+                  .orderBy(F.col("published_at").desc()).select("version").limit(1).collect())
+        if not newest:
+            raise LookupError(f"{name} has not been published")
+        schema = schemas.TABLES[name]
+        return (self.spark.read.schema(schema).parquet(f"{self.root}/_published/{newest[0][0]}/{name}")
+                .select(*schema.fieldNames()))
+
 
 def new_store(spark: SparkSession, seed: str | None, label: str = "store") -> Store:
     """A fresh store folder under the session's warehouse directory."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return Store(spark, f"{base}/snapshift-{label}-{uuid.uuid4().hex[:12]}", seed=seed)
-
-
-def scratch_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, for cutting long lineages."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    return path
-
-

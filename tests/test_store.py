@@ -113,3 +113,11 @@ def test_repairs(spark):
     assert plain == {1: (None, None), 2: ("y", "y"), 3: ("p", "q")}
     sym = {r.sid: (r.old_name, r.new_name) for r in catalog.repair_song_log(songs, symmetric=True).collect()}
     assert sym == {1: ("x", "x"), 2: ("y", "y"), 3: ("p", "q")}
+
+
+def test_readers_take_the_newest_published_version(spark, store):
+    store.write_version("grab_runs", spark.createDataFrame([(D1, "10:00:00")], schemas.RUN_LOG))
+    store.publish(["grab_runs"], "first")
+    store.write_version("grab_runs", spark.createDataFrame([(D1, "10:00:00"), (D2, "11:00:00")], schemas.RUN_LOG))
+    store.publish(["grab_runs"], "second", count=False)
+    assert store.read_published("grab_runs").count() == 2
