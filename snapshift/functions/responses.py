@@ -22,19 +22,18 @@ BODY_SCHEMAS = {
 
 
 def envelope(body: Column) -> Column:
+    """The body parsed with every field as text. Parse it once per row and pass it on."""
     return F.from_json(body, schemas.BODY_ENVELOPE)
 
 
-def is_malformed(body: Column) -> Column:
+def is_malformed(env: Column) -> Column:
     """True when the body is not a JSON object: empty, HTML, cut off, or another JSON value."""
-    env = envelope(body)
     return env.isNull() | env["_corrupt_record"].isNotNull()
 
 
-def code_text(body: Column) -> Column:
+def code_text(env: Column) -> Column:
     """The body's ``code`` as text: 200 and "200" both read as '200'; NULL if absent or malformed."""
-    env = envelope(body)
-    return F.when(~is_malformed(body), env["code"])
+    return F.when(~is_malformed(env), env["code"])
 
 
 def more_flag(body: Column) -> Column:
@@ -42,14 +41,16 @@ def more_flag(body: Column) -> Column:
     return F.from_json(body, schemas.BODY_MORE)["more"]
 
 
-def status(kind: Column, body: Column) -> Column:
+def status(kind: Column, body: Column, env: Column) -> Column:
     """Validation status of one attempt, checked in order: malformed, bad_code, truncated, ok.
 
-    A list whose ``more`` is not JSON false is truncated: the reference client
-    never pages, so such a list is incomplete. Detail bodies are never truncated.
+    ``env`` is the body's parsed envelope. A list whose ``more`` is not JSON
+    false is truncated: the client never pages, so such a list is incomplete.
+    Only list bodies are parsed a second time, for ``more``; detail bodies
+    are never truncated.
     """
-    code = envelope(body)["code"]
-    return (F.when(is_malformed(body), F.lit(MALFORMED))
+    code = env["code"]
+    return (F.when(is_malformed(env), F.lit(MALFORMED))
             .when(code.isNull() | (code != F.lit("200")), F.lit(BAD_CODE))
             .when((kind == "playlist_list") & ~F.coalesce(more_flag(body) == F.lit(False), F.lit(False)),
                   F.lit(TRUNCATED))

@@ -29,8 +29,14 @@ def attempts(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["request_id", "seq"])
 
 
+def with_envelope(responses: DataFrame) -> DataFrame:
+    """Responses with the body's envelope parsed once, as column ``_env``."""
+    return responses.withColumn("_env", R.envelope(F.col("body")))
+
+
 def with_status(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("status", R.status(F.col("kind"), F.col("body")))
+    parsed = with_envelope(responses)
+    return parsed.withColumn("status", R.status(F.col("kind"), F.col("body"), F.col("_env"))).drop("_env")
 
 
 def response_status(responses: DataFrame) -> DataFrame:
@@ -40,11 +46,11 @@ def response_status(responses: DataFrame) -> DataFrame:
 
 def response_scan(responses: DataFrame) -> DataFrame:
     """Typed scan: code as text, the JSON boolean ``more`` and the main array's length."""
-    body, kind = F.col("body"), F.col("kind")
-    return attempts(responses).select(
+    body, kind, env = F.col("body"), F.col("kind"), F.col("_env")
+    return with_envelope(attempts(responses)).select(
         "request_id", "seq", "snapshot_date", "kind", "fetched_at",
-        R.code_text(body).alias("code"),
-        F.when(~R.is_malformed(body), R.more_flag(body)).alias("more"),
+        R.code_text(env).alias("code"),
+        F.when(~R.is_malformed(env), R.more_flag(body)).alias("more"),
         R.item_count(kind, body).alias("items"))
 
 
@@ -63,8 +69,8 @@ def request_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
     attempts and none of them is ok; pending otherwise. Later attempts never
     make it accepted. Only ids, seq and status are shuffled.
     """
-    small = responses.select("request_id", "seq", "snapshot_date", "kind",
-                             (R.status(F.col("kind"), F.col("body")) == R.OK).alias("ok"))
+    small = with_status(responses).select("request_id", "seq", "snapshot_date", "kind",
+                                          (F.col("status") == R.OK).alias("ok"))
     ranked = small.withColumn("try", F.dense_rank().over(Window.partitionBy("request_id").orderBy("seq")))
     early_ok = F.col("ok") & (F.col("try") <= max_attempts)
     per_request = ranked.groupBy("request_id").agg(
