@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapshift.operators.diff import ADD, DEL, current_side, membership_diff, previous_side
+from snapshift.operators.diff import ADD, CUR, DEL, membership_diff
 from snapshift.sources.tables import check_day
 
 
@@ -63,12 +63,10 @@ def edge_log_replay(members: DataFrame, member_log: DataFrame | None = None) ->
     if member_log is None:
         member_log = membership_diff(members)
     key = ["change_date", "sid", "pid"]
-    base = previous_side(members).select(*key).withColumn("w", F.lit(1))
-    dels = member_log.where(F.col("change_type") == DEL).select(*key).withColumn("w", F.lit(2))
-    adds = member_log.where(F.col("change_type") == ADD).select(*key).withColumn("w", F.lit(4))
-    day = current_side(members).select(*key).withColumn("w", F.lit(8))
-    bits = (base.unionByName(dels).unionByName(adds).unionByName(day)
-            .groupBy(*key).agg(F.bit_or("w").alias("bits")))
+    sets = members.select(*key, F.when(F.col("side") == CUR, F.lit(8)).otherwise(F.lit(1)).alias("w"))
+    logged = member_log.select(*key, F.when(F.col("change_type") == DEL, F.lit(2))
+                               .when(F.col("change_type") == ADD, F.lit(4)).otherwise(F.lit(0)).alias("w"))
+    bits = sets.unionByName(logged).groupBy(*key).agg(F.bit_or("w").alias("bits"))
     b = F.col("bits")
     in_replay = (((b.bitwiseAND(1) != 0) & (b.bitwiseAND(2) == 0)) | (b.bitwiseAND(4) != 0))
     in_day = b.bitwiseAND(8) != 0

@@ -162,3 +162,15 @@ def test_day_must_be_a_date(snaps):
         diff.pair_days(snaps["playlist_snaps"], D1, "2024-01-02")
     with pytest.raises(ValueError):
         diff.pair_days(snaps["playlist_snaps"], D2, D1)
+
+
+def test_replay_finds_a_broken_log(spark, snaps):
+    days = [D1, D2, D3]
+    members = diff.chain_days(snaps["member_snaps"], days)
+    log = diff.membership_diff(members)
+    assert history.edge_log_replay(members, log).count() == 0
+    # Drop one real ADD, delete a pair that is still there, and add one that is not.
+    broken = log.where(~((F.col("change_date") == D2) & (F.col("sid") == 11) & (F.col("pid") == 5))).unionByName(
+        spark.createDataFrame([(D3, "DEL", 10, 2), (D3, "ADD", 13, 8)], schemas.MEMBER_CHANGES))
+    got = {(r.day, r.sid, r.pid, r.side) for r in history.edge_log_replay(members, broken).collect()}
+    assert got == {(D2, 11, 5, "missing"), (D3, 10, 2, "missing"), (D3, 13, 8, "extra")}
