@@ -247,15 +247,26 @@ def capture_health(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
 def snapshot_violations(playlists: DataFrame, songs: DataFrame, members: DataFrame) -> DataFrame:
     """Duplicate keys and NULL required values (errors) and orphan memberships (warnings).
 
-    Orphans are found on the distinct (day, pid) and (day, sid) of the
-    memberships first, which collapses a playlist holding a large share of all
-    rows to one row per task before any join; only the orphan keys are joined
-    back to the memberships.
+    Memberships are counted once per (day, sid, pid); that one aggregate gives
+    both the duplicate keys and the distinct memberships, and every branch
+    reuses its exchange. A membership with a NULL id is itself a NULL
+    required value. Orphans are found on
+    the distinct (day, pid) and (day, sid) first, which collapses a playlist
+    holding a large share of all rows to one row per task before any join;
+    only the orphan keys are joined back to the memberships.
     """
     nul = F.lit(None).cast("bigint")
-
-    def dupes(df, table, keys):
-        counted = df.groupBy("snapshot_date", *keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    has_keys = F.col("snapshot_date").isNotNull() & F.col("sid").isNotNull() & F.col("pid").isNotNull()
+    member_counts = (members.where(has_keys)
+                     .groupBy("snapshot_date", "sid", "pid").agg(F.count(F.lit(1)).alias("n")))
+    null_keys = members.where(~has_keys).select(
+        "snapshot_date", F.lit("member_snaps").alias("table_name"), F.lit("null_required").alias("violation"),
+        "sid", "pid", F.lit(1).cast("bigint").alias("n"))
+
+    def dupes(df, table, keys, counted=None):
+        if counted is None:
+            counted = df.groupBy("snapshot_date", *keys).agg(F.count(F.lit(1)).alias("n"))
+        counted = counted.where(F.col("n") > 1)
         sid = F.col("sid") if "sid" in keys else nul
         pid = F.col("pid") if "pid" in keys else nul
         return counted.select("snapshot_date", F.lit(table).alias("table_name"),
@@ -272,7 +283,7 @@ def snapshot_violations(playlists: DataFrame, songs: DataFrame, members: DataFra
                                     F.lit("null_required").alias("violation"), sid.alias("sid"),
                                     pid.alias("pid"), F.lit(1).cast("bigint").alias("n"))
 
-    edges = members.select("snapshot_date", "sid", "pid").distinct()
+    edges = member_counts.select("snapshot_date", "sid", "pid")
 
     def orphans(key, entity, violation):
         known = entity.select("snapshot_date", key).distinct()
@@ -283,8 +294,9 @@ def snapshot_violations(playlists: DataFrame, songs: DataFrame, members: DataFra
 
     return (dupes(playlists, "playlist_snaps", ["pid"])
             .unionByName(dupes(songs, "song_snaps", ["sid"]))
-            .unionByName(dupes(members, "member_snaps", ["sid", "pid"]))
+            .unionByName(dupes(members, "member_snaps", ["sid", "pid"], member_counts))
             .unionByName(nulls(playlists, "playlist_snaps", ["name", "subscribed", "track_count"], "pid"))
             .unionByName(nulls(songs, "song_snaps", ["name", "available"], "sid"))
+            .unionByName(null_keys)
             .unionByName(orphans("sid", songs, "orphan_song"))
             .unionByName(orphans("pid", playlists, "orphan_playlist")))
