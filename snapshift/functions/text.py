@@ -14,7 +14,3 @@ def fill_template(url_template: str, ident: Column) -> Column:
         raise ValueError(f"url template lacks {ID_PLACEHOLDER}: {url_template!r}")
     return F.replace(F.lit(url_template), F.lit(ID_PLACEHOLDER), ident.cast("string"))
 
-
-def hms(ts: Column) -> Column:
-    """Zero-padded 24-hour ``HH:MM:SS`` of a local timestamp."""
-    return F.date_format(ts, "HH:mm:ss")

@@ -53,13 +53,6 @@ def read_table(spark: SparkSession, root: str, name: str, day: dt.date | None =
     return df
 
 
-def read_days(spark: SparkSession, root: str, name: str, days) -> DataFrame:
-    """Scan only the given values of a table's date column."""
-    days = [check_day(d) for d in days]
-    df = read_table(spark, root, name)
-    return df.where(F.col(schemas.PARTITION_COLUMN[name]).isin(days)) if days else df.limit(0)
-
-
 def captured_days(spark: SparkSession, root: str) -> list[dt.date]:
     """Sorted distinct snapshot dates over the three snapshot tables.
 

@@ -1,6 +1,5 @@
 """Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
 
-import datetime as dt
 import decimal
 import glob
 import os
