@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapshift.operators.diff import (ADD, CHG, DEL, current_pairs, current_side, differs, membership_sides,
-                                      playlist_log_columns, playlist_versions, previous_side, song_diff)
+from snapshift.operators.diff import (ADD, CHG, DEL, current_pairs, current_side, differs, membership_diff,
+                                      membership_sides, playlist_log_columns, playlist_name_diff,
+                                      playlist_versions, previous_side, song_diff)
 
 KEY = ["change_date", "pid"]
 
@@ -114,3 +115,41 @@ def playlist_changes(playlists: DataFrame, members: DataFrame, songs: DataFrame
     touched = new.isNotNull() & F.coalesce(F.col("touched"), F.lit(False))
     keep = old.isNull() | new.isNull() | differs(old["name"], new["name"]) | (added > 0) | (deleted > 0) | touched
     return rows.where(keep).select(*playlist_log_columns(old, new, added, deleted))
+
+
+def apply_counts(changes: DataFrame, counts: DataFrame, column: str) -> DataFrame:
+    """Set one counter on the log rows that have a count; type, names and other rows stay as they are.
+
+    ``counts`` has (change_date, pid, ``column``); a left join keeps every log row.
+    """
+    fresh = counts.select(*KEY, F.col(column).alias("_fresh"))
+    return (changes.join(fresh, KEY, "left")
+            .withColumn(column, F.coalesce(F.col("_fresh"), F.col(column)).cast("bigint"))
+            .drop("_fresh").select(*changes.columns))
+
+
+def insert_missing(changes: DataFrame, rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Add the ``rows`` whose keys the log lacks; existing rows win and missing counters are 0."""
+    new = rows.join(changes.select(*keys), keys, "left_anti")
+    for counter in ("songs_added", "songs_deleted"):
+        if counter not in new.columns:
+            new = new.withColumn(counter, F.lit(0).cast("bigint"))
+    return changes.unionByName(new.select(*changes.columns))
+
+
+def staged_playlist_changes(playlists: DataFrame, members: DataFrame, songs: DataFrame) -> DataFrame:
+    """The playlist log built step by step: name diff, added counts, deleted counts, touched playlists.
+
+    Each step updates existing rows and inserts the missing ones, in that
+    order. It gives the same rows as ``playlist_changes``, which does the
+    same in one pass; this form spells the rule out and serves as its check.
+    """
+    member_log = membership_diff(members)
+    log = playlist_name_diff(playlists)
+    for counts, column in ((added_counts(playlists, member_log), "songs_added"),
+                           (deleted_counts(playlists, member_log), "songs_deleted")):
+        log = apply_counts(log, counts, column)
+        log = insert_missing(log, counts.select(
+            *KEY, F.lit(CHG).alias("change_type"), F.col("name").alias("old_name"),
+            F.col("name").alias("new_name"), column))
+    return insert_missing(log, touched_playlists(playlists, members, song_diff(songs)))

@@ -174,3 +174,12 @@ def test_replay_finds_a_broken_log(spark, snaps):
         spark.createDataFrame([(D3, "DEL", 10, 2), (D3, "ADD", 13, 8)], schemas.MEMBER_CHANGES))
     got = {(r.day, r.sid, r.pid, r.side) for r in history.edge_log_replay(members, broken).collect()}
     assert got == {(D2, 11, 5, "missing"), (D3, 10, 2, "missing"), (D3, 13, 8, "extra")}
+
+
+def test_staged_steps_equal_the_single_pass_on_real_tables(spark, data_dir):
+    import os
+    from snapshift.plans import jobs
+    s = jobs.latest_stacks(spark, os.path.join(data_dir, "sf0.01"))
+    one = rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], songs=s["song_snaps"])
+    staged = rollup.staged_playlist_changes(s["playlist_snaps"], s["member_snaps"], s["song_snaps"])
+    assert sorted(one.collect()) == sorted(staged.collect())

@@ -83,3 +83,12 @@ def test_self_diff_is_empty_and_swap_swaps(spark, state, other):
     a = {(flip[r.change_type], r.pid) for r in diff.playlist_name_diff(fwd["playlist_snaps"]).collect()}
     b = {(r.change_type, r.pid) for r in diff.playlist_name_diff(back["playlist_snaps"]).collect()}
     assert a == b
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(prev=day_state, cur=day_state)
+def test_staged_steps_equal_the_single_pass(spark, prev, cur):
+    s = frames(spark, prev, cur)
+    one = rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], songs=s["song_snaps"])
+    staged = rollup.staged_playlist_changes(s["playlist_snaps"], s["member_snaps"], s["song_snaps"])
+    assert sorted(one.collect()) == sorted(staged.collect())
