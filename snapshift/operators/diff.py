@@ -38,16 +38,22 @@ def pair_days(snaps: DataFrame, prev_day: dt.date | None, cur_day: dt.date,
     return rows.select(F.lit(cur_day).alias("change_date"), side.alias("side"), *rest)
 
 
+# The day table has one row per captured calendar day; beyond this many days it
+# is joined without a broadcast.
+DAY_TABLE_BROADCAST_LIMIT = 100_000
+
+
 def chain_days(snaps: DataFrame, days: list[dt.date], only: list[dt.date] | None = None,
                date_col: str = "snapshot_date") -> DataFrame:
     """Stack every captured day against the captured day before it.
 
     Each row is emitted as the current side of its own day and as the previous
-    side of the next captured day. ``days`` has one entry per captured day, so
-    the day-to-next-day lookup is a small literal map evaluated inside the scan
-    stage; no join against a day table is needed. ``only`` restricts the
-    output to some change dates and prunes the scan to those days and their
-    baselines.
+    side of the next captured day. The next day comes from a table with one
+    row per captured day, whose size is known here: it is broadcast (a hash
+    lookup per row, no shuffle of the snapshots) up to
+    ``DAY_TABLE_BROADCAST_LIMIT`` rows and joined normally beyond. ``only``
+    restricts the output to some change dates and prunes the scan to those
+    days and their baselines.
     """
     days = sorted(check_day(d) for d in days)
     following = dict(zip(days, days[1:]))
@@ -56,17 +62,16 @@ def chain_days(snaps: DataFrame, days: list[dt.date], only: list[dt.date] | None
         wanted = set(only)
         needed = sorted(wanted | {p for p, n in following.items() if n in wanted})
         snaps = snaps.where(F.col(date_col).isin(needed))
-    if following:
-        pairs = [x for d, n in following.items() for x in (F.lit(d), F.lit(n))]
-        next_day = F.try_element_at(F.create_map(*pairs), F.col(date_col))
-    else:
-        next_day = F.lit(None).cast("date")
+    spark = snaps.sparkSession
+    pairs = spark.createDataFrame(sorted(following.items()), "_day date, _next date")
+    lookup = F.broadcast(pairs) if len(following) <= DAY_TABLE_BROADCAST_LIMIT else pairs
+    with_next = snaps.join(lookup, F.col(date_col) == F.col("_day"), "left").drop("_day")
     roles = F.array(
         F.struct(F.col(date_col).alias("change_date"), F.lit(CUR).alias("side")),
-        F.struct(next_day.alias("change_date"), F.lit(PREV).alias("side")),
+        F.struct(F.col("_next").alias("change_date"), F.lit(PREV).alias("side")),
     )
     rest = [c for c in snaps.columns if c != date_col]
-    stacked = snaps.select(F.inline(roles), *rest).where(F.col("change_date").isNotNull())
+    stacked = with_next.select(F.inline(roles), *rest).where(F.col("change_date").isNotNull())
     if only is not None:
         stacked = stacked.where(F.col("change_date").isin(only))
     return stacked
