@@ -106,9 +106,9 @@ class Store:
         seed = self._seed(name, day)
         if not own:
             return seed
-        mine = (self.spark.read.schema(schema).option("basePath", self.table_dir(name))
-                .parquet(*[self.partition_dir(name, d) for d in own if day is None or d == day])
-                .select(*schema.fieldNames()))
+        mine = self.spark.read.schema(schema).parquet(self.table_dir(name)).select(*schema.fieldNames())
+        if day is not None:
+            mine = mine.where(F.col(col) == F.lit(day))
         return seed.where(~F.col(col).isin(own)).unionByName(mine)
 
     def _seed(self, name: str, day: dt.date | None) -> DataFrame:
