@@ -2,7 +2,8 @@
 
 Response files land in a folder; a file stream over it feeds ``foreachBatch``.
 Each micro-batch is first landed into the store under its batch id (a replay
-of the same batch overwrites the same folder, so landing is idempotent), then
+of the same batch overwrites the same folder, so landing is idempotent),
+partitioned by capture day so a day's run reads only that day's files; then
 capture days are run in date order once they are complete: a day is complete
 when rows of a later day have arrived, or when the caller declares the input
 finished. A day that receives rows after it was run is run again. A day that
@@ -73,7 +74,8 @@ def run_complete_days(store: Store, progress: dict[dt.date, dict], final: bool)
 
 def process_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Land one micro-batch, mark its days as having new rows, and run the complete ones."""
-    batch.write.mode("overwrite").parquet(f"{store.root}/_landing/batch={batch_id}")
+    (batch.write.mode("overwrite").partitionBy("snapshot_date")
+     .parquet(f"{store.root}/_landing/batch={batch_id}"))
     progress = read_progress(store)
     for r in batch.select("snapshot_date").distinct().collect():
         progress[r[0]] = {"state": progress.get(r[0], {}).get("state", "waiting"), "dirty": True}
