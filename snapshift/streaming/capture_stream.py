@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from snapshift import schemas
 from snapshift.plans import daily
 from snapshift.plans.store import Store
+from snapshift.sources.responses import stream_responses
 
 PROGRESS = "stream_progress"
 
@@ -84,13 +85,14 @@ def process_batch(store: Store, batch: DataFrame, batch_id: int) -> None:
 
 
 def capture_stream(spark: SparkSession, landing_dir: str, store: Store, checkpoint_dir: str,
-                   final: bool = False) -> dict[dt.date, dict]:
+                   final: bool = False, fmt: str = "parquet") -> dict[dt.date, dict]:
     """Consume the files now in ``landing_dir`` and run the capture days they complete.
 
     With ``final=True`` the input is declared finished, so the last days are
-    run too. Returns the progress of every day seen.
+    run too. Files are Parquet or JSON lines (``fmt``). Returns the progress
+    of every day seen.
     """
-    stream = spark.readStream.schema(schemas.API_RESPONSES).parquet(landing_dir)
+    stream = stream_responses(spark, landing_dir, fmt)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: process_batch(store, df, batch_id))
              .option("checkpointLocation", checkpoint_dir)
