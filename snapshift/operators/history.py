@@ -92,3 +92,26 @@ def playlist_churn(playlist_log: DataFrame) -> DataFrame:
         F.sum("songs_deleted").cast("bigint").alias("songs_deleted"),
         F.min("change_date").alias("first_change"),
         F.max("change_date").alias("last_change"))
+
+
+def song_churn(song_log: DataFrame, member_log: DataFrame) -> DataFrame:
+    """Per song: days logged, adds, deletes, renames, availability flips, and memberships gained and lost.
+
+    Both logs are aggregated per song first (map-side combined, so a song in
+    many playlists costs one partial row per task), then joined one row to one.
+    """
+    ct = F.col("change_type")
+    is_chg = ct == "CHG"
+    songs = song_log.groupBy("sid").agg(
+        F.count(F.lit(1)).alias("days_logged"),
+        F.count_if(ct == "ADD").alias("times_added"),
+        F.count_if(ct == "DEL").alias("times_deleted"),
+        F.count_if(is_chg & ~F.col("old_name").eqNullSafe(F.col("new_name"))).alias("renames"),
+        F.count_if(is_chg & ~F.col("old_available").eqNullSafe(F.col("new_available"))).alias("availability_flips"))
+    edges = member_log.groupBy("sid").agg(
+        F.count_if(ct == "ADD").alias("memberships_gained"),
+        F.count_if(ct == "DEL").alias("memberships_lost"))
+    counts = ["days_logged", "times_added", "times_deleted", "renames", "availability_flips",
+              "memberships_gained", "memberships_lost"]
+    return songs.join(edges, "sid", "full").select(
+        "sid", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

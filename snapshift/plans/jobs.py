@@ -559,3 +559,17 @@ def playlist_churn(spark: SparkSession, root: str) -> DataFrame:
     s = all_day_stacks(spark, root)
     log = rollup.playlist_changes(s["playlist_snaps"], s["member_snaps"], songs=s["song_snaps"])
     return history.playlist_churn(log)
+
+
+def song_catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The song catalog as it stood at the end of the captured day before the latest one."""
+    days = captured_days(spark, root)
+    as_of = days[-2] if len(days) > 1 else days[-1]
+    snaps = read_table(spark, root, "song_snaps").where(F.col("snapshot_date") <= F.lit(as_of))
+    return catalog.rebuild_catalog(read_table(spark, root, "known_songs"), snaps, "sid", catalog.SONG_COLUMNS)
+
+
+def song_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per song over every stored day: renames, availability flips, and memberships gained and lost."""
+    s = all_day_stacks(spark, root)
+    return history.song_churn(diff.song_diff(s["song_snaps"]), diff.membership_diff(s["member_snaps"]))
