@@ -7,21 +7,51 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapshift.llm import mixing, packing
+from snapshift.llm import chat_format, fertility, jaccard_join, katz, language_id, line_dedup, mixing, nearest, packing, secret_scan
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def vocabulary(name: str, folder: str | None = None) -> str:
+def vocabulary(name: str, folder: str | None = None) -> bytes:
     """Content of a public tokenizer's vocabulary file, from `folder` or else TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is kept from training: one of `folds` parts by its id's checksum."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of ten words or more that an earlier document, or place, already has."""
+    return line_dedup.repeated_lines(documents(spark, root))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents the quality rules keep, with the counts behind the verdicts."""
+    return fertility.verdicts(documents(spark, root), vocabulary("piece_bpe_32k.model"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, root)
+    model = language_id.fit(docs.where(~held_out(3)))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What the formatted conversations say and train on, read back from their tokens."""
+    ids = vocabulary("byte_bpe_50k.json").decode()
+    return chat_format.read_back(chat_format.format_turns(turns, ids), ids)
+
+
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all documents takes of each, sources weighing 5, 2, 1 in turn."""
     return mixing.mixed_sizes(documents(spark, root))
@@ -29,4 +59,30 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of at most 1024 tokens."""
-    return packing.pack(documents(spark, root), vocabulary("byte_bpe_50k.json"))
+    return packing.pack(documents(spark, root), vocabulary("byte_bpe_50k.json").decode())
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of known forms, and all findings."""
+    found = secret_scan.scan(documents(spark, root).select("doc_id", "text")).select("doc_id", "secrets")
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(secret_scan.written(base), 256).alias("base_sha256"), secret_scan.written(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = nearest.usable(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of near copies, by 80 percent of five-word shingles."""
+    return jaccard_join.near_copies(documents(spark, root))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document, learned from four fifths of them."""
+    docs = documents(spark, root).select("doc_id", "text", held_out(5).alias("held_out"))
+    return katz.scores(docs, vocabulary("byte_bpe_50k.json").decode())

@@ -111,7 +111,7 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
     source_size, target (of the source) and taken, the words taken with repeats.
     """
     rows = stage(sized(docs), "sized")
-    return mix(rows, plan(rows)).select("doc_id", "size", "source_size", "target",
+    return mix(rows, stage(plan(rows), "source_plan")).select("doc_id", "size", "source_size", "target",
                                         (F.col("size") * F.col("times")).alias("taken"))
 
 

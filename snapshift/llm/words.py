@@ -22,6 +22,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = np.arange(256) >= 128
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _EXACT = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _FOLDED[97:123]
@@ -32,6 +34,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return _SPACE[data]
 
 
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A to Z in lower case."""
+    return _LOWER[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values."""
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
@@ -93,7 +100,7 @@ def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     offsets, data = text_buffers(texts)
     sizes, shares = np.zeros(len(offsets) - 1, np.int64), np.zeros(len(offsets) - 1)
-    for first, last in _ranges(offsets, SLICE_BYTES):
+    for first, last in ranges(offsets, SLICE_BYTES):
         own, part = offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
         solid = ~_SPACE[part]
         begins = solid.copy()
@@ -106,7 +113,7 @@ def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sizes, shares
 
 
-def _ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+def ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Neighbouring texts of about `size` bytes together; a longer text stands alone."""
     first = 0
     while first < len(offsets) - 1:
@@ -118,7 +125,7 @@ def _ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 def slices(texts: pa.Array, fold_case: bool = False, size: int = SLICE_BYTES) -> Iterator[Slice]:
     """The words of every text, in slices of about `size` bytes; a longer text is one slice."""
     offsets, data = text_buffers(texts)
-    for first, last in _ranges(offsets, size):
+    for first, last in ranges(offsets, size):
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
         solid = ~_SPACE[part]
@@ -168,3 +175,22 @@ def distinct(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new = np.ones(len(docs), bool)
     new[1:] = (docs[1:] != docs[:-1]) | (hashes[1:] != hashes[:-1])
     return docs[new], hashes[new]
+
+
+def lines(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start, end) of every line, the parts of a text between newlines."""
+    breaks = np.flatnonzero(part.data == 10)
+    texts = np.searchsorted(part.offsets, breaks, "right") - 1
+    order = np.argsort(np.concatenate([np.arange(part.texts), texts]), kind="stable")
+    docs = np.concatenate([np.arange(part.texts), texts])[order]
+    starts = np.concatenate([part.offsets[:-1], breaks + 1])[order]
+    ends = np.empty(len(starts), np.int64)
+    last = np.append(docs[1:] != docs[:-1], True) if len(docs) else np.zeros(0, bool)
+    ends[last] = part.offsets[1:]
+    ends[~last] = starts[1:][~last[:-1]] - 1
+    return docs, starts, ends
+
+
+def characters(data: np.ndarray) -> np.ndarray:
+    """How many code points begin before each byte, and in all."""
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
