@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from snapshift.llm import words
 from snapshift.llm.components import components
+from snapshift.llm.reduction import may_match
 from snapshift.llm.scratch import stage
 
 SHINGLE = 5
@@ -144,12 +145,13 @@ def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
                     ["rep", "n", "tokens"]).filter(pa.array(meant))
 
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
+    texts = may_match(texts, "doc_id", candidates.select("doc_id"))
     return (texts.join(candidates, "doc_id").select("doc_id", "digest_a", "digest_b", "text")
             .mapInArrow(sets, "rep bigint, n bigint, tokens array<bigint>"))
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """(token, rep, n, least) for each token of each set's prefix; `least` tokens must be shared.
+    """(token, rep, n, least) for each token that several sets have in their prefixes; `least` must be shared.
 
     That number grows with how many sets have the first few tokens of the prefix.
     """
@@ -158,17 +160,22 @@ def postings(sets: DataFrame) -> DataFrame:
     least = first.join(crowd, "token").groupBy("rep").agg((1 + F.floor(F.sum(F.log2("sets")) / SAMPLE)).cast("int").alias("least"))
     rows = sets.join(least, "rep", "left").withColumn("least", F.least(F.coalesce("least", F.lit(1)), F.ceil(F.col("n") * PERCENT / 100)).cast("int"))
     length = (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + F.col("least")).cast("int")
-    return rows.select(F.explode(F.slice("tokens", F.lit(1), length)).alias("token"), "rep", "n", "least")
+    tokens = rows.select(F.explode(F.slice("tokens", F.lit(1), length)).alias("token"), "rep", "n", "least")
+    return tokens.join(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").drop("sets"), "token")
 
 
 def _matching(pairs: DataFrame) -> DataFrame:
     """Pairs (a, b) that share enough of their prefixes, with the number of tokens shared there.
 
-    Takes one row per shared token: a, b, and n and least of both.
+    Takes one row per shared token: a, b, and n and least of both. In the order of tokens, the pair
+    has no shared token before the end of the prefix that ends first but these. After it, that set
+    has as many tokens as its prefix leaves out, so the rest of the necessary overlap must be here.
     """
-    near = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-    return (pairs.where(near).groupBy("a", "b").agg(F.count("*").alias("found"), F.min(F.least("least_a", "least_b")).alias("least"))
-            .where("found >= least"))
+    near = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
+    rest = lambda side: F.ceil(F.col(f"n_{side}") * PERCENT / 100) - F.col(f"least_{side}")
+    needed = PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT) - F.greatest(rest("a"), rest("b"))
+    return (pairs.where(near).groupBy("a", "b").agg(F.count("*").alias("found"), F.min(F.greatest(needed, F.least("least_a", "least_b"))).alias("needed"))
+            .where(F.col("found") >= F.col("needed") - 1e-6).drop("needed"))
 
 
 def leader_pairs(rows: DataFrame, round_number: int) -> DataFrame:
@@ -200,7 +207,7 @@ def remaining_pairs(rows: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    side = lambda name: sets.select(F.col("rep").alias(name), F.col("tokens").alias(f"tokens_{name}"))
+    side = lambda name: may_match(sets, "rep", pairs.select(name)).select(F.col("rep").alias(name), F.col("tokens").alias(f"tokens_{name}"))
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     similar = 100 * both >= PERCENT * (F.size("tokens_a") + F.size("tokens_b") - both)
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
@@ -225,7 +232,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         placed = (rows.join(components(links), F.col("rep") == F.col("id"), "left").drop("id") if links is not None
                   else rows.withColumn("comp", F.lit(None).cast("long"))).withColumn("comp", F.coalesce("comp", "rep"))
         pairs = leader_pairs(placed, round_number) if round_number < LEADER_ROUNDS else remaining_pairs(placed)
-        new = stage(verified(pairs, sets), "links")
+        new = stage(verified(stage(pairs, "pairs"), sets), "links")
         links = new if links is None else links.union(new)
     named = classes.join(components(links), F.col("rep") == F.col("id"), "left").select(*digest, F.coalesce("comp", "rep").alias("comp"))
     known = lambda c: F.nullif(c, F.lit(-(2**63)))
