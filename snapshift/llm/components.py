@@ -9,7 +9,7 @@ from snapshift.llm.scratch import stage
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(id, comp) for every end of a link (a, b); comp is the smallest id of its component.
+    """(id, comp) for every end of a link (a, b) but the smallest id of a component, which is comp.
 
     Each round links the neighbours of an id to the smallest one, first the larger neighbours and
     then the others, until every id is linked to its component's smallest alone. Rounds grow with

@@ -24,11 +24,15 @@ MOST_EPOCHS = 3
 BINS = 4096
 
 
-@F.arrow_udf("size bigint, letters double")
-def measure(text: pa.Array) -> pa.Array:
+def measure(text: Column) -> Column:
     """A text's size in words and the share of its word characters that are letters."""
-    sizes, letters = word_counts(text)
-    return pa.StructArray.from_arrays([pa.array(sizes), pa.array(letters)], ["size", "letters"])
+
+    @F.arrow_udf("size bigint, letters double")
+    def counts(texts: pa.Array) -> pa.Array:
+        sizes, letters = word_counts(texts)
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(letters)], ["size", "letters"])
+
+    return counts(text.cast("string"))
 
 
 def draws(doc_id: Column, weight: Column, seed: int = 17) -> Column:
@@ -42,7 +46,7 @@ def sized(docs: DataFrame) -> DataFrame:
 
     Quality is the share of letters in the text, and 0.1 at least, so that any document can come.
     """
-    rows = docs.select("doc_id", "source", measure(F.col("text").cast("string")).alias("m"))
+    rows = docs.select("doc_id", "source", measure(F.col("text")).alias("m"))
     return rows.select("doc_id", "source", "m.size", draws(F.col("doc_id"), F.greatest("m.letters", F.lit(0.1))).alias("draw"))
 
 
@@ -118,7 +122,7 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document's row as often as it is taken, columns unchanged."""
     source_plan = stage(plan(stage(sized(docs), "sized")), "source_plan")
-    letters = F.greatest(measure(F.col("text").cast("string"))["letters"], F.lit(0.1))
+    letters = F.greatest(measure(F.col("text"))["letters"], F.lit(0.1))
     row = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), letters.alias("letters"))
     keyed = row.select("source", "row", draws(F.col("doc_id"), F.col("letters")).alias("draw"))
     taken = mix(keyed, source_plan).where("times > 0").select("row", F.explode(F.expr("sequence(1, times)")).alias("copy"))

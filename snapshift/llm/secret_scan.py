@@ -112,7 +112,7 @@ def limits(docs: DataFrame, false_share: float = FALSE_SHARE) -> list[float]:
         "class", "step", F.sum("words").over(up_to("class")).alias("words_near"), F.sum("others").over(up_to("class")).alias("others_near"),
         F.sum("words").over(Window.partitionBy("class")).alias("words"), F.sum("others").over(Window.partitionBy("class")).alias("others"))
     false_found = (F.col("words_near") + 1) / (F.col("words") + 1) * F.col("others")
-    good = near.where((false_found <= false_share * F.col("others_near")) & (F.col("step") * DISTANCE_STEP <= LARGEST_DISTANCE))
+    good = near.where((F.col("others_near") > 0) & (false_found <= false_share * F.col("others_near")) & (F.col("step") * DISTANCE_STEP <= LARGEST_DISTANCE))
     best = {r["class"]: r["step"] * DISTANCE_STEP for r in good.groupBy("class").agg(F.max("step").alias("step")).collect()}
     return [best.get(c, 0.0) for c in range(LENGTH_CLASSES)]
 
