@@ -22,13 +22,19 @@ BODY_SCHEMAS = {
 
 
 def envelope(body: Column) -> Column:
-    """The body parsed with every field as text. Parse it once per row and pass it on."""
-    return F.from_json(body, schemas.BODY_ENVELOPE)
+    """The body parsed with every field as text; NULL unless it is exactly one JSON object.
+
+    It is parsed as the only element of an array, so text after the object, a second
+    object or single quotes make the array longer or invalid. Parse it once per row and
+    pass it on.
+    """
+    parsed_body = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schemas.BODY_ENVELOPE, {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed_body) == 1, F.get(parsed_body, F.lit(0)))
 
 
 def is_malformed(env: Column) -> Column:
     """True when the body is not a JSON object: empty, HTML, cut off, or another JSON value."""
-    return env.isNull() | env["_corrupt_record"].isNotNull()
+    return env.isNull()
 
 
 def code_text(env: Column) -> Column:

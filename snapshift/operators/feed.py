@@ -115,6 +115,9 @@ def report_tree(playlist_rows: DataFrame, items: DataFrame) -> DataFrame:
             .select(*playlist_rows.columns, F.coalesce(F.col("items"), empty).alias("items")))
 
 
+POSITION_SPAN = 4096  # ids numbered together
+
+
 def report_bucket(change_type: Column, subscribed: Column) -> Column:
     """Report bucket: own ADD, DEL, CHG as 0-2, subscribed ones as 3-5."""
     return (_by_type(TYPE_ORDER, change_type) + F.when(subscribed, F.lit(3)).otherwise(F.lit(0))).cast("int")
@@ -123,21 +126,19 @@ def report_bucket(change_type: Column, subscribed: Column) -> Column:
 def positions(df: DataFrame, order: list[str], group: str = "change_date") -> DataFrame:
     """1-based ``position`` of each row within its ``group`` by ``order``, without one-task windows.
 
-    Rows are range-partitioned on (group, order), numbered inside each
-    partition, and shifted by the row counts of the partitions before them,
-    which form a table with one row per partition. The order must be total.
+    The last column of ``order`` is a whole number, and the order is total. Rows are
+    numbered within spans of that column, which they name themselves, and shifted by the
+    row counts of the spans before them; so a position doesn't depend on the plan.
     """
-    keys = [group] + order
-    parted = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
-    local = parted.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)))
-    sizes = parted.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part", group,
-        (F.sum("_size").over(Window.partitionBy(group).orderBy("_part")) - F.col("_size")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), ["_part", group])
-            .withColumn("position", (F.col("_offset") + F.col("_n")).cast("int"))
-            .drop("_part", "_n", "_offset"))
+    span = F.floor(F.col(order[-1]) / POSITION_SPAN)
+    keys = [group, *order[:-1], "_span"]
+    rows = df.withColumn("_span", span)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(group).orderBy(*keys[1:])
+    offsets = sizes.select(*keys, (F.sum("_size").over(before) - F.col("_size")).alias("_offset"))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(order[-1]))
+    return (rows.withColumn("_n", number).join(offsets, keys)
+            .select(*[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_n")).cast("int").alias("position")))
 
 
 def report_order(playlist_rows: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapshift import schemas
 from snapshift.operators import catalog, diff, history, ingest, rollup
 from snapshift.plans.store import Store
-from snapshift.sources.tables import SNAPSHOT_TABLES, baseline_of, check_day
+from snapshift.sources.tables import SNAPSHOT_TABLES, baseline_of, captured_days, check_day
 
 LOGS = ("playlist_changes", "song_changes", "membership_changes")
 PUBLISHED = ("known_playlists", "known_songs", "grab_runs") + LOGS
@@ -100,20 +101,38 @@ def store_capture(store: Store, responses: DataFrame, day: dt.date) -> DataFrame
     cap = staged_capture(store, responses, day)
     check_capture(cap)
     store.replace_day("response_quarantine", cap.quarantine, cap.day)
-    frames = {"playlist_snaps": cap.playlists, "song_snaps": cap.songs, "member_snaps": cap.members}
-    counts = []
-    for name, df in frames.items():
-        store.replace_day(name, df, cap.day)
-        counts.append((name, cap.day, df.count()))
-    return store.spark.createDataFrame(counts, "table_name string, snapshot_date date, rows bigint")
+    counts = store_snapshot(store, cap.day, {"playlist_snaps": cap.playlists, "song_snaps": cap.songs,
+                                             "member_snaps": cap.members})
+    return store.spark.createDataFrame([(name, cap.day, n) for name, n in counts.items()],
+                                       "table_name string, snapshot_date date, rows bigint")
 
 
-def stored_days(store: Store) -> list[dt.date]:
-    days = None
+def store_snapshot(store: Store, day: dt.date, frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Replace a day's snapshot tables and return their row counts.
+
+    The day counts as stored only once all of them are written, so a run that stops
+    halfway leaves no baseline; a day whose tables are all empty counts.
+    """
+    schema = schemas.TABLES["completed_captures"]
+    store.replace_day("completed_captures", store.spark.createDataFrame([], schema), day)
     for name in SNAPSHOT_TABLES:
-        part = store.read(name).select("snapshot_date").distinct()
-        days = part if days is None else days.union(part)
-    return sorted(r[0] for r in days.distinct().collect() if r[0] is not None)
+        store.replace_day(name, frames[name], day)
+    counts = {name: store.read(name, day).count() for name in SNAPSHOT_TABLES}
+    done = (day, counts["playlist_snaps"], counts["song_snaps"], counts["member_snaps"])
+    store.replace_day("completed_captures", store.spark.createDataFrame([done], schema), day)
+    return counts
+
+
+def stored_days(store: Store) -> list[dt.date]:
+    """Days whose snapshot is stored as a whole, in order.
+
+    The store's own days are listed in a small table. Days it has only from its seed are
+    those with rows there.
+    """
+    own = set(store.own_days("completed_captures"))
+    done = {r[0] for r in store.read("completed_captures").select("snapshot_date").collect()}
+    seeded = set(captured_days(store.spark, store.seed)) if store.seed else set()
+    return sorted(done | (seeded - own))
 
 
 def diff_day(store: Store, baseline: dt.date | None, day: dt.date) -> dict[str, DataFrame]:
@@ -240,8 +259,7 @@ def recompute_late_day(store: Store, late_day: dt.date, rows: dict[str, DataFram
     untouched. Returns the recomputed days.
     """
     late_day = check_day(late_day)
-    for name, df in rows.items():
-        store.replace_day(name, df, late_day)
+    store_snapshot(store, late_day, rows)
     days = stored_days(store)
     later = [d for d in days if d > late_day]
     affected = [late_day] + later[:1]

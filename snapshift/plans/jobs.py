@@ -16,6 +16,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -520,7 +522,7 @@ def rerun_day_idempotent(spark: SparkSession, root: str) -> DataFrame:
     ts = run_started(spark, root, day)
     try:
         daily.run_day(store, _responses(spark, root), day, ts)
-        daily.run_day(store, _responses(spark, root), day, ts)
+        daily.run_day(store, _responses(spark, root), day, ts + dt.timedelta(seconds=1))
     except daily.CaptureFailed:
         return _empty(spark, PLAYLIST_LOG)
     return store.read("playlist_changes", day)

@@ -95,6 +95,13 @@ TABLES = {
     "membership_changes": MEMBER_CHANGES,
     "response_quarantine": T.StructType(API_RESPONSES.fields[:5] + [
         T.StructField("status", T.StringType()), API_RESPONSES.fields[5]]),
+    # One row per capture day whose snapshot is stored as a whole, with its row counts.
+    "completed_captures": T.StructType([
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("playlists", T.LongType()),
+        T.StructField("songs", T.LongType()),
+        T.StructField("members", T.LongType()),
+    ]),
     # Progress of the capture stream: one row per capture day seen.
     "stream_progress": T.StructType([
         T.StructField("day", T.DateType()),
@@ -116,11 +123,12 @@ PARTITION_COLUMN = {
     "song_changes": "change_date",
     "membership_changes": "change_date",
     "response_quarantine": "snapshot_date",
+    "completed_captures": "snapshot_date",
 }
 
-# Every field of a body parsed as text, so no type mismatch can make a
-# well-formed object look corrupt; `_corrupt_record` catches the rest.
-BODY_ENVELOPE = "code STRING, more STRING, _corrupt_record STRING"
+# Bodies as an array, with every field as text, so that no type mismatch can
+# make a well-formed object look corrupt.
+BODY_ENVELOPE = "ARRAY<STRUCT<code: STRING, more: STRING>>"
 
 # `more` parsed as a JSON boolean: the string "false" does not count.
 BODY_MORE = "more BOOLEAN"
@@ -134,10 +142,10 @@ PLAYLIST_DETAIL_BODY = (
     "playlist STRUCT<id: BIGINT, name: STRING,"
     " tracks: ARRAY<STRUCT<id: BIGINT, name: STRING>>,"
     " trackIds: ARRAY<STRUCT<id: BIGINT>>>,"
-    " privileges ARRAY<STRUCT<st: INT>>"
+    " privileges ARRAY<STRUCT<st: BIGINT>>"
 )
 
 SONG_DETAIL_BODY = (
     "songs ARRAY<STRUCT<id: BIGINT, name: STRING>>,"
-    " privileges ARRAY<STRUCT<st: INT>>"
+    " privileges ARRAY<STRUCT<st: BIGINT>>"
 )
