@@ -15,9 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     then the others, until every id is linked to its component's smallest alone. Rounds grow with
     the logarithm of the longest path; an id with very many neighbours is only ever aggregated.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("comp")).distinct()
-    count = None
-    while True:
+    edges = stage(links.where("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("comp")).distinct(), "components")
+    while not _done(edges):
         both = edges.union(edges.select("comp", "id"))
         smallest = both.groupBy("id").agg(F.min("comp").alias("low")).withColumn("low", F.least("low", "id"))
         large = both.join(smallest, "id").where("comp > id").select(F.col("comp").alias("id"), F.col("low").alias("comp"))
@@ -26,8 +25,11 @@ def components(links: DataFrame) -> DataFrame:
         small = (large.join(own, "id").select(F.col("comp").alias("id"), F.col("low").alias("comp")).where("id != comp")
                  .union(own.select("id", F.col("low").alias("comp"))).distinct())
         edges = stage(small, "components")
-        state = edges.agg(F.count("*").alias("links"), F.count_distinct("id").alias("ids"),
-                          F.sum(F.xxhash64("id", "comp").cast("decimal(38,0)")).alias("content")).first()
-        if state["links"] == state["ids"] and state == count:
-            return edges
-        count = state
+    return edges
+
+
+def _done(edges: DataFrame) -> bool:
+    """Whether every id has one link, to an id that has none."""
+    several = edges.groupBy("id").count().where("count > 1").select("id")
+    between = edges.select("comp").join(edges.select("id"), F.col("comp") == F.col("id"), "left_semi")
+    return several.union(between).isEmpty()

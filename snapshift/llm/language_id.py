@@ -22,7 +22,7 @@ from snapshift.llm import words
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 RUNS = (2, 3, 4)
-PER_LANGUAGE = 400  # labelled rows of each language to learn from, about
+PER_LANGUAGE = 200  # labelled rows of each language to learn from, about
 UNKNOWN = "und"
 KEPT_SHARE = 0.999  # of right predictions on labelled rows that rejection lets through
 FIRST_FACTOR = 0.5  # the lowest score to accept is at most this share of the calibrated one
