@@ -1,8 +1,8 @@
 """Which documents are near copies: an exact similarity join on word shingles.
 
 Two texts are linked if their sets of five-word shingles have a Jaccard similarity of 0.8
-or more; documents connected by links form a component. Sets are put in a fixed order, and
-documents looked up by a prefix of theirs. A prefix that leaves out fewer tokens than two
+or more; documents connected by links form a component. Sets are put in one order, about the
+rarest tokens first, and documents looked up by a prefix of theirs. A prefix that leaves out fewer tokens than two
 similar sets must share, less one, contains a shared one; each token more makes for one
 more that must be shared. Documents in crowded places get longer prefixes, so that chance
 matches no longer reach verification.
@@ -31,6 +31,7 @@ from snapshift.llm.scratch import stage
 SHINGLE = 5
 PERCENT = 80
 BLOCK = 1 << 20  # shingles whose common ones a task counts at once
+SLOTS = 1 << 18  # that tokens are counted in to put rare ones first
 SAMPLE = 8  # tokens of a document from which crowding is estimated
 LEADER_ROUNDS = 2
 SENT = ("part int, block bigint, doc_ids array<bigint>, sizes array<bigint>, digests_a array<bigint>, "
@@ -130,7 +131,7 @@ def _profiles(rows: pa.Table) -> pa.Table:
 
 
 def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The sorted shingles of each candidate (doc_id and digests), as rep, n and tokens."""
+    """The sorted shingles of each candidate (doc_id, digests and own), as rep, n, own and tokens."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,18 +141,47 @@ def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
                 a, b = digests(docs, tokens, texts)
                 meant = (own.column("digest_a").to_numpy() == a) & (own.column("digest_b").to_numpy() == b)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), pa.array(np.diff(bounds)),
+                    [own.column("doc_id"), pa.array(np.diff(bounds)), own.column("own"),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.view(np.int64)))],
-                    ["rep", "n", "tokens"]).filter(pa.array(meant))
+                    ["rep", "n", "own", "tokens"]).filter(pa.array(meant))
 
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
     texts = may_match(texts, "doc_id", candidates.select("doc_id"))
-    return (texts.join(candidates, "doc_id").select("doc_id", "digest_a", "digest_b", "text")
-            .mapInArrow(sets, "rep bigint, n bigint, tokens array<bigint>"))
+    return (texts.join(candidates, "doc_id").select("doc_id", "digest_a", "digest_b", "own", "text")
+            .mapInArrow(sets, "rep bigint, n bigint, own bigint, tokens array<bigint>"))
+
+
+def rare_first(sets: DataFrame) -> DataFrame:
+    """`sets` with their tokens in one order for all, in which those of many sets come late.
+
+    Tokens are counted by hash in a table of fixed size. Tokens that share a slot may come too late,
+    which costs time but no match. A passage that many texts quote is thus kept out of prefixes.
+    """
+    slot = lambda tokens: words.mix(tokens.view(np.uint64)) % np.uint64(SLOTS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(slot(batch.column("tokens").flatten().to_numpy()).astype(np.int64), minlength=SLOTS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["slot", "times"])
+
+    counts = sets.select("tokens").mapInArrow(count, "slot bigint, times bigint").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    level = np.zeros(SLOTS, np.uint8)
+    level[counts["slot"].to_numpy()] = np.log2(counts["times"].to_numpy())
+    sent = sets.sparkSession.sparkContext.broadcast(level)
+
+    @F.arrow_udf("array<bigint>")
+    def ordered(tokens: pa.Array) -> pa.Array:
+        flat, sizes = tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy()
+        order = np.lexsort((flat, sent.value[slot(flat)], np.repeat(np.arange(len(sizes)), sizes)))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat[order]))
+
+    return sets.withColumn("tokens", ordered("tokens"))
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """(token, rep, n, least) for each token that several sets have in their prefixes; `least` must be shared.
+    """(token, rep, n, own, least) for each token that several sets have in their prefixes; `least` must be shared.
 
     That number grows with how many sets have the first few tokens of the prefix.
     """
@@ -160,18 +190,20 @@ def postings(sets: DataFrame) -> DataFrame:
     least = first.join(crowd, "token").groupBy("rep").agg((1 + F.floor(F.sum(F.log2("sets")) / SAMPLE)).cast("int").alias("least"))
     rows = sets.join(least, "rep", "left").withColumn("least", F.least(F.coalesce("least", F.lit(1)), F.ceil(F.col("n") * PERCENT / 100)).cast("int"))
     length = (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + F.col("least")).cast("int")
-    tokens = rows.select(F.explode(F.slice("tokens", F.lit(1), length)).alias("token"), "rep", "n", "least")
+    tokens = rows.select(F.explode(F.slice("tokens", F.lit(1), length)).alias("token"), "rep", "n", "own", "least")
     return tokens.join(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").drop("sets"), "token")
 
 
 def _matching(pairs: DataFrame) -> DataFrame:
     """Pairs (a, b) that share enough of their prefixes, with the number of tokens shared there.
 
-    Takes one row per shared token: a, b, and n and least of both. In the order of tokens, the pair
+    Takes one row per shared token: a, b, and n, own and least of both. Shingles that no other text has
+    can't be shared, which rules out most pairs of copies with many edits at once. In the order of tokens, the pair
     has no shared token before the end of the prefix that ends first but these. After it, that set
     has as many tokens as its prefix leaves out, so the rest of the necessary overlap must be here.
     """
-    near = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
+    most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
+    near = 100 * most >= PERCENT * (F.col("n_a") + F.col("n_b") - most)
     rest = lambda side: F.ceil(F.col(f"n_{side}") * PERCENT / 100) - F.col(f"least_{side}")
     needed = PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT) - F.greatest(rest("a"), rest("b"))
     return (pairs.where(near).groupBy("a", "b").agg(F.count("*").alias("found"), F.min(F.greatest(needed, F.least("least_a", "least_b"))).alias("needed"))
@@ -179,12 +211,17 @@ def _matching(pairs: DataFrame) -> DataFrame:
 
 
 def leader_pairs(rows: DataFrame, round_number: int) -> DataFrame:
-    """Each candidate (with comp) and, of its tokens' leaders in other components, the likeliest."""
-    leader = rows.groupBy("token").agg(F.min(F.struct(F.xxhash64("rep", F.lit(round_number)), "rep", "comp", "n", "least")).alias("l"),
+    """Each candidate (with comp) and, of its tokens' leaders in other components, the likeliest.
+
+    The first leader is the text with the fewest shingles of its own: of many edited copies, the one
+    nearest to the original, and so to all others. Later ones are chosen at random.
+    """
+    rank = F.col("own") / F.col("n") if round_number == 0 else F.lit(0.0)
+    leader = rows.groupBy("token").agg(F.min(F.struct(rank, F.xxhash64("rep", F.lit(round_number)), "rep", "comp", "n", "own", "least")).alias("l"),
                                        F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
     pairs = rows.join(leader, "token").where(F.col("comp") != F.col("l.comp")).select(
         F.col("rep").alias("a"), F.col("l.rep").alias("b"), F.col("n").alias("n_a"), F.col("l.n").alias("n_b"),
-        F.col("least").alias("least_a"), F.col("l.least").alias("least_b"))
+        F.col("own").alias("own_a"), F.col("l.own").alias("own_b"), F.col("least").alias("least_a"), F.col("l.least").alias("least_b"))
     return _matching(pairs).groupBy("a").agg(F.max(F.struct("found", "b"))["b"].alias("b"))
 
 
@@ -201,7 +238,7 @@ def remaining_pairs(rows: DataFrame) -> DataFrame:
     once = (F.col("x.comp") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))
     pairs = a.join(b, F.col("x.token") == F.col("y.token")).where((F.col("x.comp") != F.col("y.comp")) & once).select(
         F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"),
-        F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"), F.col("x.least").alias("least_a"), F.col("y.least").alias("least_b"))
+        F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"), F.col("x.own").alias("own_a"), F.col("y.own").alias("own_b"), F.col("x.least").alias("least_a"), F.col("y.least").alias("least_b"))
     return _matching(pairs).select("a", "b")
 
 
@@ -225,8 +262,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = profile.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("rep"), F.max("shared").alias("shared"))
     candidates = classes.where(100 * F.col("shared") >= PERCENT * F.col("n_shingles"))
-    sets = stage(candidate_sets(docs, candidates.select(F.col("rep").alias("doc_id"), "digest_a", "digest_b")), "sets")
-    rows = stage(postings(sets), "postings")
+    sets = stage(candidate_sets(docs, candidates.select(F.col("rep").alias("doc_id"), "digest_a", "digest_b", (F.col("n_shingles") - F.col("shared")).alias("own"))), "sets")
+    rows = stage(postings(rare_first(sets)), "postings")
     links = None
     for round_number in range(LEADER_ROUNDS + 1):
         placed = (rows.join(components(links), F.col("rep") == F.col("id"), "left").drop("id") if links is not None
