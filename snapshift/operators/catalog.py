@@ -8,7 +8,7 @@ union of the sources, picking the row of the highest-ranked source with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PLAYLIST_COLUMNS = ["pid", "name", "subscribed", "track_count", "cover_url"]
@@ -50,6 +50,23 @@ def rebuild_catalog(catalog: DataFrame, snaps: DataFrame, key: str, columns: lis
     return upsert([catalog, dated], key, columns)
 
 
+def catalog_diff(catalog: DataFrame, snaps: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The rows that each stored day's upsert added to a catalog or changed in it.
+
+    Returns change_date, the key as ``id``, change_type (ADD or CHG) and the old and new
+    value of every other column. Values are compared exactly, NULL equal only to NULL.
+    Rows that were written again unchanged are left out.
+    """
+    values = [c for c in columns if c != key]
+    row = F.struct(*values).alias("row")
+    rows = catalog.select(F.lit(None).cast("date").alias("change_date"), F.col(key).alias("id"), row).unionByName(
+        snaps.select(F.col("snapshot_date").alias("change_date"), F.col(key).alias("id"), row))
+    before = F.lag("row").over(Window.partitionBy("id").orderBy(F.col("change_date").asc_nulls_first()))
+    changed = rows.withColumn("old", before).where("change_date IS NOT NULL AND NOT row <=> old")
+    sides = [F.col(side)[c].alias(f"{name}_{c}") for c in values for side, name in (("old", "old"), ("row", "new"))]
+    return changed.select("change_date", "id", F.when(F.col("old").isNull(), "ADD").otherwise("CHG").alias("change_type"), *sides)
+
+
 def repair_playlist_log(log: DataFrame) -> DataFrame:
     """Fill the missing name of legacy rows: DEL copies old to new, ADD new to old."""
     ct = F.col("change_type")

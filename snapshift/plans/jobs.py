@@ -168,6 +168,17 @@ def _pair_snapshot(spark: SparkSession, root: str, name: str):
     return (on(prev) if prev is not None else None), on(cur)
 
 
+def catalog_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What each day's upsert added to the two catalogs or changed in them, to audit their drift."""
+    read = lambda table: read_table(spark, root, table)
+    playlists = catalog.catalog_diff(read("known_playlists"), read("playlist_snaps"), "pid", catalog.PLAYLIST_COLUMNS)
+    songs = catalog.catalog_diff(read("known_songs"), read("song_snaps"), "sid", catalog.SONG_COLUMNS)
+    both = playlists.withColumn("table_name", F.lit("known_playlists")).unionByName(
+        songs.withColumn("table_name", F.lit("known_songs")), allowMissingColumns=True)
+    sides = [f"{side}_{c}" for c in ("name", "subscribed", "track_count", "cover_url", "available") for side in ("old", "new")]
+    return both.select("change_date", "table_name", "id", "change_type", *sides)
+
+
 def song_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the song catalog with the latest captured day and its baseline; store the new version."""
     store = new_store(spark, root, "catalog")
