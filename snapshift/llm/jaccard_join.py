@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapshift.llm import words
@@ -33,6 +33,7 @@ PERCENT = 80
 BLOCK = 1 << 20  # shingles whose common ones a task counts at once
 SLOTS = 1 << 18  # that tokens are counted in to put rare ones first
 SAMPLE = 8  # tokens of a document from which crowding is estimated
+SKETCH = 8  # 64-bit words of a set's sketch
 LEADER_ROUNDS = 2
 SENT = ("part int, block bigint, doc_ids array<bigint>, sizes array<bigint>, digests_a array<bigint>, "
         "digests_b array<bigint>, keys array<int>, owners array<int>")
@@ -54,6 +55,18 @@ def digests(docs: np.ndarray, tokens: np.ndarray, texts: int) -> tuple[np.ndarra
     return tuple((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
 
 
+def sketches(docs: np.ndarray, tokens: np.ndarray, texts: int) -> pa.Array:
+    """Each set's sketch: for every bit, whether an odd number of its tokens fall on it.
+
+    A token in only one of two sets changes one bit, so two sketches differ in no more bits
+    than the sets do in tokens.
+    """
+    bit = words.mix(tokens + np.uint64(193)) % np.uint64(64 * SKETCH)
+    bits = np.zeros(texts * SKETCH, np.uint64)
+    np.bitwise_xor.at(bits, docs * SKETCH + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(texts + 1) * SKETCH, pa.int32()), pa.array(bits.view(np.int64)))
+
+
 def profiles(docs: DataFrame) -> DataFrame:
     """Each document's set size and digest, and about how many of its shingles other documents have.
 
@@ -131,7 +144,7 @@ def _profiles(rows: pa.Table) -> pa.Table:
 
 
 def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The sorted shingles of each candidate (doc_id, digests and own), as rep, n, own and tokens."""
+    """The sorted shingles of each candidate (doc_id, digests and own), as rep, n, own, sketch and tokens."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,14 +154,14 @@ def candidate_sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
                 a, b = digests(docs, tokens, texts)
                 meant = (own.column("digest_a").to_numpy() == a) & (own.column("digest_b").to_numpy() == b)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), pa.array(np.diff(bounds)), own.column("own"),
+                    [own.column("doc_id"), pa.array(np.diff(bounds)), own.column("own"), sketches(docs, tokens, texts),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.view(np.int64)))],
-                    ["rep", "n", "own", "tokens"]).filter(pa.array(meant))
+                    ["rep", "n", "own", "sketch", "tokens"]).filter(pa.array(meant))
 
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("text").cast("string"))
     texts = may_match(texts, "doc_id", candidates.select("doc_id"))
     return (texts.join(candidates, "doc_id").select("doc_id", "digest_a", "digest_b", "own", "text")
-            .mapInArrow(sets, "rep bigint, n bigint, own bigint, tokens array<bigint>"))
+            .mapInArrow(sets, "rep bigint, n bigint, own bigint, sketch array<bigint>, tokens array<bigint>"))
 
 
 def rare_first(sets: DataFrame) -> DataFrame:
@@ -181,7 +194,7 @@ def rare_first(sets: DataFrame) -> DataFrame:
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """(token, rep, n, own, least) for each token that several sets have in their prefixes; `least` must be shared.
+    """(token, rep, n, own, sketch, least) for each token that several sets have in their prefixes; `least` must be shared.
 
     That number grows with how many sets have the first few tokens of the prefix.
     """
@@ -190,26 +203,34 @@ def postings(sets: DataFrame) -> DataFrame:
     least = first.join(crowd, "token").groupBy("rep").agg((1 + F.floor(F.sum(F.log2("sets")) / SAMPLE)).cast("int").alias("least"))
     rows = sets.join(least, "rep", "left").withColumn("least", F.least(F.coalesce("least", F.lit(1)), F.ceil(F.col("n") * PERCENT / 100)).cast("int"))
     length = (F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + F.col("least")).cast("int")
-    tokens = rows.select(F.explode(F.slice("tokens", F.lit(1), length)).alias("token"), "rep", "n", "own", "least")
+    tokens = rows.select(F.explode(F.slice("tokens", F.lit(1), length)).alias("token"), "rep", "n", "own", "sketch", "least")
     return tokens.join(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").drop("sets"), "token")
 
 
 def _matching(pairs: DataFrame) -> DataFrame:
     """Pairs (a, b) that share enough of their prefixes, with the number of tokens shared there.
 
-    Takes one row per shared token: a, b, and n, own and least of both. Shingles that no other text has
-    can't be shared, which rules out most pairs of copies with many edits at once. In the order of tokens, the pair
+    Takes one row per shared token: a, b, and n, own, sketch and least of both. Shingles that no other text has
+    can't be shared, and sets differ at least as much as their sketches; this rules out most pairs of copies with many
+    edits at once. In the order of tokens, the pair
     has no shared token before the end of the prefix that ends first but these. After it, that set
     has as many tokens as its prefix leaves out, so the rest of the necessary overlap must be here.
     """
     most = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
-    near = 100 * most >= PERCENT * (F.col("n_a") + F.col("n_b") - most)
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH))
+    near = ((100 * most >= PERCENT * (F.col("n_a") + F.col("n_b") - most))
+            & ((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))))
     rest = lambda side: F.ceil(F.col(f"n_{side}") * PERCENT / 100) - F.col(f"least_{side}")
     needed = PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT) - F.greatest(rest("a"), rest("b"))
     return (pairs.where(near).groupBy("a", "b").agg(F.count("*").alias("found"), F.min(F.greatest(needed, F.least("least_a", "least_b"))).alias("needed"))
             .where(F.col("found") >= F.col("needed") - 1e-6).drop("needed"))
 
 
+def _both(a: str, b: str) -> list[Column]:
+    """What `_matching` needs of both sides of a pair."""
+    return [F.col(f"{side}.{c}").alias(f"{c}_{end}") for c in ("n", "own", "sketch", "least") for side, end in ((a, "a"), (b, "b"))]
+
+
 def leader_pairs(rows: DataFrame, round_number: int) -> DataFrame:
     """Each candidate (with comp) and, of its tokens' leaders in other components, the likeliest.
 
@@ -217,11 +238,10 @@ def leader_pairs(rows: DataFrame, round_number: int) -> DataFrame:
     nearest to the original, and so to all others. Later ones are chosen at random.
     """
     rank = F.col("own") / F.col("n") if round_number == 0 else F.lit(0.0)
-    leader = rows.groupBy("token").agg(F.min(F.struct(rank, F.xxhash64("rep", F.lit(round_number)), "rep", "comp", "n", "own", "least")).alias("l"),
+    leader = rows.groupBy("token").agg(F.min(F.struct(rank, F.xxhash64("rep", F.lit(round_number)), "rep", "comp", "n", "own", "sketch", "least")).alias("l"),
                                        F.min("comp").alias("low"), F.max("comp").alias("high")).where("low < high")
-    pairs = rows.join(leader, "token").where(F.col("comp") != F.col("l.comp")).select(
-        F.col("rep").alias("a"), F.col("l.rep").alias("b"), F.col("n").alias("n_a"), F.col("l.n").alias("n_b"),
-        F.col("own").alias("own_a"), F.col("l.own").alias("own_b"), F.col("least").alias("least_a"), F.col("l.least").alias("least_b"))
+    pairs = rows.alias("x").join(leader, "token").where(F.col("x.comp") != F.col("l.comp")).select(
+        F.col("x.rep").alias("a"), F.col("l.rep").alias("b"), *_both("x", "l"))
     return _matching(pairs).groupBy("a").agg(F.max(F.struct("found", "b"))["b"].alias("b"))
 
 
@@ -237,8 +257,7 @@ def remaining_pairs(rows: DataFrame) -> DataFrame:
     # Two sets outside the main component meet twice; one of the two counts.
     once = (F.col("x.comp") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))
     pairs = a.join(b, F.col("x.token") == F.col("y.token")).where((F.col("x.comp") != F.col("y.comp")) & once).select(
-        F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"),
-        F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"), F.col("x.own").alias("own_a"), F.col("y.own").alias("own_b"), F.col("x.least").alias("least_a"), F.col("y.least").alias("least_b"))
+        F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"), *_both("x", "y"))
     return _matching(pairs).select("a", "b")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from snapshift.llm import bpe, jobs, words
+from snapshift.llm import bpe, jaccard_join, jobs, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [None, "", " ", "  \n", "a", " a", "Ab  c\n", "x\ty\r\nz", "\n\nThe  end \n", "don't  stop\t\tnow", "é ü  b", "日本 語　全角",
@@ -42,3 +42,15 @@ def test_encoding_equals_the_tokenizers():
     expected = [e.ids for e in encoder.whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     found = [ids[a:b].tolist() for _, ids, at in encoder.encode(pa.array(texts)) for a, b in zip(at[:-1], at[1:], strict=True)]
     assert found == expected
+
+
+def test_sketches_differ_no_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 600, n)).astype(np.uint64) for n in (1, 5, 80, 400, 400, 400)]
+    docs = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    found = [np.array(x, np.int64).view(np.uint64) for x in jaccard_join.sketches(docs, np.concatenate(sets), len(sets)).to_pylist()]
+    for a, x in zip(sets, found, strict=True):
+        for b, y in zip(sets, found, strict=True):
+            apart = sum(int(w).bit_count() for w in x ^ y)
+            assert apart <= len(np.setxor1d(a, b))
+            assert apart % 2 == len(np.setxor1d(a, b)) % 2
