@@ -76,6 +76,15 @@ def song_feed(song_log: DataFrame, members: DataFrame, playlists: DataFrame, day
         "change_date", "change_type", "sid", "pid", "old_available", "new_available", "old_name", "new_name")
 
 
+def whole_feed(playlist_rows: DataFrame, member_rows: DataFrame, song_rows: DataFrame) -> DataFrame:
+    """The three sections of the change feed in one table; columns that a section lacks are NULL."""
+    sections = {"playlists": playlist_rows, "memberships": member_rows, "songs": song_rows}
+    parts = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return both.select("section", "change_date", "change_type", "pid", "sid", "old_name", "new_name", "songs_added",
+                       "songs_deleted", "subscribed", "name", "available", "old_available", "new_available")
+
+
 def report_items(member_feed: DataFrame, song_rows: DataFrame) -> DataFrame:
     """One item per (pid, sid): a song CHG row replaces the membership row of the same pair.
 

@@ -115,3 +115,38 @@ def song_churn(song_log: DataFrame, member_log: DataFrame) -> DataFrame:
               "memberships_gained", "memberships_lost"]
     return songs.join(edges, "sid", "full").select(
         "sid", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def membership_periods(members: DataFrame, days: list[dt.date]) -> DataFrame:
+    """When each song joined and left each playlist: one row per unbroken run of captured ``days``.
+
+    ``left_on`` is the captured day after the run, NULL while it lasts. One shuffle by membership
+    serves every step; a membership has at most one row per captured day.
+    """
+    calendar = members.sparkSession.createDataFrame(
+        [(d, i, n) for i, (d, n) in enumerate(zip(days, [*days[1:], None]))], "snapshot_date date, _at int, _next date")
+    held = (members.join(calendar, "snapshot_date").select("sid", "pid", "snapshot_date", "_at", "_next")
+            .repartition("sid", "pid").distinct())
+    runs = held.withColumn("_run", F.col("_at") - F.row_number().over(Window.partitionBy("sid", "pid").orderBy("_at")))
+    return runs.groupBy("sid", "pid", "_run").agg(
+        F.min("snapshot_date").alias("joined"), F.max("snapshot_date").alias("last_seen"),
+        F.max_by("_next", "_at").alias("left_on"), F.count(F.lit(1)).alias("captured_days")).drop("_run")
+
+
+def unplayable_songs(playlists: DataFrame, songs: DataFrame, members: DataFrame, day: dt.date) -> DataFrame:
+    """Songs in the playlists of ``day`` that can't be played then, and since when.
+
+    A song's dates come from all its snapshot rows, days without one neither start nor end anything.
+    """
+    def on(df):
+        return df.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+
+    gone = on(songs).where(~F.coalesce("available", F.lit(False))).select("sid", "name").distinct()
+    past = (songs.join(gone.select("sid"), "sid", "left_semi").groupBy("sid").agg(
+        F.max(F.when(F.col("available"), F.col("snapshot_date"))).alias("last_available"),
+        F.collect_set("snapshot_date").alias("_seen")))
+    after = F.filter("_seen", lambda d: F.col("last_available").isNull() | (d > F.col("last_available")))
+    dated = past.select("sid", "last_available", F.array_min(after).alias("unavailable_since"))
+    names = on(playlists).select("pid", F.col("name").alias("playlist_name"), "subscribed").distinct()
+    return (on(members).select("sid", "pid").distinct().join(gone, "sid").join(names, "pid").join(dated, "sid")
+            .select("pid", "sid", "playlist_name", "subscribed", "name", "last_available", "unavailable_since"))

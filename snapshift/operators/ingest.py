@@ -41,24 +41,24 @@ def with_status(responses: DataFrame) -> DataFrame:
 
 
 def response_status(responses: DataFrame) -> DataFrame:
-    """Status of every distinct attempt."""
-    return with_status(attempts(responses)).select("request_id", "seq", "snapshot_date", "kind", "status")
+    """Status of every distinct attempt; bodies are checked in the scan and never shuffled."""
+    return attempts(with_status(responses).select("request_id", "seq", "snapshot_date", "kind", "status"))
 
 
 def response_scan(responses: DataFrame) -> DataFrame:
     """Typed scan: code as text, the JSON boolean ``more`` and the main array's length."""
     body, kind, env = F.col("body"), F.col("kind"), F.col("_env")
-    return with_envelope(attempts(responses)).select(
+    return attempts(with_envelope(responses).select(
         "request_id", "seq", "snapshot_date", "kind", "fetched_at",
         R.code_text(env).alias("code"),
         F.when(~R.is_malformed(env), R.more_flag(body)).alias("more"),
-        R.item_count(kind, body).alias("items"))
+        R.item_count(kind, body).alias("items")))
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
     """Every distinct attempt that is not ok, with its reason and the body as received."""
-    return (with_status(attempts(responses)).where(F.col("status") != R.OK)
-            .select("request_id", "seq", "snapshot_date", "kind", "fetched_at", "status", "body"))
+    return attempts(with_status(responses).where(F.col("status") != R.OK)
+                    .select("request_id", "seq", "snapshot_date", "kind", "fetched_at", "status", "body"))
 
 
 def request_outcomes(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -207,15 +207,15 @@ def latest_songs(inline: DataFrame, detail: DataFrame) -> DataFrame:
 
 def payload_mismatches(responses: DataFrame) -> DataFrame:
     """Ok song detail attempts whose songs and privileges differ in length (missing counts as 0)."""
-    rows = with_status(attempts(responses.where(F.col("kind") == "song_detail"))).where(F.col("status") == R.OK)
+    rows = with_status(responses.where(F.col("kind") == "song_detail")).where(F.col("status") == R.OK)
     b = R.parsed("song_detail", F.col("body"))
 
     def n(arr):
         return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")
 
-    return (rows.select("request_id", "seq", "snapshot_date",
-                        n(b["songs"]).alias("n_songs"), n(b["privileges"]).alias("n_privileges"))
-            .where(F.col("n_songs") != F.col("n_privileges")))
+    return attempts(rows.select("request_id", "seq", "snapshot_date",
+                                n(b["songs"]).alias("n_songs"), n(b["privileges"]).alias("n_privileges"))
+                    .where(F.col("n_songs") != F.col("n_privileges")))
 
 
 def capture_health(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -231,7 +231,7 @@ def capture_health(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
         F.count_if(F.col("outcome") == "exhausted").alias("exhausted"),
         F.count_if(F.col("outcome") == "pending").alias("pending"))
     st = F.col("status")
-    by_att = with_status(attempts(responses)).groupBy("snapshot_date", "kind").agg(
+    by_att = response_status(responses).groupBy("snapshot_date", "kind").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(st == R.MALFORMED).alias("malformed"),
         F.count_if(st == R.BAD_CODE).alias("bad_code"),
@@ -244,6 +244,19 @@ def capture_health(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Da
     return out.withColumn("ready", ~blocked)
 
 
+def orphan_memberships(playlists: DataFrame, songs: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct memberships whose song or playlist their own day lacks, and which of the two; NULL ids match nothing."""
+    def known(entity, key, mark):
+        return entity.select("snapshot_date", key).distinct().withColumn(mark, F.lit(True))
+
+    return (members.select("snapshot_date", "sid", "pid").distinct()
+            .join(known(songs, "sid", "_song"), ["snapshot_date", "sid"], "left")
+            .join(known(playlists, "pid", "_playlist"), ["snapshot_date", "pid"], "left")
+            .select("snapshot_date", "sid", "pid", F.col("_song").isNull().alias("song_missing"),
+                    F.col("_playlist").isNull().alias("playlist_missing"))
+            .where(F.col("song_missing") | F.col("playlist_missing")))
+
+
 def snapshot_violations(playlists: DataFrame, songs: DataFrame, members: DataFrame) -> DataFrame:
     """Duplicate keys and NULL required values (errors) and orphan memberships (warnings).
 

@@ -51,22 +51,24 @@ def capture(responses: DataFrame, day: dt.date, outcomes: DataFrame | None = Non
         outcomes = ingest.request_outcomes(rows)
     if accepted is None:
         accepted = ingest.accepted_attempts(rows, day, outcomes)
+    playlists, songs, members = extract_snapshot(accepted)
+    return Capture(day=day, playlists=playlists, songs=songs, members=members, outcomes=outcomes,
+                   quarantine=ingest.quarantine(rows))
+
+
+def extract_snapshot(accepted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Playlists, songs and memberships of accepted attempts, of one capture day or several."""
     details = ingest.parse_bodies(accepted, "playlist_detail")
-    return Capture(
-        day=day,
-        playlists=ingest.extract_playlists(ingest.parse_bodies(accepted, "playlist_list")),
-        songs=ingest.latest_songs(ingest.extract_inline_songs(details),
-                                  ingest.extract_detail_songs(ingest.parse_bodies(accepted, "song_detail"))),
-        members=ingest.extract_memberships(details),
-        outcomes=outcomes,
-        quarantine=ingest.quarantine(rows),
-    )
+    songs = ingest.latest_songs(ingest.extract_inline_songs(details),
+                                ingest.extract_detail_songs(ingest.parse_bodies(accepted, "song_detail")))
+    return (ingest.extract_playlists(ingest.parse_bodies(accepted, "playlist_list")), songs,
+            ingest.extract_memberships(details))
 
 
 def check_capture(cap: Capture) -> None:
     """Stop on an exhausted or pending request, a duplicate key or a NULL required value.
 
-    Orphan memberships are allowed; they are reported by ``snapshot_violations``.
+    Orphan memberships are allowed; ``store_reports`` keeps them with the day.
     """
     unfinished = cap.outcomes.where(F.col("outcome") != "accepted").limit(1).count()
     if unfinished:
@@ -100,13 +102,19 @@ def store_capture(store: Store, responses: DataFrame, day: dt.date) -> DataFrame
     """
     cap = staged_capture(store, responses, day)
     check_capture(cap)
-    store.replace_day("response_quarantine", cap.quarantine, cap.day)
+    store_reports(store, cap)
     counts = store_snapshot(store, cap.day, {"playlist_snaps": cap.playlists, "song_snaps": cap.songs,
                                              "member_snaps": cap.members})
     return store.spark.createDataFrame([(name, cap.day, n) for name, n in counts.items()],
                                        "table_name string, snapshot_date date, rows bigint")
 
 
+def store_reports(store: Store, cap: Capture) -> None:
+    """Store the day's rejected responses and orphan memberships, in place of earlier reports."""
+    store.replace_day("response_quarantine", cap.quarantine, cap.day)
+    store.replace_day("capture_orphans", ingest.orphan_memberships(cap.playlists, cap.songs, cap.members), cap.day)
+
+
 def store_snapshot(store: Store, day: dt.date, frames: dict[str, DataFrame]) -> dict[str, int]:
     """Replace a day's snapshot tables and return their row counts.
 

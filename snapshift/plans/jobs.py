@@ -510,6 +510,31 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
                           "known_playlists", "known_songs"))
 
 
+def published_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all stored tables as one version and serve the feed of every logged day from it alone."""
+    store = new_store(spark, root, "reader")
+    store.publish(("playlist_snaps", "song_snaps", "member_snaps", "grab_runs", "past_playlist_changes",
+                   "past_song_changes", "past_member_changes", "known_playlists", "known_songs"), count=False)
+    version = store.newest_published()
+    read = lambda name: store.read_published(name, version)
+    members = read("member_snaps")
+    return feed.whole_feed(
+        feed.playlist_feed(read("past_playlist_changes"), read("known_playlists"), None),
+        feed.membership_feed(read("past_member_changes"), read("known_songs"), None),
+        feed.song_feed(read("past_song_changes"), members, read("playlist_snaps"), None,
+                       _one(members.agg(F.max("snapshot_date")))))
+
+
+def capture_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Store, for every day of raw responses, the memberships whose song or playlist it did not deliver."""
+    store = new_store(spark, root, "orphans")
+    responses = _responses(spark, root)
+    accepted = store.staged(ingest.accepted_attempts(responses, None))
+    days = [r[0] for r in responses.select("snapshot_date").distinct().collect()]
+    store.replace_days("capture_orphans", ingest.orphan_memberships(*daily.extract_snapshot(accepted)), days)
+    return store.read("capture_orphans")
+
+
 # Whole runs of capture days.
 
 PLAYLIST_LOG = ("change_date date, change_type string, pid bigint, old_name string, new_name string,"
@@ -554,6 +579,18 @@ def multi_day_catchup(spark: SparkSession, root: str) -> DataFrame:
 
 # Longer views over the stored history.
 
+def membership_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each song joined and left each playlist, over all captured days."""
+    return history.membership_periods(read_table(spark, root, "member_snaps"), captured_days(spark, root))
+
+
+def unplayable_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs in the latest captured playlists that can no longer be played, and since when."""
+    read = lambda name: read_table(spark, root, name)
+    return history.unplayable_songs(read("playlist_snaps"), read("song_snaps"), read("member_snaps"),
+                                    captured_days(spark, root)[-1])
+
+
 def playlist_catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The playlist catalog as it stood at the end of the captured day before the latest one.
 

@@ -189,16 +189,21 @@ class Store:
             f"{self.root}/_published/_manifest")
         return manifest
 
-    def read_published(self, name: str) -> DataFrame:
-        """A table as of the newest complete published version."""
+    def newest_published(self) -> str:
+        """The newest complete version. Readers that need several tables look it up once and read all from it."""
+        if not self.fs.exists(f"{self.root}/_published/_manifest"):
+            raise LookupError("nothing has been published")
         manifest = self.spark.read.parquet(f"{self.root}/_published/_manifest")
-        newest = (manifest.where(F.col("table_name") == name)
-                  .orderBy(F.col("published_at").desc()).select("version").limit(1).collect())
-        if not newest:
-            raise LookupError(f"{name} has not been published")
+        return manifest.agg(F.max_by("version", "published_at")).collect()[0][0]
+
+    def read_published(self, name: str, version: str | None = None) -> DataFrame:
+        """A table as of one published version, by default the newest."""
+        version = version or self.newest_published()
+        path = f"{self.root}/_published/{version}/{name}"
+        if not self.fs.exists(path):
+            raise LookupError(f"version {version} has no table {name}")
         schema = schemas.TABLES[name]
-        return (self.spark.read.schema(schema).parquet(f"{self.root}/_published/{newest[0][0]}/{name}")
-                .select(*schema.fieldNames()))
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def new_store(spark: SparkSession, seed: str | None, label: str = "store") -> Store:

@@ -95,6 +95,14 @@ TABLES = {
     "membership_changes": MEMBER_CHANGES,
     "response_quarantine": T.StructType(API_RESPONSES.fields[:5] + [
         T.StructField("status", T.StringType()), API_RESPONSES.fields[5]]),
+    # Memberships whose song or playlist the same capture did not deliver.
+    "capture_orphans": T.StructType([
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("sid", T.LongType()),
+        T.StructField("pid", T.LongType()),
+        T.StructField("song_missing", T.BooleanType()),
+        T.StructField("playlist_missing", T.BooleanType()),
+    ]),
     # One row per capture day whose snapshot is stored as a whole, with its row counts.
     "completed_captures": T.StructType([
         T.StructField("snapshot_date", T.DateType()),
@@ -123,6 +131,7 @@ PARTITION_COLUMN = {
     "song_changes": "change_date",
     "membership_changes": "change_date",
     "response_quarantine": "snapshot_date",
+    "capture_orphans": "snapshot_date",
     "completed_captures": "snapshot_date",
 }
 

@@ -63,9 +63,11 @@ def run_complete_days(store: Store, progress: dict[dt.date, dict], final: bool)
             if stored and day < stored[-1]:
                 cap = daily.staged_capture(store, responses, day)
                 daily.check_capture(cap)
+                daily.store_reports(store, cap)
                 daily.recompute_late_day(store, day, {"playlist_snaps": cap.playlists,
                                                       "song_snaps": cap.songs, "member_snaps": cap.members})
                 daily.log_run(store, started)
+                daily.publish_day(store, day)
             else:
                 daily.run_day(store, responses, day, started)
             progress[day] = {"state": "done", "dirty": False}
