@@ -38,9 +38,6 @@ def pair_days(snaps: DataFrame, prev_day: dt.date | None, cur_day: dt.date,
     return rows.select(F.lit(cur_day).alias("change_date"), side.alias("side"), *rest)
 
 
-# The day table has one row per captured calendar day; beyond this many days it
-# is joined without a broadcast.
-DAY_TABLE_BROADCAST_LIMIT = 100_000
 
 
 def chain_days(snaps: DataFrame, days: list[dt.date], only: list[dt.date] | None = None,
@@ -49,9 +46,8 @@ def chain_days(snaps: DataFrame, days: list[dt.date], only: list[dt.date] | None
 
     Each row is emitted as the current side of its own day and as the previous
     side of the next captured day. The next day comes from a table with one
-    row per captured day, whose size is known here: it is broadcast (a hash
-    lookup per row, no shuffle of the snapshots) up to
-    ``DAY_TABLE_BROADCAST_LIMIT`` rows and joined normally beyond. ``only``
+    row per captured day. Its rows are part of the plan, so Spark knows their
+    size and chooses the join, normally a broadcast. ``only``
     restricts the output to some change dates and prunes the scan to those
     days and their baselines.
     """
@@ -63,9 +59,9 @@ def chain_days(snaps: DataFrame, days: list[dt.date], only: list[dt.date] | None
         needed = sorted(wanted | {p for p, n in following.items() if n in wanted})
         snaps = snaps.where(F.col(date_col).isin(needed))
     spark = snaps.sparkSession
-    pairs = spark.createDataFrame(sorted(following.items()), "_day date, _next date")
-    lookup = F.broadcast(pairs) if len(following) <= DAY_TABLE_BROADCAST_LIMIT else pairs
-    with_next = snaps.join(lookup, F.col(date_col) == F.col("_day"), "left").drop("_day")
+    rows = ", ".join(f"(DATE'{d}', DATE'{n}')" for d, n in sorted(following.items())) or "(DATE'0001-01-01', NULL)"
+    pairs = spark.sql(f"SELECT _day, CAST(_next AS DATE) AS _next FROM VALUES {rows} AS days(_day, _next)")
+    with_next = snaps.join(pairs, F.col(date_col) == F.col("_day"), "left").drop("_day")
     roles = F.array(
         F.struct(F.col(date_col).alias("change_date"), F.lit(CUR).alias("side")),
         F.struct(F.col("_next").alias("change_date"), F.lit(PREV).alias("side")),

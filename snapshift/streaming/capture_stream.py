@@ -51,13 +51,17 @@ def write_progress(store: Store, progress: dict[dt.date, dict]) -> None:
 
 
 def run_complete_days(store: Store, progress: dict[dt.date, dict], final: bool) -> None:
-    """Run every complete day that has unprocessed rows, in ascending order."""
+    """Run every complete day that has unprocessed rows, in ascending order.
+
+    A run is logged with the fetch time of its newest response, so a day run again over late
+    rows has one more entry.
+    """
     if not progress:
         return
     newest = max(progress)
     responses = landed(store)
     for day in sorted(d for d, p in progress.items() if p["dirty"] and (final or d < newest)):
-        started = responses.where(F.col("snapshot_date") == F.lit(day)).agg(F.min("fetched_at")).collect()[0][0]
+        started = responses.where(F.col("snapshot_date") == F.lit(day)).agg(F.max("fetched_at")).collect()[0][0]
         stored = daily.stored_days(store)
         try:
             if stored and day < stored[-1]:

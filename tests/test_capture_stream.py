@@ -72,3 +72,31 @@ def test_failed_day_is_not_a_baseline(spark):
     assert progress[D1]["state"] == "done" and progress[D2]["state"] == "failed"
     assert {r.change_date for r in store.read("playlist_changes").collect()} == {D1}
     assert store.read("playlist_snaps", D2).count() == 0
+
+
+def test_late_rows_run_a_finished_day_again(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    store = Store(spark, os.path.join(root, "store"))
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    first = capture_rows(D1, 100, {1: ("a", [(10, "x")])}) + capture_rows(D2, 200, {1: ("a", [(10, "x")])})
+    spark.createDataFrame(first, schemas.API_RESPONSES).write.parquet(landing)
+    capture_stream(spark, landing, store, checkpoint, final=True)
+    assert store.read("playlist_changes", D2).count() == 0
+
+    # A second list for day 1 adds playlist 2, whose details never come; one more body is broken on purpose.
+    listing = json.dumps({"code": 200, "more": False, "playlist": [
+        {"id": 2, "name": "b", "subscribed": False, "trackCount": 0, "coverImgUrl": None}]})
+    detail = json.dumps({"code": 200, "playlist": {"id": 3, "tracks": [{"id": 10, "name": "x"}], "trackIds": [{"id": 10}]},
+                         "privileges": [{"st": 0}]})
+    late = dt.datetime(2024, 2, 1, 23, 0)
+    rows = [(150, 150, D1, "playlist_list", late, "<html>"), (150, 151, D1, "playlist_list", late, listing),
+            (152, 152, D1, "playlist_detail", late, detail)]
+    spark.createDataFrame(rows, schemas.API_RESPONSES).write.mode("append").parquet(landing)
+    progress = capture_stream(spark, landing, store, checkpoint)
+    assert progress[D1] == {"state": "done", "dirty": False}
+    assert [(r.change_type, r.pid) for r in store.read("playlist_changes", D2).collect()] == [("DEL", 2)]
+    assert [r.status for r in store.read("response_quarantine", D1).collect()] == ["malformed"]
+    assert [(r.sid, r.pid, r.playlist_missing) for r in store.read("capture_orphans", D1).collect()] == [(10, 3, True)]
+    assert store.read("grab_runs").count() == 3
+    published = store.read_published("playlist_changes")
+    assert sorted(published.collect()) == sorted(store.read("playlist_changes").collect())

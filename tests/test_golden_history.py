@@ -185,12 +185,16 @@ def test_staged_steps_equal_the_single_pass_on_real_tables(spark, data_dir):
     assert sorted(one.collect()) == sorted(staged.collect())
 
 
-def test_day_table_fallback_and_restricted_days(snaps, monkeypatch):
+def test_day_table_without_broadcast_and_restricted_days(spark, snaps):
     days = [D1, D2, D3]
     members = snaps["member_snaps"]
     broadcast = sorted(diff.membership_diff(diff.chain_days(members, days)).collect())
-    monkeypatch.setattr(diff, "DAY_TABLE_BROADCAST_LIMIT", 0)
-    shuffled = sorted(diff.membership_diff(diff.chain_days(members, days)).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(diff.membership_diff(diff.chain_days(members, days)).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert broadcast == shuffled
     only_d3 = sorted(diff.membership_diff(diff.chain_days(members, days, only=[D3])).collect())
     assert only_d3 == [r for r in broadcast if r.change_date == D3]
