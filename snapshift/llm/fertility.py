@@ -2,17 +2,19 @@
 
 Text that a multilingual vocabulary knows takes few tokens; noise falls apart into short
 pieces and single bytes, and repetition lowers the entropy of its tokens. What is usual
-differs by language and length, so each class of documents sets its own bands.
+differs by language and length, so each class of documents sets its own bands; small ones
+are judged by those of their language, else their script, else all documents.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -24,10 +26,11 @@ WINDOW = 8  # words
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words in repeated windows
 LEAST_CLASS = 100  # documents that a class needs to set bands
+CLASSES = (("lang", "length_class"), ("lang",), ("script",), ())  # the first that is large enough judges
 SPREADS = 6  # width of a band on each side of the median, in interquartile ranges
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-ROWS = ", ".join(["doc_id bigint", "lang string", *(f"{c} bigint" for c in (*COUNTS, "n_tokens")),
+ROWS = ", ".join(["doc_id bigint", "lang string", "script string", *(f"{c} bigint" for c in (*COUNTS, "n_tokens")),
                   *(f"{m} double" for m in MEASURES)])
 
 
@@ -46,13 +49,27 @@ def measure(docs: DataFrame, model: bytes) -> DataFrame:
                 own = slice(part.first, part.first + part.texts)
                 found = counts(part) | tokens(part, *_tokenizer(model))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[own], batch.column("lang")[own], *map(pa.array, found.values())],
-                    ["doc_id", "lang", *found])
+                    [batch.column("doc_id")[own], batch.column("lang")[own], pa.array(scripts(part), pa.string()), *map(pa.array, found.values())],
+                    ["doc_id", "lang", "script", *found])
 
     columns = [F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")]
     return docs.select(*columns).mapInArrow(rows, ROWS)
 
 
+def scripts(part: words.Slice) -> list[str]:
+    """The script that most letters of each text belong to, by their Unicode names; empty without letters."""
+    points = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    present = np.flatnonzero(np.bincount(points))
+    own = [unicodedata.name(c, "").partition(" ")[0] if (c := chr(p)).isalpha() else "" for p in present.tolist()]
+    names = sorted({"", *own})
+    number = np.zeros(present.max(initial=0) + 1, np.int64)
+    number[present] = [names.index(x) for x in own]
+    texts = np.repeat(np.arange(part.texts), np.diff(words.characters(part.data)[part.offsets]))
+    votes = np.bincount(texts * len(names) + number[points], minlength=part.texts * len(names)).reshape(-1, len(names))
+    votes[:, 0] = 0
+    return [names[k] for k in votes.argmax(axis=1)]
+
+
 def counts(part: words.Slice) -> dict[str, np.ndarray]:
     texts = part.texts
     at = words.characters(part.data)
@@ -111,20 +128,32 @@ def verdicts(docs: DataFrame, model: bytes) -> DataFrame:
     `docs` needs doc_id, text and lang; other columns are ignored. Null and empty texts have zero
     counts and fail. A document fails outright with fewer than 20 words, or with over 30 percent of
     them in repeated 8-word windows. Of the rest, each class (language, null being one, and tokens by
-    powers of two) sets bands around its medians; who leaves one is rejected. Classes of fewer than
-    100 documents set none. Repeated rows give repeated results.
+    powers of two) sets bands around its medians; who leaves one is rejected. Documents of a class of
+    fewer than 100 are judged by all of their language, or if these are too few by all of their script,
+    or else by all documents, however few. Repeated rows give repeated results.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     length_class = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
     rows = stage(measure(docs, model).withColumns({"base_failed": failed, "length_class": length_class}), "fertility")
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES]
-    bands = (rows.where("NOT base_failed").groupBy("lang", "length_class").agg(F.count("*").alias("documents"), *quartiles)
-             .where(F.col("documents") >= LEAST_CLASS))
+    bands = _bands(rows.where("NOT base_failed"))
     inside = F.lit(True)
     for m in MEASURES:
-        low, middle, high = (F.col(f"{m}_q")[k] for k in range(3))
+        low, middle, high = (F.col("band")[m][k] for k in range(3))
         inside &= F.abs(F.col(m) - middle) <= SPREADS * F.greatest(high - low, F.lit(0.01))
-    same = F.col("r.lang").eqNullSafe(F.col("b.lang")) & (F.col("r.length_class") == F.col("b.length_class"))
-    return rows.alias("r").join(bands.alias("b"), same, "left").select(
-        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"),
-        "n_tokens", *MEASURES)
+    return rows.alias("r").join(bands.alias("b"), _same("lang", "script", "length_class"), "left").select(
+        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"), "n_tokens", *MEASURES)
+
+
+def _same(*keys: str) -> Column:
+    return reduce(lambda a, b: a & b, (F.col(f"r.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys), F.lit(True))
+
+
+def _bands(rows: DataFrame) -> DataFrame:
+    """The quartiles that judge each lang, script and length_class of `rows`."""
+    quartiles = F.struct(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES))
+    found = rows.select("lang", "script", "length_class").distinct()
+    for level, keys in enumerate(CLASSES):
+        own = rows.groupBy(*keys).agg(F.count("*").alias("documents"), quartiles.alias(f"band_{level}"))
+        own = own.where(F.col("documents") >= LEAST_CLASS) if keys else own
+        found = found.alias("r").join(own.alias("b"), _same(*keys), "left").select("r.*", f"band_{level}")
+    return found.select("lang", "script", "length_class", F.coalesce(*(f"band_{level}" for level in range(len(CLASSES)))).alias("band"))
