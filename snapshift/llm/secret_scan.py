@@ -2,15 +2,19 @@
 
 Every long token is tested as a random string of the encoding its characters suggest: are
 its symbols uniform (chi-squared), do high and low ones alternate as by chance (runs), is
-each independent of the one before (serial correlation)? Together they give a distance
-from randomness. How small it must be is set per length: long ordinary words of the same
-corpus, which aren't secrets, show how often natural strings come as close, and the limit
-keeps the expected share of false findings low. Everything is column expressions.
+each independent of the one before (serial correlation)? Who passes must also be unlikely
+as a natural string, where letters have their usual frequencies and letters, digits and
+signs come in runs. If a natural string is 2^b times likelier as a random one, this has a
+probability of 2^-b at most, whatever the corpus; these p-values of all long tokens set
+the limit that keeps the expected share of false findings low (Benjamini-Hochberg).
+Everything is column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -32,8 +36,12 @@ ENCODINGS = (
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
 )
 FALSE_SHARE = 0.01
-LENGTH_STEP, LENGTH_CLASSES = 4, 8  # 20 to 23 characters, and so on; the last class is open
-DISTANCE_STEP, LARGEST_DISTANCE = 0.5, 16.0  # a random string is further off once in 900 times
+LARGEST_DISTANCE = 16.0  # a random string is further off once in several hundred times
+MOST_BITS = 200
+# Natural strings: percent of each letter in running text, and how upper case, lower case, digits and signs follow each other.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1)
+FOLLOWING = ((0.50, 0.40, 0.04, 0.06), (0.05, 0.83, 0.03, 0.09), (0.04, 0.06, 0.75, 0.15), (0.20, 0.50, 0.20, 0.10))
+OTHER_LANGUAGES = 0.2  # share of letters taken as equally frequent
 SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: string>>"
 
 
@@ -89,54 +97,69 @@ def _battery(row: Column) -> Column:
             + F.pow(F.coalesce(serial, F.lit(LARGEST_DISTANCE)), F.lit(2.0)))
 
 
-def length_class(value: Column) -> Column:
-    return F.least(F.floor((F.length(value) - 20) / LENGTH_STEP), F.lit(LENGTH_CLASSES - 1)).cast("int")
+def _costs() -> list[float]:
+    """Bits of each symbol of the last encoding after each kind of symbol in a natural string."""
+    letters = [(1 - OTHER_LANGUAGES) * x / sum(LETTERS) + OTHER_LANGUAGES / 26 for x in LETTERS]
+    own = [*((0, x) for x in letters), *((1, x) for x in letters), *[(2, 1 / 10)] * 10, *[(3, 1 / 4)] * 4]
+    return [-math.log2(row[kind] * share) for row in FOLLOWING for kind, share in own]
+
 
+def evidence(value: Column) -> Column:
+    """How many bits likelier a string is as a random one of its encoding than as a natural one."""
+    symbols = ENCODINGS[-1][1]
+    size = F.lit(math.log2(len(symbols)))
+    for pattern, letters in reversed(ENCODINGS[:-1]):
+        size = F.when(value.rlike(pattern), F.lit(math.log2(len(letters)))).otherwise(size)
+    codes = F.filter(F.transform(F.split(F.rtrim(value, F.lit("=")), ""), lambda c: F.instr(F.lit(symbols), c) - 1), lambda c: c >= 0)
+    costs = F.array(*map(F.lit, _costs()))
+    kind = lambda c: F.when(c < 26, 0).when(c < 52, 1).when(c < 62, 2).otherwise(3)
 
-def limits(docs: DataFrame, false_share: float = FALSE_SHARE) -> list[float]:
-    """For each length class, the distance up to which a string counts as random; 0 for none.
+    def bits(row: Column) -> Column:
+        before = F.concat(F.array(F.lit(62)), F.slice(row["x"], F.lit(1), F.size(row["x"]) - 1))  # a string begins as after a sign
+        each = F.zip_with(before, row["x"], lambda a, b: F.element_at(costs, (kind(a) * len(symbols) + b + 1).cast("int")) - row["size"])
+        return F.aggregate(each, F.lit(0.0), lambda a, b: a + b) - math.log2(len(ENCODINGS))  # the encoding was chosen by the string
 
-    Ordinary words stand for the natural strings; shorter ones come closer to random, so those of
-    a class and all shorter ones together overstate the chance of a false finding.
-    """
+    return F.transform(F.array(F.struct(codes.alias("x"), size.alias("size"))), bits)[0]
+
+
+def random_bits(value: Column) -> Column:
+    """The evidence that a string is random; 0 if the tests say it isn't."""
+    return F.when(distance(value) <= LARGEST_DISTANCE, F.greatest(evidence(value), F.lit(0.0))).otherwise(0.0)
+
+
+def limit(docs: DataFrame, false_share: float = FALSE_SHARE) -> float:
+    """The evidence from which long strings of these texts count as random."""
     values = F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(CANDIDATE), F.lit(0)))
-    rows = docs.select(F.explode(values).alias("value")).select(
-        length_class(F.col("value")).alias("class"), F.col("value").rlike(WORD).alias("word"),
-        F.ceil(F.least(distance(F.col("value")), F.lit(LARGEST_DISTANCE + 1)) / DISTANCE_STEP).cast("int").alias("step"))
-    counts = rows.groupBy("class", "step").agg(F.count_if("word").alias("words"), F.count_if(~F.col("word")).alias("others"))
-    steps = docs.sparkSession.range(LENGTH_CLASSES).select(
-        F.col("id").cast("int").alias("class"), F.explode(F.sequence(F.lit(0), F.lit(int(LARGEST_DISTANCE / DISTANCE_STEP) + 2))).alias("step"))
-    full = steps.join(counts, ["class", "step"], "left").fillna(0, ["words", "others"])
-    up_to = lambda *keys: Window.partitionBy(*keys).orderBy("step" if keys == ("class",) else "class").rowsBetween(Window.unboundedPreceding, 0)
-    near = full.withColumn("words", F.sum("words").over(up_to("step"))).select(
-        "class", "step", F.sum("words").over(up_to("class")).alias("words_near"), F.sum("others").over(up_to("class")).alias("others_near"),
-        F.sum("words").over(Window.partitionBy("class")).alias("words"), F.sum("others").over(Window.partitionBy("class")).alias("others"))
-    false_found = (F.col("words_near") + 1) / (F.col("words") + 1) * F.col("others")
-    good = near.where((F.col("others_near") > 0) & (false_found <= false_share * F.col("others_near")) & (F.col("step") * DISTANCE_STEP <= LARGEST_DISTANCE))
-    best = {r["class"]: r["step"] * DISTANCE_STEP for r in good.groupBy("class").agg(F.max("step").alias("step")).collect()}
-    return [best.get(c, 0.0) for c in range(LENGTH_CLASSES)]
-
-
-def find(text: Column, random_limits: list[float]) -> Column:
+    rows = docs.select(F.explode(values).alias("value")).where(~F.col("value").rlike(WORD))
+    steps = rows.groupBy(F.floor(F.least(random_bits(F.col("value")), F.lit(MOST_BITS))).cast("int").alias("bits")).count()
+    counts = {r["bits"]: r["count"] for r in steps.collect()}  # MOST_BITS + 1 rows at most
+    total, found, best = sum(counts.values()), 0, float(MOST_BITS)
+    for bits in range(MOST_BITS, 0, -1):
+        found += counts.get(bits, 0)
+        if found and total * 2.0**-bits <= false_share * found:
+            best = float(bits)
+    return best
+
+
+def find(text: Column, random_limit: float) -> Column:
     """All findings in a text by place, then kind. A null text has none."""
     text = F.coalesce(text, F.lit(""))
     assign = F.filter(spans(text, ASSIGN, 0, group=2), lambda s: F.length(s["value"]) >= 6)
     base = F.concat(assign, spans(text, ACCESS, 1), spans(text, HEX, 2))
-    limit = lambda s: F.element_at(F.array(*map(F.lit, random_limits)), length_class(s["value"]) + 1)
     candidates = F.filter(spans(text, CANDIDATE, 3), lambda s: ~s["value"].rlike(WORD))
-    random = F.filter(candidates, lambda s: distance(s["value"]) <= limit(s))
+    random = F.filter(candidates, lambda s: random_bits(s["value"]) >= random_limit)
     new = F.filter(random, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return F.array_sort(F.concat(base, new))
 
 
-def scan(docs: DataFrame, random_limits: list[float] | None = None) -> DataFrame:
-    """`docs` with `secrets`, the findings in `text`; the limits come from the same texts by default.
+def scan(docs: DataFrame, random_limit: float | None = None) -> DataFrame:
+    """`docs` with `secrets`, the findings in `text`; the limit comes from the same texts by default.
 
     Columns of `docs` stay as they are, but for one named secrets. Null and empty texts have no
     findings. A text with very many takes time by their square.
     """
-    random_limits = limits(docs) if random_limits is None else random_limits
-    return docs.withColumn("secrets", find(F.col("text"), random_limits))
+    random_limit = limit(docs) if random_limit is None else random_limit
+    return docs.withColumn("secrets", find(F.col("text"), random_limit))
 
 
 def written(found: Column) -> Column:
