@@ -6,6 +6,9 @@ into buckets along random projections. A query visits its own bucket and, in the
 which they are likely to hold neighbours, buckets across the nearest cuts. What the tables
 find is ranked by exact inner products.
 
+Vectors are hashed apart by length, in ranges of a factor of two, so that a few long ones
+don't press all others together. Ranges of few vectors are searched whole.
+
 Buckets are dealt to groups of about equal size, a large one in parts, so one frequent
 vector makes many tasks instead of a long one.
 """
@@ -27,28 +30,29 @@ from snapshift.llm.scratch import stage
 TABLES = 2
 PROJECTIONS = 8
 WIDTH = 2.5  # of a bucket, in standard deviations of a unit vector's projection
-PROBES = 400  # buckets that a query visits in each table
+PROBES = 400  # buckets that a query visits in each table and range of lengths
+WHOLE = 4096  # vectors of a range up to which queries see them all
 GROUP_ROWS = 16_384
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Hashes(NamedTuple):
-    """The random projections of all tables, and the longest norm they are scaled to."""
+    """The random projections of all tables, and the longest norm of each range; 0 for those searched whole."""
 
-    norm: float
+    norms: dict[int, float]
     lines: np.ndarray  # tables x dimensions + 1 x projections
     shifts: np.ndarray
 
-    def places(self, vectors: np.ndarray, table: int, queries: bool) -> np.ndarray:
-        """Where vectors lie along the projections, in buckets."""
-        scaled = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) if queries else vectors / self.norm
-        extra = np.zeros(len(vectors)) if queries else np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1)))
+    def places(self, vectors: np.ndarray, table: int, norm: float | None = None) -> np.ndarray:
+        """Where vectors of a range with this longest norm, or else queries, lie along the projections, in buckets."""
+        scaled = vectors / (norm or np.linalg.norm(vectors, axis=1, keepdims=True))
+        extra = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1))) if norm else np.zeros(len(vectors))
         return (np.column_stack([scaled, extra]) @ self.lines[table]) / WIDTH + self.shifts[table]
 
 
-def hashes(dimensions: int, norm: float, seed: int = 11) -> Hashes:
+def hashes(dimensions: int, norms: dict[int, float], seed: int = 11) -> Hashes:
     rng = np.random.default_rng(seed)
-    return Hashes(norm, rng.normal(size=(TABLES, dimensions + 1, PROJECTIONS)), rng.uniform(size=(TABLES, PROJECTIONS)))
+    return Hashes(norms, rng.normal(size=(TABLES, dimensions + 1, PROJECTIONS)), rng.uniform(size=(TABLES, PROJECTIONS)))
 
 
 def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
@@ -71,8 +75,8 @@ def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
     return out
 
 
-def _bucket_ids(buckets: np.ndarray, table: int) -> np.ndarray:
-    out = np.full(len(buckets), table, np.uint64)
+def _bucket_ids(buckets: np.ndarray, table: int, span: int) -> np.ndarray:
+    out = np.full(len(buckets), TABLES * span + table, np.int64).view(np.uint64)
     for column in buckets.T:
         out = words.mix(out + column.astype(np.int64).view(np.uint64))
     return out.view(np.int64)
@@ -100,15 +104,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
 
     Both come from `usable`. Returns query_id, rank (from 1), vec_id and score, the inner product in
     double precision; equal scores go to the smaller id. Vectors repeated with their id count once.
-    A query has fewer rows only if the visited buckets hold fewer vectors.
+    A query has fewer rows only if there are fewer vectors: one whose buckets hold too few is
+    compared with all.
     """
-    spark = vectors.sparkSession
-    about = vectors.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("size"),
-                        F.max(F.expr("sqrt(aggregate(vector, 0D, (s, v) -> s + v * v))")).alias("norm")).first()
-    if not about["rows"]:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    planes = hashes(about["size"], about["norm"])
-    groups = max(1, TABLES * about["rows"] // GROUP_ROWS)
+    norm = F.expr("sqrt(aggregate(vector, 0D, (s, v) -> s + v * v))")
+    # The range of lengths: unit vectors are well inside theirs, so rounding doesn't part them.
+    vectors = vectors.withColumn("span", F.coalesce(F.floor(F.log2(norm) + 0.5), F.lit(-2000)).cast("int"))
+    about = vectors.groupBy("span").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("size"), F.max(norm).alias("norm")).collect()
+    if not about:
+        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    planes = hashes(about[0]["size"], {r["span"]: r["norm"] if r["rows"] > WHOLE else 0.0 for r in about})
+    groups = max(1, TABLES * sum(r["rows"] for r in about) // GROUP_ROWS)
     indexed = stage(vectors.mapInArrow(_index(planes), "vec_id bigint, vector array<double>, bucket bigint"), "buckets")
     # At most one row per GROUP_ROWS indexed vectors.
     large = F.broadcast(indexed.groupBy("bucket").count().where(F.col("count") > GROUP_ROWS)
@@ -117,36 +123,54 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
     group = F.pmod(F.xxhash64("bucket", "part"), F.lit(groups)).alias("group")
     points = (indexed.join(large, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
               .select(group, "bucket", "vec_id", "vector"))
-    visits = (queries.mapInArrow(_probe(planes, PROBES), "query_id bigint, bucket bigint").join(large, "bucket", "left")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
-              .groupBy(group, "query_id").agg(F.collect_set("bucket").alias("buckets")))
-    asked = visits.join(queries.select(F.col("vec_id").alias("query_id"), "vector").dropDuplicates(["query_id"]), "query_id")
-    found = (points.groupBy("group").cogroup(asked.groupBy("group"))
-             .applyInArrow(lambda p, q: _search(p, q, most), FOUND).distinct())
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def best(visits: DataFrame) -> DataFrame:
+        visits = (visits.join(large, "bucket", "left")
+                  .withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
+                  .groupBy(group, "query_id").agg(F.collect_set("bucket").alias("buckets")))
+        asked = visits.join(queries.select(F.col("vec_id").alias("query_id"), "vector").dropDuplicates(["query_id"]), "query_id")
+        found = (points.groupBy("group").cogroup(asked.groupBy("group"))
+                 .applyInArrow(lambda p, q: _search(p, q, most), FOUND).distinct())
+        return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = best(queries.mapInArrow(_probe(planes, PROBES), "query_id bigint, bucket bigint"))
+    if not any(planes.norms.values()):
+        return found
+    found = stage(found, "nearest")
+    full = found.where(F.col("rank") == most).select("query_id")
+    short = queries.select(F.col("vec_id").alias("query_id")).distinct().join(full, "query_id", "left_anti")
+    if not short.take(1):
+        return found
+    return found.join(full, "query_id", "left_semi").unionByName(best(short.crossJoin(indexed.select("bucket").distinct())))
 
 
 def _index(planes: Hashes):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                matrix = _matrix(batch.column("vector"))
-                for table in range(TABLES):
-                    buckets = _bucket_ids(np.floor(planes.places(matrix, table, queries=False)), table)
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(buckets)], ["vec_id", "vector", "bucket"])
+            spans = batch.column("span").to_numpy()
+            for span in np.unique(spans).tolist():
+                own = batch.filter(pa.array(spans == span)).select(["vec_id", "vector"])
+                matrix, norm = _matrix(own.column("vector")), planes.norms[span]
+                for table in range(TABLES if norm else 1):
+                    cells = np.floor(planes.places(matrix, table, norm)) if norm else matrix[:, :0]
+                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(_bucket_ids(cells, table, span))], ["vec_id", "vector", "bucket"])
 
     return index
 
 
 def _probe(planes: Hashes, probes: int):
     order = probe_order(PROJECTIONS, probes)
+    hashed = [span for span, norm in planes.norms.items() if norm]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for table in range(TABLES if len(batch) else 0):
-                places = planes.places(_matrix(batch.column("vector")), table, queries=True)
+            visits = lambda *at: pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(_bucket_ids(*at))], ["query_id", "bucket"])
+            for span in planes.norms.keys() - hashed:
+                yield visits(np.zeros((len(batch), 0)), 0, span)
+            for table in range(TABLES if len(batch) and hashed else 0):
+                places = planes.places(_matrix(batch.column("vector")), table)
                 own = np.floor(places)
                 nearest_cuts = np.argsort(np.column_stack([places - own, own + 1 - places]), axis=1, kind="stable")
                 for cuts in order:
@@ -154,8 +178,8 @@ def _probe(planes: Hashes, probes: int):
                     for c in cuts:
                         side = nearest_cuts[:, c]
                         buckets[np.arange(len(own)), side % PROJECTIONS] += np.where(side < PROJECTIONS, -1, 1)
-                    yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(_bucket_ids(buckets, table))],
-                                                     ["query_id", "bucket"])
+                    for span in hashed:
+                        yield visits(buckets, table, span)
 
     return probe
 
