@@ -29,7 +29,7 @@ def held_out(folds: int) -> Column:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of ten words or more that an earlier document, or place, already has."""
+    """Every line with words that an earlier document, or place, already has."""
     return line_dedup.repeated_lines(documents(spark, root))
 
 

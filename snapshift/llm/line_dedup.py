@@ -17,26 +17,25 @@ from pyspark.sql import functions as F
 
 from snapshift.llm import words
 
-LEAST_WORDS = 10
 LINES = "doc_id bigint, start bigint, length bigint, digest_a bigint, digest_b bigint"
 
 
-def line_digests(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Place (in code points) and 128-bit digest of each line with at least `least_words` words."""
+def line_digests(docs: DataFrame) -> DataFrame:
+    """Place (in code points) and 128-bit digest of each line that has words."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch.column("text"), fold_case=True):
-                yield _digests(batch.column("doc_id"), part, least_words)
+                yield _digests(batch.column("doc_id"), part)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(digests, LINES)
 
 
-def _digests(doc_ids: pa.Array, part: words.Slice, least_words: int) -> pa.RecordBatch:
+def _digests(doc_ids: pa.Array, part: words.Slice) -> pa.RecordBatch:
     docs, starts, ends = words.lines(part)
     first, last = np.searchsorted(part.starts, starts), np.searchsorted(part.starts, ends)
-    long = last - first >= least_words
-    docs, starts, ends, first, last = (x[long] for x in (docs, starts, ends, first, last))
+    filled = last > first
+    docs, starts, ends, first, last = (x[filled] for x in (docs, starts, ends, first, last))
     # A line's words as bytes: digests then are equal where the same words follow each other.
     sequence = part.hashes.view(np.uint8)
     a, b = (words.span_hashes(x.view(np.uint8), 8 * first, 8 * last).view(np.int64)
@@ -48,15 +47,16 @@ def _digests(doc_ids: pa.Array, part: words.Slice, least_words: int) -> pa.Recor
         ["doc_id", "start", "length", "digest_a", "digest_b"])
 
 
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line to remove: an equal one stands in a document with a smaller id, or earlier.
 
-    `docs` needs doc_id and text; other columns are ignored. Null and empty texts have no lines,
+    Lines of any length count, but for those without words. `docs` needs doc_id and text; other
+    columns are ignored. Null and empty texts have no lines,
     an empty table gives no rows, and rows repeated with their id count as one document. Returns
     doc_id, start and length in the original text (code points), and the place of the line that
     stays: first_doc_id, first_start.
     """
-    found = line_digests(docs, least_words)
+    found = line_digests(docs)
     place = F.struct("doc_id", "start")
     firsts = (found.groupBy("digest_a", "digest_b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first != last"))
