@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.llm import chat_format, fertility, jaccard_join, katz, language_id, line_dedup, mixing, nearest, packing, secret_scan
+from snapshift.llm import (chat_format, collocations, fertility, jaccard_join, katz, language_id, line_dedup, mixing, nearest,
+                           packing, ranked_search, secret_scan, substring_dedup)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +87,20 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of every document, learned from four fifths of them."""
     docs = documents(spark, root).select("doc_id", "text", held_out(5).alias("held_out"))
     return katz.scores(docs, vocabulary("byte_bpe_50k.json").decode())
+
+
+def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What every document has left without the 50-byte strings of documents before it."""
+    found = substring_dedup.without_repeats(documents(spark, root))
+    removed = F.aggregate("cuts", F.lit(0).cast("long"), lambda total, cut: total + cut["length"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("cuts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, root))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -122,13 +122,16 @@ def ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def slices(texts: pa.Array, fold_case: bool = False, size: int = SLICE_BYTES) -> Iterator[Slice]:
-    """The words of every text, in slices of about `size` bytes; a longer text is one slice."""
+def slices(texts: pa.Array, fold_case: bool = False, size: int = SLICE_BYTES, space: np.ndarray = _SPACE) -> Iterator[Slice]:
+    """The words of every text, in slices of about `size` bytes; a longer text is one slice.
+
+    `space` tells for each of the 256 byte values whether it lies between words.
+    """
     offsets, data = text_buffers(texts)
     for first, last in ranges(offsets, size):
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
-        solid = ~_SPACE[part]
+        solid = ~space[part]
         begins, finishes = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         finishes[:-1] &= ~solid[1:]
