@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -32,12 +33,13 @@ LENGTH = 50  # bytes of a string that is cut out
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)  # each difference below 21 occurs between two of these, modulo 21
 BLOCK_BYTES = 1 << 22  # of text fingerprinted together, at least
 BUCKET_BYTES = 1 << 24  # of text behind one bucket, at least
+SWEEPS = 2  # in which the buckets are sorted, so that only half of them lie on disk at once
 HASHED = 1 << 20  # bytes that are fingerprinted at a time
 LAST_ID = 2**63 - 1  # documents without an id come after all others
 RANKED = ("block bigint, bucket int, keys array<int>, low array<smallint>, high array<tinyint>, "
           "ids array<bigint>, texts array<bigint>, origins array<int>, covered array<int>, places array<int>")
 MARKS = "id bigint, digest bigint, places array<int>"
-SORTED = "bucket int, ids array<bigint>, texts array<bigint>, entries array<int>, keys array<bigint>, starts array<int>"
+SORTED = "bucket int, ids array<bigint>, texts array<bigint>, entries array<int>, high array<smallint>, keys array<bigint>, low array<smallint>"
 CUTS = ArrayType(StructType().add("start", IntegerType()).add("length", IntegerType()))
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 
@@ -52,6 +54,15 @@ def fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     return out
 
 
+def _changes(*sorted_by: np.ndarray) -> np.ndarray:
+    """Where a new group of rows with equal values begins."""
+    new = np.zeros(len(sorted_by[0]), bool)
+    new[:1] = True
+    for values in sorted_by:
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
 def _list(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
@@ -96,13 +107,16 @@ def _rank_cover(block_bytes: int, buckets: int):
                 docs, places = covered_places(sizes)
                 keys = fingerprints(data[begin : end + prefix], starts[docs] + places - begin, prefix)
                 order = np.argsort(keys, kind="stable")
-                new = np.append(True, keys[order][1:] != keys[order][:-1]) if len(keys) else np.zeros(0, bool)
-                alone = new & np.append(new[1:], True) if len(keys) else new
+                new = _changes(keys[order])
+                shared = docs[order] != np.repeat(docs[order[new]], np.diff(np.append(new, len(keys))))
+                many = np.repeat(np.logical_or.reduceat(shared, new), np.diff(np.append(new, len(keys)))) if len(keys) else shared
+                many_once = many.copy()
+                many_once[new] = False  # one text's suffixes are all sent, of those that several share only the first
                 column = lambda c: _list(np.array([0, last - first]), batch.column(c)[first:last].to_numpy())
                 one = lambda x: _list(np.array([0, len(x)]), x.astype(np.int32))
                 yield _batch(RANKED, 1, block=pa.array([block]), bucket=pa.array([-1 - block % buckets], pa.int32()), ids=column("id"),
-                             texts=column("digest"), origins=one(starts - offsets[first:last]), covered=one(sizes), places=one(order[~alone]))
-                sent = np.sort(order[new])
+                             texts=column("digest"), origins=one(starts - offsets[first:last]), covered=one(sizes), places=one(order[many]))
+                sent = np.sort(order[~many_once])
                 bucket = (keys[sent] % np.uint64(buckets)).astype(np.int32)
                 by_bucket = np.argsort(bucket, kind="stable")
                 sent, bucket = sent[by_bucket], bucket[by_bucket]
@@ -161,7 +175,7 @@ def _candidates(sizes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tupl
     return docs[fits], at[fits] - begin[docs[fits]]
 
 
-def _sort_suffixes(block_bytes: int, buckets: int):
+def _sort_suffixes(block_bytes: int, buckets: int, sweep: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pa.array(np.argsort(batch.column("id").to_numpy(), kind="stable")))
@@ -172,9 +186,11 @@ def _sort_suffixes(block_bytes: int, buckets: int):
                 docs, starts = _candidates(np.diff(offsets[first : last + 1]), np.repeat(np.arange(last - first), np.diff(own.offsets.to_numpy())), own.flatten().to_numpy())
                 begin = offsets[first : last + 1] - offsets[first]
                 keys = fingerprints(data[offsets[first] : offsets[last]], begin[docs] + starts, LENGTH)
+                own = np.flatnonzero((keys >> np.uint64(60)) % np.uint64(SWEEPS) == sweep)
+                keys, docs, starts = keys[own], docs[own], starts[own]
                 ids, texts = (batch.column(c)[first:last].to_numpy() for c in ("id", "digest"))
                 order = np.argsort(keys, kind="stable")  # texts are in order of their ids
-                new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else order
+                new = _changes(keys[order])
                 earliest = np.repeat(ids[docs[order[new]]], np.diff(np.append(new, len(keys))))
                 again = ids[docs[order]] > earliest
                 repeats, sent = np.sort(order[again]), np.sort(order[~again])
@@ -189,22 +205,23 @@ def _rows(bucket: np.ndarray, docs: np.ndarray, starts: np.ndarray, keys: np.nda
     order = np.argsort(bucket, kind="stable")
     bucket, docs, starts = bucket[order], docs[order], starts[order]
     keys = keys[order] if len(keys) else keys
-    text = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (docs[1:] != docs[:-1]))) if len(docs) else np.zeros(0, np.int64)
+    text = _changes(bucket, docs, starts >> 16)
     present, at = np.unique(bucket, return_index=True)
     bounds, text_bounds = np.append(at, len(bucket)), np.append(np.searchsorted(text, at), len(text))
     return _batch(SORTED, len(present), bucket=pa.array(present, pa.int32()), ids=_list(text_bounds, ids[docs[text]]), texts=_list(text_bounds, texts[docs[text]]),
-                  entries=_list(text_bounds, np.diff(np.append(text, len(docs))).astype(np.int32)), starts=_list(bounds, starts.astype(np.int32)),
+                  entries=_list(text_bounds, np.diff(np.append(text, len(docs))).astype(np.int32)), high=_list(text_bounds, (starts[text] >> 16).astype(np.int16)), low=_list(bounds, (starts & 0xFFFF).astype(np.uint16).view(np.int16)),
                   keys=_list(bounds if len(keys) else np.zeros(len(present) + 1), keys))
 
 
 def _repeats(rows: pa.Table) -> pa.Table:
     """Of one bucket, the suffixes whose first bytes an earlier text has."""
-    ids, texts, entries, starts, keys = (_flat(rows, c) for c in ("ids", "texts", "entries", "starts", "keys"))
+    ids, texts, entries, high, low, keys = (_flat(rows, c) for c in ("ids", "texts", "entries", "high", "low", "keys"))
     owner = np.repeat(np.arange(len(ids)), entries)
+    starts = low.view(np.uint16).astype(np.int32) | high[owner].astype(np.int32) << 16
     found = np.arange(len(starts))
     if len(keys):
         order = np.argsort(keys, kind="stable")
-        new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+        new = _changes(keys[order])
         own = ids[owner[order]]
         found = np.sort(order[own > np.repeat(np.minimum.reduceat(own, new), np.diff(np.append(new, len(keys))))])
     present, first = np.unique(owner[found], return_index=True)
@@ -242,9 +259,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _equal_ranks, "block bigint, ids array<bigint>, texts array<bigint>, origins array<int>, covered array<int>, places array<int>")
     marks = ranks.where("ids IS NOT NULL OR size(places) > 0").groupBy("block").applyInArrow(_marked, MARKS)
     marks = stage(marks.groupBy("id", "digest").agg(F.flatten(F.collect_list("places")).alias("places")), "marks")
-    suffixes = docs.join(marks, ["id", "digest"]).select("id", "digest", "text", "places").mapInArrow(_sort_suffixes(block, buckets), SORTED)
+    near = stage(docs.join(marks, ["id", "digest"]).select("id", "digest", "text", "places"), "suffixes", "zstd")
     spread = F.when(F.col("bucket") < 0, -1 - F.pmod(F.xxhash64("ids"), F.lit(buckets))).otherwise(F.col("bucket")).cast("int")
-    found = suffixes.withColumn("bucket", spread).groupBy("bucket").applyInArrow(_repeats, MARKS)
+    sweeps = [stage(near.mapInArrow(_sort_suffixes(block, buckets, k), SORTED).withColumn("bucket", spread)
+                    .groupBy("bucket").applyInArrow(_repeats, MARKS), "repeats") for k in range(SWEEPS)]
+    found = reduce(DataFrame.union, sweeps)
     return found.groupBy("id", "digest").agg(F.collect_list("places").alias("places")).select("id", "digest", _spans("places").alias("cuts"))
 
 
