@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snapshift import schemas
 
 OK, MALFORMED, BAD_CODE, TRUNCATED = "ok", "malformed", "bad_code", "truncated"
+END_MARK = "end of body"
 BODY_SCHEMAS = {
     "playlist_list": schemas.PLAYLIST_LIST_BODY,
     "playlist_detail": schemas.PLAYLIST_DETAIL_BODY,
@@ -24,12 +25,13 @@ BODY_SCHEMAS = {
 def envelope(body: Column) -> Column:
     """The body parsed with every field as text; NULL unless it is exactly one JSON object.
 
-    It is parsed as the only element of an array, so text after the object, a second
-    object or single quotes make the array longer or invalid. Parse it once per row and
-    pass it on.
+    It is parsed as the first element of an array that a mark ends, so text after the object,
+    a closing bracket, a second object or single quotes make the array longer, shorter or
+    invalid. Parse it once per row and pass it on.
     """
-    parsed_body = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schemas.BODY_ENVELOPE, {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed_body) == 1, F.get(parsed_body, F.lit(0)))
+    array = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"code":"{END_MARK}"}}]')), schemas.BODY_ENVELOPE, {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(array), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["code"] == END_MARK))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def is_malformed(env: Column) -> Column:

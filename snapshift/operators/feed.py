@@ -124,7 +124,8 @@ def report_tree(playlist_rows: DataFrame, items: DataFrame) -> DataFrame:
             .select(*playlist_rows.columns, F.coalesce(F.col("items"), empty).alias("items")))
 
 
-POSITION_SPAN = 4096  # ids numbered together
+POSITION_SPAN = 4096  # rows numbered together, on average
+MOST_SPANS = 1024  # that one group is cut into
 
 
 def report_bucket(change_type: Column, subscribed: Column) -> Column:
@@ -132,18 +133,31 @@ def report_bucket(change_type: Column, subscribed: Column) -> Column:
     return (_by_type(TYPE_ORDER, change_type) + F.when(subscribed, F.lit(3)).otherwise(F.lit(0))).cast("int")
 
 
-def positions(df: DataFrame, order: list[str], group: str = "change_date") -> DataFrame:
+def split_points(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """For each group of ``keys``, values of its own rows that cut it into spans of similar size.
+
+    A value is one if its hash says so, which cuts any distribution evenly and gives the
+    same points in every plan. Small groups have none or few.
+    """
+    every = F.greatest(F.lit(POSITION_SPAN), F.ceil(F.count(F.lit(1)) / MOST_SPANS))
+    rates = df.groupBy(*keys).agg(every.alias("_every"))
+    chosen = df.select(*keys, value).join(rates, keys).where(F.pmod(F.xxhash64(value), F.col("_every")) == 0)
+    return chosen.groupBy(*keys).agg(F.sort_array(F.collect_set(value)).alias("_points"))
+
+
+def positions(df: DataFrame, order: list[str], group: tuple[str, ...] = ("change_date",)) -> DataFrame:
     """1-based ``position`` of each row within its ``group`` by ``order``, without one-task windows.
 
-    The last column of ``order`` is a whole number, and the order is total. Rows are
-    numbered within spans of that column, which they name themselves, and shifted by the
-    row counts of the spans before them; so a position doesn't depend on the plan.
+    The order is total. Rows are numbered within spans of its last column, between split
+    points taken from the rows themselves, and shifted by the row counts of the spans
+    before them; so a position doesn't depend on the plan.
     """
-    span = F.floor(F.col(order[-1]) / POSITION_SPAN)
-    keys = [group, *order[:-1], "_span"]
-    rows = df.withColumn("_span", span)
+    outer = [*group, *order[:-1]]
+    span = F.coalesce(F.size(F.filter("_points", lambda point: point <= F.col(order[-1]))), F.lit(0))
+    keys = [*outer, "_span"]
+    rows = df.join(split_points(df, outer, order[-1]), outer, "left").withColumn("_span", span).drop("_points")
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(group).orderBy(*keys[1:])
+    before = Window.partitionBy(*group).orderBy(*keys[len(group):])
     offsets = sizes.select(*keys, (F.sum("_size").over(before) - F.col("_size")).alias("_offset"))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(order[-1]))
     return (rows.withColumn("_n", number).join(offsets, keys)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from snapshift.functions import responses as R
 from snapshift.functions.text import fill_template
+from snapshift.operators.feed import positions
 from snapshift.sources.tables import check_day
 
 MAX_ATTEMPTS = 5
@@ -180,6 +181,35 @@ def plan_song_batches(detail_bodies: DataFrame, size: int = SONG_BATCH) -> DataF
                     F.size("ids").cast("int").alias("n_ids")))
 
 
+def resume_plan(outcomes: DataFrame, accepted: DataFrame, size: int = SONG_BATCH) -> DataFrame:
+    """The requests that complete each unfinished capture day; finished days need none.
+
+    ``outcomes`` are those of all requests and ``accepted`` their accepted attempts. What a
+    day still needs is what its accepted bodies name but don't deliver: the playlist list if
+    a request for it isn't accepted, the detail of each listed playlist without one, and per
+    playlist its songs without a row, in batches of ``size`` ids. NULL ids are never asked for.
+    """
+    open_requests = outcomes.where(F.col("outcome") != "accepted")
+    bodies = accepted.join(open_requests.select("snapshot_date").distinct(), "snapshot_date", "left_semi")
+    details = parse_bodies(bodies, "playlist_detail")
+    lists = open_requests.where(F.col("kind") == "playlist_list").select("snapshot_date").distinct().select(
+        "snapshot_date", F.lit("playlist_list").alias("kind"), F.lit(None).cast("bigint").alias("pid"), F.lit(0).alias("batch_no"),
+        F.lit(None).cast("string").alias("ids"), F.lit(0).alias("n_ids"))
+    delivered = details.select("snapshot_date", F.col("b.playlist.id").alias("pid"))
+    playlists = (extract_playlists(parse_bodies(bodies, "playlist_list")).where("pid IS NOT NULL").select("snapshot_date", "pid").distinct()
+                 .join(delivered, ["snapshot_date", "pid"], "left_anti")
+                 .select("snapshot_date", F.lit("playlist_detail"), "pid", F.lit(0), F.col("pid").cast("string"), F.lit(1)))
+    songs = (extract_inline_songs(details).select("snapshot_date", "sid")
+             .union(extract_detail_songs(parse_bodies(bodies, "song_detail")).select("snapshot_date", "sid")))
+    missing = (extract_memberships(details).where("sid IS NOT NULL AND pid IS NOT NULL").distinct()
+               .join(songs, ["snapshot_date", "sid"], "left_anti"))
+    batch = F.floor((F.col("position") - 1) / size).cast("int")
+    batches = (positions(missing, ["sid"], ("snapshot_date", "pid")).groupBy("snapshot_date", "pid", batch.alias("batch_no"))
+               .agg(F.sort_array(F.collect_list("sid")).alias("sids"))
+               .select("snapshot_date", F.lit("song_detail"), "pid", "batch_no", F.array_join(F.transform("sids", lambda x: x.cast("string")), ","), F.size("sids")))
+    return lists.union(playlists).union(batches)
+
+
 def extract_detail_songs(song_bodies: DataFrame) -> DataFrame:
     """Songs of song detail bodies, paired with privileges by position."""
     exploded = song_bodies.select(

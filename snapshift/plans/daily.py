@@ -195,6 +195,34 @@ def run_day(store: Store, responses: DataFrame, day: dt.date, run_ts: dt.datetim
     return store.read("playlist_changes", day)
 
 
+def recapture_day(store: Store, responses: DataFrame, day: dt.date, run_ts: dt.datetime,
+                  publish: bool = True) -> DataFrame:
+    """Replace a stored capture day by a second capture of it; return the day's new playlist change rows.
+
+    A failing capture raises ``CaptureFailed`` and leaves everything as it was. Otherwise the new
+    snapshot takes the first one's place, and the day is logged anew against the stored day
+    before it. If a later day is stored, it is logged anew too, as its baseline has changed.
+    Catalogs are upserted, so entities that only the first capture saw keep their row.
+    """
+    day = check_day(day)
+    days = stored_days(store)
+    if day not in days:
+        raise ValueError(f"{day} is not stored; run it instead")
+    store_capture(store, responses, day)
+    later = [d for d in days if d > day][:1]
+    if later:
+        backfill_logs(store, only=[day, *later])
+        rebuild_catalogs(store)
+    else:
+        baseline = baseline_of(days, day)
+        write_logs(store, diff_day(store, baseline, day), [day])
+        upsert_catalogs(store, baseline, day)
+    log_run(store, run_ts)
+    if publish:
+        publish_day(store, day)
+    return store.read("playlist_changes", day)
+
+
 def write_logs(store: Store, logs: dict[str, DataFrame], days) -> None:
     """Replace the given days of each log; a single day is one static partition overwrite.
 
@@ -206,7 +234,7 @@ def write_logs(store: Store, logs: dict[str, DataFrame], days) -> None:
         if len(days) == 1:
             store.replace_day(name, df.where(F.col("change_date") == F.lit(days[0])), days[0])
         else:
-            store.replace_days(name, df, days)
+            store.replace_days(name, df, days, reads_table=False)
 
 
 def publish_day(store: Store, day: dt.date) -> DataFrame:

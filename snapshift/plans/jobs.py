@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.operators import catalog, diff, feed, history, ingest, rollup
+from snapshift.operators import archive, catalog, diff, feed, history, ingest, rollup
 from snapshift.plans import daily
 from snapshift.plans.store import Store, new_store
 from snapshift.sources.tables import captured_days, latest_pair, read_table
@@ -434,7 +434,7 @@ def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
     store = new_store(spark, root, "quarantine")
     rows = ingest.quarantine(_responses(spark, root))
     days = [r[0] for r in _responses(spark, root).select("snapshot_date").distinct().collect()]
-    store.replace_days("response_quarantine", rows, days)
+    store.replace_days("response_quarantine", rows, days, reads_table=False)
     return store.read("response_quarantine")
 
 
@@ -531,7 +531,8 @@ def capture_orphans(spark: SparkSession, root: str) -> DataFrame:
     responses = _responses(spark, root)
     accepted = store.staged(ingest.accepted_attempts(responses, None))
     days = [r[0] for r in responses.select("snapshot_date").distinct().collect()]
-    store.replace_days("capture_orphans", ingest.orphan_memberships(*daily.extract_snapshot(accepted)), days)
+    store.replace_days("capture_orphans", ingest.orphan_memberships(*daily.extract_snapshot(accepted)), days,
+                       reads_table=False)
     return store.read("capture_orphans")
 
 
@@ -577,6 +578,36 @@ def multi_day_catchup(spark: SparkSession, root: str) -> DataFrame:
     return store.read("playlist_changes").where(F.col("change_date").isin(stored))
 
 
+def recapture_stored_day(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the latest recaptured day by its second capture; no rows when that fails."""
+    store = new_store(spark, root, "recapture")
+    responses = read_table(spark, root, "recapture_responses")
+    day = _one(responses.agg(F.max("snapshot_date")))
+    started = _one(responses.where(F.col("snapshot_date") == F.lit(day)).agg(F.min("fetched_at")))
+    daily.rebuild_catalogs(store)
+    try:
+        return daily.recapture_day(store, responses, day, started)
+    except daily.CaptureFailed:
+        return _empty(spark, PLAYLIST_LOG)
+
+
+def capture_resume_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that every unfinished capture day still needs."""
+    store = new_store(spark, root, "resume")
+    responses = _responses(spark, root)
+    outcomes = store.staged(ingest.request_outcomes(responses))
+    return ingest.resume_plan(outcomes, store.staged(ingest.accepted_attempts(responses, None, outcomes)))
+
+
+def report_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Store the full report of every captured day, as it read that day."""
+    store = new_store(spark, root, "archive")
+    days = captured_days(spark, root)
+    rows = archive.report_archive(all_day_stacks(spark, root), read_table(spark, root, "song_snaps"), read_table(spark, root, "known_songs"))
+    store.replace_days("report_archive", rows, days, reads_table=False)
+    return store.read("report_archive").select(*archive.COLUMNS)
+
+
 # Longer views over the stored history.
 
 def membership_periods(spark: SparkSession, root: str) -> DataFrame:

@@ -14,14 +14,16 @@ wherever the store has not written its own copy yet.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapshift import schemas
 from snapshift.sources.tables import check_day, read_table
 
+PIECES = "table_name string, day string, state string, folder string"
 VERSIONED = ("known_playlists", "known_songs", "grab_runs", "stream_progress")
 
 
@@ -129,23 +131,24 @@ class Store:
         cols = [c for c in schemas.TABLES[name].fieldNames() if c != col]
         rows.select(*cols).write.mode("overwrite").parquet(self.partition_dir(name, day))
 
-    def replace_days(self, name: str, rows: DataFrame, days) -> None:
+    def replace_days(self, name: str, rows: DataFrame, days, reads_table: bool = True) -> None:
         """Replace several days in one job: days without rows end empty.
 
-        Rows are first staged in the store, which also makes it safe for
-        ``rows`` to read the table being replaced. The staged copy is written
-        with a dynamic partition overwrite, then the target days that got no
-        rows are cleared one by one.
+        Rows that read the table being replaced are first staged in the store. Others are
+        written once; say so with ``reads_table``. Either way the target is written with a
+        dynamic partition overwrite, each day's rows together in files of a useful size, and
+        the days that got no rows are then cleared one by one.
         """
         col = schemas.PARTITION_COLUMN[name]
         days = sorted(check_day(d) for d in days)
-        staged = self.staged(rows.where(F.col(col).isin(days)).select(*schemas.TABLES[name].fieldNames()))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(col).parquet(self.table_dir(name)))
-        written = {r[0] for r in staged.select(col).distinct().collect()}
-        for d in days:
-            if d not in written:
-                self.replace_day(name, self.spark.createDataFrame([], schemas.TABLES[name]), d)
+        rows = rows.where(F.col(col).isin(days)).select(*schemas.TABLES[name].fieldNames())
+        if reads_table:
+            rows = self.staged(rows)
+        written = Observation()
+        (rows.hint("rebalance", col).observe(written, F.collect_set(col).alias("days"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(self.table_dir(name)))
+        for d in sorted(set(days) - set(written.get["days"] or [])):
+            self.replace_day(name, self.spark.createDataFrame([], schemas.TABLES[name]), d)
 
     def staged(self, df: DataFrame) -> DataFrame:
         """``df`` written to a staging folder of the store and read back.
@@ -170,25 +173,58 @@ class Store:
         return version
 
     def publish(self, names, version: str | None = None, count: bool = True) -> DataFrame:
-        """Copy the named tables into a new published version and list it.
+        """Publish the named tables as a new version and list it.
 
-        Every table is copied first; the manifest row of the version is written
-        last, and readers take the newest version that has a manifest, so they
-        switch only once all copies are complete. ``count`` reads each copy's
-        row count back (from Parquet footers) for the manifest.
+        Only what no earlier version holds is copied: days whose files have changed since, and
+        tables read from the seed for the first time. A version lists the folders of all its
+        days, its own and older ones, which are never written again. Its manifest row comes
+        last, and readers take the newest version that has one, so they switch only once
+        everything is in place. ``count`` reads each table's row count back for the manifest.
         """
         version = version or uuid.uuid4().hex
-        base = f"{self.root}/_published/{version}"
-        rows = []
-        for name in names:
-            self.read(name).write.mode("overwrite").parquet(f"{base}/{name}")
-            n = self.spark.read.parquet(f"{base}/{name}").count() if count else None
-            rows.append((name, version, n))
+        held = self._held()
+        pieces = [piece for name in names for piece in [(name, "", "listed", ""), *self._pieces(name, version, held)]]
+        self.spark.createDataFrame(pieces, PIECES).coalesce(1).write.parquet(f"{self.root}/_published/{version}/_pieces")
+        rows = [(name, version, self.read_published(name, version).count() if count else None) for name in names]
         manifest = self.spark.createDataFrame(rows, "table_name string, version string, rows bigint")
         manifest.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(
             f"{self.root}/_published/_manifest")
         return manifest
 
+    def _held(self) -> dict[tuple[str, str, str], str]:
+        """Folders of the newest version by table, day and the state of the files they were copied from."""
+        if not self.fs.exists(f"{self.root}/_published/_manifest"):
+            return {}
+        pieces = self.spark.read.schema(PIECES).parquet(f"{self.root}/_published/{self.newest_published()}/_pieces")
+        return {(r["table_name"], r["day"], r["state"]): r["folder"] for r in pieces.collect()}  # one per table and day
+
+    def _pieces(self, name: str, version: str, held: dict) -> list[tuple[str, str, str, str]]:
+        """(table, day, state, folder) of all that the new version of a table consists of; copies what is new."""
+        copy = f"{self.root}/_published/{version}/{name}"
+        if name in VERSIONED:
+            if self.has_own(name):  # a version folder is written once, so it can be read as it is
+                return [(name, "", "own", f"{self.table_dir(name)}/v={self.versions(name)[-1]}")]
+            if (name, "", "seed") not in held:
+                self.read(name).write.parquet(copy)
+            return [(name, "", "seed", held.get((name, "", "seed"), copy))]
+        # Names of part files are never used twice, so they tell a replaced day from the one before.
+        files = lambda d: ",".join(sorted(self.fs.children(self.partition_dir(name, d))))
+        own = {d.isoformat(): hashlib.sha256(files(d).encode()).hexdigest() for d in self.own_days(name)}
+        seeded = {day: folder for (table, day, state), folder in held.items() if table == name and state == "seed" and day not in own}
+        new_seed = self.seed is not None and not any(key[0] == name for key in held)
+        fresh = [day for day, state in own.items() if (name, day, state) not in held]
+        col = schemas.PARTITION_COLUMN[name]
+        rows = self.read(name)
+        day = F.coalesce(F.col(col).cast("string"), F.lit("none"))
+        if not new_seed:
+            rows = rows.where(day.isin(fresh))
+        if new_seed or fresh:
+            rows.withColumn("_day", day).hint("rebalance", "_day").write.partitionBy("_day").parquet(copy)
+        copied = {c[len("_day="):]: f"{copy}/{c}" for c in self.fs.children(copy) if c.startswith("_day=")}
+        return ([(name, d, state, held.get((name, d, state)) or copied.get(d, "")) for d, state in own.items()]
+                + [(name, d, "seed", folder) for d, folder in seeded.items()]
+                + [(name, d, "seed", folder) for d, folder in copied.items() if d not in own])
+
     def newest_published(self) -> str:
         """The newest complete version. Readers that need several tables look it up once and read all from it."""
         if not self.fs.exists(f"{self.root}/_published/_manifest"):
@@ -199,11 +235,15 @@ class Store:
     def read_published(self, name: str, version: str | None = None) -> DataFrame:
         """A table as of one published version, by default the newest."""
         version = version or self.newest_published()
-        path = f"{self.root}/_published/{version}/{name}"
-        if not self.fs.exists(path):
+        pieces = self.spark.read.schema(PIECES).parquet(f"{self.root}/_published/{version}/_pieces")
+        folders = [r["folder"] for r in pieces.where(F.col("table_name") == name).collect()]  # one per day
+        if not folders:
             raise LookupError(f"version {version} has no table {name}")
         schema = schemas.TABLES[name]
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        folders = [folder for folder in folders if folder]  # a day without rows has none
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())
 
 
 def new_store(spark: SparkSession, seed: str | None, label: str = "store") -> Store:

@@ -89,12 +89,24 @@ TABLES = {
     "known_songs": KNOWN_SONGS,
     "grab_runs": RUN_LOG,
     "api_responses": API_RESPONSES,
+    "recapture_responses": API_RESPONSES,
     # Logs written by the engine's own runs.
     "playlist_changes": PLAYLIST_CHANGES,
     "song_changes": SONG_CHANGES,
     "membership_changes": MEMBER_CHANGES,
     "response_quarantine": T.StructType(API_RESPONSES.fields[:5] + [
         T.StructField("status", T.StringType()), API_RESPONSES.fields[5]]),
+    # Reports of all days, one row per playlist change and item under it.
+    "report_archive": T.StructType(PLAYLIST_CHANGES.fields + [
+        T.StructField("subscribed", T.BooleanType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("sid", T.LongType()),
+        T.StructField("item_type", T.StringType()),
+        T.StructField("item_old_name", T.StringType()),
+        T.StructField("item_new_name", T.StringType()),
+        T.StructField("item_old_available", T.BooleanType()),
+        T.StructField("item_new_available", T.BooleanType()),
+    ]),
     # Memberships whose song or playlist the same capture did not deliver.
     "capture_orphans": T.StructType([
         T.StructField("snapshot_date", T.DateType()),
@@ -127,6 +139,8 @@ PARTITION_COLUMN = {
     "past_song_changes": "change_date",
     "past_member_changes": "change_date",
     "api_responses": "snapshot_date",
+    "recapture_responses": "snapshot_date",
+    "report_archive": "change_date",
     "playlist_changes": "change_date",
     "song_changes": "change_date",
     "membership_changes": "change_date",

@@ -52,7 +52,7 @@ def test_only_one_json_object_is_a_body(spark):
     # Made-up bodies, most of them broken on purpose.
     bodies = {'{"code":200,"songs":[]}': False, ' {"code":"200"} ': False, "{}": False, '{"code":200,"songs":[]} trailing': True,
               "{'code':200}": True, '{"code":200}{"code":200}': True, '{"code":200},{"code":200}': True, '{"code":200': True,
-              "": True, "[]": True, "<html>": True, "null": True}
+              "": True, '{"code":200,"songs":[]}]': True, '{"code":200,"songs":[]}] x': True, "[]": True, "<html>": True, "null": True}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     found = rows.select("body", responses.is_malformed(responses.envelope(F.col("body"))).alias("bad")).collect()
     assert {r["body"]: r["bad"] for r in found} == bodies
