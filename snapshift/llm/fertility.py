@@ -2,8 +2,9 @@
 
 Text that a multilingual vocabulary knows takes few tokens; noise falls apart into short
 pieces and single bytes, and repetition lowers the entropy of its tokens. What is usual
-differs by language and length, so each class of documents sets its own bands; small ones
-are judged by those of their language, else their script, else all documents.
+differs by language and length, so each class of documents sets its own bands. These lean on
+the bands of its language, and those on its script's and all documents', the more the fewer
+documents there are.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8  # words
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words in repeated windows
-LEAST_CLASS = 100  # documents that a class needs to set bands
-CLASSES = (("lang", "length_class"), ("lang",), ("script",), ())  # the first that is large enough judges
+WEIGHT = 100  # documents for which the next larger class counts in a class's bands
+CLASSES = ((), ("script",), ("lang",), ("lang", "length_class"))
 SPREADS = 6  # width of a band on each side of the median, in interquartile ranges
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -128,9 +129,9 @@ def verdicts(docs: DataFrame, model: bytes) -> DataFrame:
     `docs` needs doc_id, text and lang; other columns are ignored. Null and empty texts have zero
     counts and fail. A document fails outright with fewer than 20 words, or with over 30 percent of
     them in repeated 8-word windows. Of the rest, each class (language, null being one, and tokens by
-    powers of two) sets bands around its medians; who leaves one is rejected. Documents of a class of
-    fewer than 100 are judged by all of their language, or if these are too few by all of their script,
-    or else by all documents, however few. Repeated rows give repeated results.
+    powers of two) sets bands around its medians; who leaves one is rejected. The quartiles of its language
+    count in them like 100 more documents, as do those of its script there, and of all documents in
+    turn. Repeated rows give repeated results.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     length_class = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
@@ -149,11 +150,15 @@ def _same(*keys: str) -> Column:
 
 
 def _bands(rows: DataFrame) -> DataFrame:
-    """The quartiles that judge each lang, script and length_class of `rows`."""
+    """The quartiles that judge each lang, script and length_class of `rows`, from all documents to the class itself."""
     quartiles = F.struct(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES))
     found = rows.select("lang", "script", "length_class").distinct()
-    for level, keys in enumerate(CLASSES):
-        own = rows.groupBy(*keys).agg(F.count("*").alias("documents"), quartiles.alias(f"band_{level}"))
-        own = own.where(F.col("documents") >= LEAST_CLASS) if keys else own
-        found = found.alias("r").join(own.alias("b"), _same(*keys), "left").select("r.*", f"band_{level}")
-    return found.select("lang", "script", "length_class", F.coalesce(*(f"band_{level}" for level in range(len(CLASSES)))).alias("band"))
+    for keys in CLASSES:
+        own = rows.groupBy(*keys).agg(F.count("*").alias("documents"), quartiles.alias("own"))
+        found = found.alias("r").join(own.alias("b"), _same(*keys), "left").select("r.*", "documents", "own")
+        if keys:
+            share = F.col("documents") / (F.col("documents") + WEIGHT)
+            blend = lambda a, b: b + share * (a - b)
+            found = found.withColumn("own", F.struct(*(F.zip_with(F.col("own")[m], F.col("band")[m], blend).alias(m) for m in MEASURES)))
+        found = found.withColumn("band", F.col("own")).drop("own", "documents")
+    return found

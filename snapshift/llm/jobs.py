@@ -30,7 +30,7 @@ def held_out(folds: int) -> Column:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line with words that an earlier document, or place, already has."""
+    """Every line of a passage that earlier documents, or places, already have."""
     return line_dedup.repeated_lines(documents(spark, root))
 
 

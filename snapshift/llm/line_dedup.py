@@ -1,9 +1,9 @@
-"""Removing lines that repeat across or within documents.
+"""Removing passages that repeat across or within documents, line by line.
 
 Lines are compared by their words, letters A to Z in either case and white space aside.
 Digests of all lines are grouped globally; the occurrence in the document with the
-smallest id, and there the first, stays. The others are reported by their place in the
-original text and can be cut out.
+smallest id, and there the first, stays. The others go where enough of them follow each
+other. They are reported by their place in the original text and can be cut out.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshift.llm import words
+from snapshift.llm.scratch import stage
 
-LINES = "doc_id bigint, start bigint, length bigint, digest_a bigint, digest_b bigint"
+LEAST_WORDS = 20  # of a passage that is removed
+LINES = "doc_id bigint, line bigint, start bigint, length bigint, words bigint, digest_a bigint, digest_b bigint"
 
 
 def line_digests(docs: DataFrame) -> DataFrame:
@@ -42,27 +44,35 @@ def _digests(doc_ids: pa.Array, part: words.Slice) -> pa.RecordBatch:
             for x in (sequence, words.mix(part.hashes + np.uint64(1))))
     at = words.characters(part.data)
     return pa.RecordBatch.from_arrays(
-        [doc_ids.take(pa.array(part.first + docs)), pa.array(at[starts] - at[part.offsets[docs]]),
-         pa.array(at[ends] - at[starts]), pa.array(a), pa.array(b)],
-        ["doc_id", "start", "length", "digest_a", "digest_b"])
+        [doc_ids.take(pa.array(part.first + docs)), pa.array(np.arange(len(docs)) - np.searchsorted(docs, docs)),
+         pa.array(at[starts] - at[part.offsets[docs]]), pa.array(at[ends] - at[starts]), pa.array(last - first), pa.array(a), pa.array(b)],
+        ["doc_id", "line", "start", "length", "words", "digest_a", "digest_b"])
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every line to remove: an equal one stands in a document with a smaller id, or earlier.
+def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Every line to remove: one of a passage whose lines all stand in earlier places, too.
 
-    Lines of any length count, but for those without words. `docs` needs doc_id and text; other
-    columns are ignored. Null and empty texts have no lines,
-    an empty table gives no rows, and rows repeated with their id count as one document. Returns
-    doc_id, start and length in the original text (code points), and the place of the line that
-    stays: first_doc_id, first_start.
+    A line repeats if an equal one stands in a document with a smaller id, or earlier in its own.
+    Lines that follow each other and all repeat are a passage, lines without words aside, and
+    are removed if they have `least_words` words together. So a short line that many documents
+    share stays where the text around it is new.
+
+    `docs` needs doc_id and text; other columns are ignored. Null and empty texts have no lines,
+    an empty table gives no rows, and rows repeated with their id count as one document. A null id
+    comes before all others. Returns doc_id, start and length in the original text (code points), and
+    the place of the line that stays: first_doc_id, first_start.
     """
     found = line_digests(docs)
     place = F.struct("doc_id", "start")
-    firsts = (found.groupBy("digest_a", "digest_b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last"))
-    return (found.join(firsts, ["digest_a", "digest_b"]).where(place != F.col("first"))
-            .select("doc_id", "start", "length", F.col("first.doc_id").alias("first_doc_id"),
-                    F.col("first.start").alias("first_start")))
+    # Written out, so that the join deals its rows anew and the most frequent lines can be split.
+    firsts = stage(found.groupBy("digest_a", "digest_b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first != last").select("digest_a", "digest_b", "first"), "lines")
+    repeats = found.join(firsts, ["digest_a", "digest_b"]).where(place != F.col("first")).drop("digest_a", "digest_b").distinct()
+    in_order = Window.partitionBy("doc_id").orderBy("line")
+    passages = repeats.withColumn("passage", F.col("line") - F.row_number().over(in_order))
+    together = F.sum("words").over(Window.partitionBy("doc_id", "passage"))
+    return (passages.withColumn("together", together).where(F.col("together") >= least_words)
+            .select("doc_id", "start", "length", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")))
 
 
 def without_repeats(docs: DataFrame, removed: DataFrame) -> DataFrame:
