@@ -86,7 +86,7 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of every document, learned from four fifths of them."""
     docs = documents(spark, root).select("doc_id", "text", held_out(5).alias("held_out"))
-    return katz.scores(docs, vocabulary("byte_bpe_50k.json").decode())
+    return katz.scores(docs)
 
 
 def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
