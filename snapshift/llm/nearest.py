@@ -7,7 +7,8 @@ which they are likely to hold neighbours, buckets across the nearest cuts. What
 find is ranked by exact inner products.
 
 Vectors are hashed apart by length, in ranges of a factor of two, so that a few long ones
-don't press all others together. Ranges of few vectors are searched whole.
+don't press all others together. A query that finds too few vectors goes on in wider buckets, cut
+along half as many projections, until it has enough or has seen all vectors.
 
 Buckets are dealt to groups of about equal size, a large one in parts, so one frequent
 vector makes many tasks instead of a long one.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,16 +30,15 @@ from snapshift.llm import words
 from snapshift.llm.scratch import stage
 
 TABLES = 2
-PROJECTIONS = 8
+DEPTHS = (8, 4, 2, 0)  # projections that cut the buckets, until a query has enough
 WIDTH = 2.5  # of a bucket, in standard deviations of a unit vector's projection
-PROBES = 400  # buckets that a query visits in each table and range of lengths
-WHOLE = 4096  # vectors of a range up to which queries see them all
+PROBES = 800  # buckets that a query visits in each table and range of lengths
 GROUP_ROWS = 16_384
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Hashes(NamedTuple):
-    """The random projections of all tables, and the longest norm of each range; 0 for those searched whole."""
+    """The random projections of all tables, and the longest norm of each range."""
 
     norms: dict[int, float]
     lines: np.ndarray  # tables x dimensions + 1 x projections
@@ -52,7 +53,7 @@ class Hashes(NamedTuple):
 
 def hashes(dimensions: int, norms: dict[int, float], seed: int = 11) -> Hashes:
     rng = np.random.default_rng(seed)
-    return Hashes(norms, rng.normal(size=(TABLES, dimensions + 1, PROJECTIONS)), rng.uniform(size=(TABLES, PROJECTIONS)))
+    return Hashes(norms, rng.normal(size=(TABLES, dimensions + 1, DEPTHS[0])), rng.uniform(size=(TABLES, DEPTHS[0])))
 
 
 def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
@@ -62,6 +63,8 @@ def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
     2 * projections - 1. Distances are their expected squares, so the order is the same for all.
     """
     k = projections
+    if not k:
+        return [()]
     near = [j * (j + 1) / (4 * (k + 1) * (k + 2)) for j in range(1, k + 1)]
     far = [1 - j / (k + 1) + j * (j + 1) / (4 * (k + 1) * (k + 2)) for j in range(k, 0, -1)]
     cost, out, waiting = near + far, [()], [(near[0], (0,))]
@@ -104,8 +107,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
 
     Both come from `usable`. Returns query_id, rank (from 1), vec_id and score, the inner product in
     double precision; equal scores go to the smaller id. Vectors repeated with their id count once.
-    A query has fewer rows only if there are fewer vectors: one whose buckets hold too few is
-    compared with all.
+    A query has fewer rows only if there are fewer vectors.
     """
     norm = F.expr("sqrt(aggregate(vector, 0D, (s, v) -> s + v * v))")
     # The range of lengths: unit vectors are well inside theirs, so rounding doesn't part them.
@@ -113,9 +115,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
     about = vectors.groupBy("span").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("size"), F.max(norm).alias("norm")).collect()
     if not about:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    planes = hashes(about[0]["size"], {r["span"]: r["norm"] if r["rows"] > WHOLE else 0.0 for r in about})
+    planes = hashes(about[0]["size"], {r["span"]: r["norm"] for r in about})
     groups = max(1, TABLES * sum(r["rows"] for r in about) // GROUP_ROWS)
-    indexed = stage(vectors.mapInArrow(_index(planes), "vec_id bigint, vector array<double>, bucket bigint"), "buckets")
+    queries = queries.select(F.col("vec_id").alias("query_id"), "vector").dropDuplicates(["query_id"])
+    out = []
+    for depth in DEPTHS:
+        found = stage(_best_in_buckets(vectors, queries, planes, depth, groups, most), "nearest")
+        full = found.where(F.col("rank") == most).select("query_id")
+        out.append(found.join(full, "query_id", "left_semi") if depth else found)
+        queries = queries.join(full, "query_id", "left_anti")
+        if not depth or queries.isEmpty():
+            return reduce(DataFrame.union, out)
+
+
+def _best_in_buckets(vectors: DataFrame, queries: DataFrame, planes: Hashes, depth: int, groups: int, most: int) -> DataFrame:
+    """The best of what each query finds in buckets that are cut along `depth` projections."""
+    indexed = stage(vectors.mapInArrow(_index(planes, depth), "vec_id bigint, vector array<double>, bucket bigint"), "buckets")
     # At most one row per GROUP_ROWS indexed vectors.
     large = F.broadcast(indexed.groupBy("bucket").count().where(F.col("count") > GROUP_ROWS)
                         .select("bucket", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts")))
@@ -123,63 +138,46 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 20) -> DataFrame
     group = F.pmod(F.xxhash64("bucket", "part"), F.lit(groups)).alias("group")
     points = (indexed.join(large, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
               .select(group, "bucket", "vec_id", "vector"))
+    visits = (queries.mapInArrow(_probe(planes, depth), "query_id bigint, bucket bigint").join(large, "bucket", "left")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
+              .groupBy(group, "query_id").agg(F.collect_set("bucket").alias("buckets")))
+    found = (points.groupBy("group").cogroup(visits.join(queries, "query_id").groupBy("group"))
+             .applyInArrow(lambda p, q: _search(p, q, most), FOUND).distinct())
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+            .select("query_id", "rank", "vec_id", "score"))
 
-    def best(visits: DataFrame) -> DataFrame:
-        visits = (visits.join(large, "bucket", "left")
-                  .withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
-                  .groupBy(group, "query_id").agg(F.collect_set("bucket").alias("buckets")))
-        asked = visits.join(queries.select(F.col("vec_id").alias("query_id"), "vector").dropDuplicates(["query_id"]), "query_id")
-        found = (points.groupBy("group").cogroup(asked.groupBy("group"))
-                 .applyInArrow(lambda p, q: _search(p, q, most), FOUND).distinct())
-        return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-                .select("query_id", "rank", "vec_id", "score"))
-
-    found = best(queries.mapInArrow(_probe(planes, PROBES), "query_id bigint, bucket bigint"))
-    if not any(planes.norms.values()):
-        return found
-    found = stage(found, "nearest")
-    full = found.where(F.col("rank") == most).select("query_id")
-    short = queries.select(F.col("vec_id").alias("query_id")).distinct().join(full, "query_id", "left_anti")
-    if not short.take(1):
-        return found
-    return found.join(full, "query_id", "left_semi").unionByName(best(short.crossJoin(indexed.select("bucket").distinct())))
-
-
-def _index(planes: Hashes):
+
+def _index(planes: Hashes, depth: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column("span").to_numpy()
             for span in np.unique(spans).tolist():
                 own = batch.filter(pa.array(spans == span)).select(["vec_id", "vector"])
-                matrix, norm = _matrix(own.column("vector")), planes.norms[span]
-                for table in range(TABLES if norm else 1):
-                    cells = np.floor(planes.places(matrix, table, norm)) if norm else matrix[:, :0]
+                matrix = _matrix(own.column("vector"))
+                for table in range(TABLES if depth else 1):
+                    cells = np.floor(planes.places(matrix, table, planes.norms[span])[:, :depth])
                     yield pa.RecordBatch.from_arrays([*own.columns, pa.array(_bucket_ids(cells, table, span))], ["vec_id", "vector", "bucket"])
 
     return index
 
 
-def _probe(planes: Hashes, probes: int):
-    order = probe_order(PROJECTIONS, probes)
-    hashed = [span for span, norm in planes.norms.items() if norm]
+def _probe(planes: Hashes, depth: int):
+    order = probe_order(depth, PROBES)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visits = lambda *at: pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(_bucket_ids(*at))], ["query_id", "bucket"])
-            for span in planes.norms.keys() - hashed:
-                yield visits(np.zeros((len(batch), 0)), 0, span)
-            for table in range(TABLES if len(batch) and hashed else 0):
-                places = planes.places(_matrix(batch.column("vector")), table)
+            for table in range((TABLES if depth else 1) if len(batch) else 0):
+                places = planes.places(_matrix(batch.column("vector")), table)[:, :depth]
                 own = np.floor(places)
                 nearest_cuts = np.argsort(np.column_stack([places - own, own + 1 - places]), axis=1, kind="stable")
                 for cuts in order:
                     buckets = own.copy()
                     for c in cuts:
                         side = nearest_cuts[:, c]
-                        buckets[np.arange(len(own)), side % PROJECTIONS] += np.where(side < PROJECTIONS, -1, 1)
-                    for span in hashed:
-                        yield visits(buckets, table, span)
+                        buckets[np.arange(len(own)), side % depth] += np.where(side < depth, -1, 1)
+                    for span in planes.norms:
+                        yield pa.RecordBatch.from_arrays([batch.column("query_id"), pa.array(_bucket_ids(buckets, table, span))], ["query_id", "bucket"])
 
     return probe
 
