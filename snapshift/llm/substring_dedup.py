@@ -33,14 +33,15 @@ LENGTH = 50  # bytes of a string that is cut out
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)  # each difference below 21 occurs between two of these, modulo 21
 BLOCK_BYTES = 1 << 22  # of text fingerprinted together, at least
 BUCKET_BYTES = 1 << 24  # of text behind one bucket, at least
-SWEEPS = 2  # in which the buckets are sorted, so that only half of them lie on disk at once
+SWEEPS = 3  # in which the buckets are sorted, so that only a third of them lies on disk at once
 HASHED = 1 << 20  # bytes that are fingerprinted at a time
 LAST_ID = 2**63 - 1  # documents without an id come after all others
 RANKED = ("block bigint, bucket int, keys array<int>, low array<smallint>, high array<tinyint>, "
           "ids array<bigint>, texts array<bigint>, origins array<int>, covered array<int>, places array<int>")
 MARKS = "id bigint, digest bigint, places array<int>"
-SORTED = "bucket int, ids array<bigint>, texts array<bigint>, entries array<int>, high array<smallint>, keys array<bigint>, low array<smallint>"
+SORTED = "block bigint, bucket int, ids array<bigint>, texts array<bigint>, entries array<int>, high array<smallint>, keys array<bigint>, low array<smallint>"
 CUTS = ArrayType(StructType().add("start", IntegerType()).add("length", IntegerType()))
+FOUND = "block bigint, ids array<bigint>, texts array<bigint>, entries array<int>, starts array<int>"
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -177,6 +178,7 @@ def _candidates(sizes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tupl
 
 def _sort_suffixes(block_bytes: int, buckets: int, sweep: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             batch = batch.take(pa.array(np.argsort(batch.column("id").to_numpy(), kind="stable")))
             offsets, data = words.text_buffers(batch.column("text"))
@@ -194,27 +196,28 @@ def _sort_suffixes(block_bytes: int, buckets: int, sweep: int):
                 earliest = np.repeat(ids[docs[order[new]]], np.diff(np.append(new, len(keys))))
                 again = ids[docs[order]] > earliest
                 repeats, sent = np.sort(order[again]), np.sort(order[~again])
-                yield _rows(np.full(len(repeats), -1), docs[repeats], starts[repeats], keys[:0].view(np.int64), ids, texts)
-                yield _rows((keys[sent] % np.uint64(buckets)).astype(np.int64), docs[sent], starts[sent], keys[sent].view(np.int64), ids, texts)
+                yield _rows(block, np.full(len(repeats), -1 - block % buckets), docs[repeats], starts[repeats], keys[:0].view(np.int64), ids, texts)
+                yield _rows(block, (keys[sent] % np.uint64(buckets)).astype(np.int64), docs[sent], starts[sent], keys[sent].view(np.int64), ids, texts)
+                block += 1
 
     return sort
 
 
-def _rows(bucket: np.ndarray, docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, ids: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket: its suffixes by text. Bucket -1 holds those known to repeat an earlier text."""
+def _rows(block: int, bucket: np.ndarray, docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, ids: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket: its suffixes by text. Buckets below 0 hold those known to repeat an earlier text."""
     order = np.argsort(bucket, kind="stable")
     bucket, docs, starts = bucket[order], docs[order], starts[order]
     keys = keys[order] if len(keys) else keys
     text = _changes(bucket, docs, starts >> 16)
     present, at = np.unique(bucket, return_index=True)
     bounds, text_bounds = np.append(at, len(bucket)), np.append(np.searchsorted(text, at), len(text))
-    return _batch(SORTED, len(present), bucket=pa.array(present, pa.int32()), ids=_list(text_bounds, ids[docs[text]]), texts=_list(text_bounds, texts[docs[text]]),
+    return _batch(SORTED, len(present), block=pa.array(np.full(len(present), block)), bucket=pa.array(present, pa.int32()), ids=_list(text_bounds, ids[docs[text]]), texts=_list(text_bounds, texts[docs[text]]),
                   entries=_list(text_bounds, np.diff(np.append(text, len(docs))).astype(np.int32)), high=_list(text_bounds, (starts[text] >> 16).astype(np.int16)), low=_list(bounds, (starts & 0xFFFF).astype(np.uint16).view(np.int16)),
                   keys=_list(bounds if len(keys) else np.zeros(len(present) + 1), keys))
 
 
 def _repeats(rows: pa.Table) -> pa.Table:
-    """Of one bucket, the suffixes whose first bytes an earlier text has."""
+    """Of one bucket, the suffixes of each block whose first bytes an earlier text has."""
     ids, texts, entries, high, low, keys = (_flat(rows, c) for c in ("ids", "texts", "entries", "high", "low", "keys"))
     owner = np.repeat(np.arange(len(ids)), entries)
     starts = low.view(np.uint16).astype(np.int32) | high[owner].astype(np.int32) << 16
@@ -225,7 +228,21 @@ def _repeats(rows: pa.Table) -> pa.Table:
         own = ids[owner[order]]
         found = np.sort(order[own > np.repeat(np.minimum.reduceat(own, new), np.diff(np.append(new, len(keys))))])
     present, first = np.unique(owner[found], return_index=True)
-    return pa.table([pa.array(ids[present]), pa.array(texts[present]), _list(np.append(first, len(found)), starts[found])], names=["id", "digest", "places"])
+    by_text = np.searchsorted(present, _bounds(rows, "ids"))
+    by_start = np.searchsorted(found, _bounds(rows, "low"))
+    counts = np.diff(np.append(first, len(found))).astype(np.int32)
+    return pa.table([rows["block"], _list(by_text, ids[present]), _list(by_text, texts[present]), _list(by_text, counts), _list(by_start, starts[found])],
+                    names=["block", "ids", "texts", "entries", "starts"])
+
+
+def _by_text(rows: pa.Table) -> pa.Table:
+    """What all buckets found in the texts of one block."""
+    ids, texts, entries, starts = (_flat(rows, c) for c in ("ids", "texts", "entries", "starts"))
+    owner = np.repeat(np.arange(len(ids)), entries)
+    order = np.lexsort((starts, texts[owner], ids[owner]))
+    owner, starts = owner[order], starts[order]
+    first = _changes(ids[owner], texts[owner])
+    return pa.table([pa.array(ids[owner[first]]), pa.array(texts[owner[first]]), _list(np.append(first, len(starts)), starts)], names=["id", "digest", "places"])
 
 
 @F.arrow_udf(CUTS)
@@ -260,9 +277,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     marks = ranks.where("ids IS NOT NULL OR size(places) > 0").groupBy("block").applyInArrow(_marked, MARKS)
     marks = stage(marks.groupBy("id", "digest").agg(F.flatten(F.collect_list("places")).alias("places")), "marks")
     near = stage(docs.join(marks, ["id", "digest"]).select("id", "digest", "text", "places"), "suffixes", "zstd")
-    spread = F.when(F.col("bucket") < 0, -1 - F.pmod(F.xxhash64("ids"), F.lit(buckets))).otherwise(F.col("bucket")).cast("int")
-    sweeps = [stage(near.mapInArrow(_sort_suffixes(block, buckets, k), SORTED).withColumn("bucket", spread)
-                    .groupBy("bucket").applyInArrow(_repeats, MARKS), "repeats") for k in range(SWEEPS)]
+    sweeps = [stage(near.mapInArrow(_sort_suffixes(block, buckets, k), SORTED).groupBy("bucket").applyInArrow(_repeats, FOUND)
+                    .where("size(ids) > 0").groupBy("block").applyInArrow(_by_text, MARKS), "repeats") for k in range(SWEEPS)]
     found = reduce(DataFrame.union, sweeps)
     return found.groupBy("id", "digest").agg(F.collect_list("places").alias("places")).select("id", "digest", _spans("places").alias("cuts"))
 
