@@ -26,8 +26,8 @@ MOST = 2000  # phrases of each language
 ROOTS, BRANCHES = 64, 16  # of the trie's two levels above the containers
 FRESH = 1 << 19  # words that are put into the trie together
 BURST = 1 << 15  # phrases from which on a container is divided
-FULL = 1 << 22  # phrases that a task holds
-PART_BYTES = 1 << 25  # of text behind the runs that are merged in one group
+FULL = 1 << 21  # phrases that a task holds
+PART_BYTES = 1 << 23  # of text behind the runs that are merged in one group
 NUMBER, NUMBERS = "bigint", "array<bigint>"
 RUNS = (f"lang string, part int, ids {NUMBERS}, times {NUMBERS}, words array<string>, "
         f"first {NUMBERS}, second {NUMBERS}, pairs {NUMBERS}, followers array<int>, third {NUMBERS}, triples {NUMBERS}")
