@@ -24,9 +24,9 @@ LEAST = 10  # occurrences of a candidate
 COVERED = 50  # percent of a phrase's occurrences that lie in one longer candidate, from which on it is dropped
 MOST = 2000  # phrases of each language
 ROOTS, BRANCHES = 64, 16  # of the trie's two levels above the containers
-FRESH = 1 << 19  # words that are put into the trie together
+FRESH = 1 << 18  # words that are put into the trie together
 BURST = 1 << 15  # phrases from which on a container is divided
-FULL = 1 << 21  # phrases that a task holds
+FULL = 1 << 20  # phrases that a task holds
 PART_BYTES = 1 << 23  # of text behind the runs that are merged in one group
 NUMBER, NUMBERS = "bigint", "array<bigint>"
 RUNS = (f"lang string, part int, ids {NUMBERS}, times {NUMBERS}, words array<string>, "
