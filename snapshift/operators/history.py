@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapshift.operators.catalog import SONG_COLUMNS, rebuild_catalog
 from snapshift.operators.diff import ADD, CUR, DEL, membership_diff
 from snapshift.sources.tables import check_day
 
@@ -150,3 +151,22 @@ def unplayable_songs(playlists: DataFrame, songs: DataFrame, members: DataFrame,
     names = on(playlists).select("pid", F.col("name").alias("playlist_name"), "subscribed").distinct()
     return (on(members).select("sid", "pid").distinct().join(gone, "sid").join(names, "pid").join(dated, "sid")
             .select("pid", "sid", "playlist_name", "subscribed", "name", "last_available", "unavailable_since"))
+
+
+def lost_playlists(playlists: DataFrame, songs: DataFrame, members: DataFrame, known_songs: DataFrame, day: dt.date) -> DataFrame:
+    """The songs of every playlist that is gone on ``day``, as last captured; one row without a song if it had none.
+
+    Songs carry their last-known name and availability, and whether another playlist holds them on ``day``.
+    """
+    last = playlists.groupBy("pid").agg(F.max("snapshot_date").alias("last_seen"),
+                                        F.max_by(F.struct("name", "subscribed"), "snapshot_date").alias("_last"))
+    lost = last.where(F.col("last_seen") < F.lit(day)).select(
+        "pid", "last_seen", F.col("_last.name").alias("playlist_name"), F.col("_last.subscribed").alias("subscribed"))
+    held = members.select("pid", "sid", F.col("snapshot_date").alias("last_seen"))
+    rows = lost.join(held.join(lost, ["pid", "last_seen"], "left_semi").distinct(), ["pid", "last_seen"], "left")
+    wanted = rows.select("sid").distinct()
+    names = rebuild_catalog(known_songs.join(wanted, "sid", "left_semi"), songs.join(wanted, "sid", "left_semi"), "sid", SONG_COLUMNS)
+    current = members.where(F.col("snapshot_date") == F.lit(day)).select("sid").distinct().withColumn("_held", F.lit(True))
+    return rows.join(names, "sid", "left").join(current, "sid", "left").select(
+        "pid", "sid", "playlist_name", "subscribed", "last_seen", "name", "available",
+        F.when(F.col("sid").isNotNull(), F.coalesce("_held", F.lit(False))).alias("held_elsewhere"))

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapshift import schemas
-from snapshift.operators import catalog, diff, history, ingest, rollup
+from snapshift.operators import catalog, diff, history, ingest, periods, rollup, salvage
 from snapshift.plans.store import Store
 from snapshift.sources.tables import SNAPSHOT_TABLES, baseline_of, captured_days, check_day
 
@@ -36,6 +36,7 @@ class Capture:
     members: DataFrame
     outcomes: DataFrame
     quarantine: DataFrame
+    accepted: DataFrame
 
 
 def capture(responses: DataFrame, day: dt.date, outcomes: DataFrame | None = None,
@@ -53,7 +54,7 @@ def capture(responses: DataFrame, day: dt.date, outcomes: DataFrame | None = Non
         accepted = ingest.accepted_attempts(rows, day, outcomes)
     playlists, songs, members = extract_snapshot(accepted)
     return Capture(day=day, playlists=playlists, songs=songs, members=members, outcomes=outcomes,
-                   quarantine=ingest.quarantine(rows))
+                   quarantine=ingest.quarantine(rows), accepted=accepted)
 
 
 def extract_snapshot(accepted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -73,26 +74,32 @@ def check_capture(cap: Capture) -> None:
     unfinished = cap.outcomes.where(F.col("outcome") != "accepted").limit(1).count()
     if unfinished:
         raise CaptureFailed(f"{cap.day}: a request is exhausted or still pending")
+    check_snapshot(cap)
+
+
+def check_snapshot(cap: Capture) -> None:
+    """Stop on a duplicate key or a NULL required value."""
     errors = (ingest.snapshot_violations(cap.playlists, cap.songs, cap.members)
               .where(F.col("violation").isin("duplicate_key", "null_required")).limit(1).count())
     if errors:
         raise CaptureFailed(f"{cap.day}: the snapshot has duplicate keys or NULL required values")
 
 
-def staged_capture(store: Store, responses: DataFrame, day: dt.date) -> Capture:
+def staged_capture(store: Store, responses: DataFrame, day: dt.date, partial: bool = False) -> Capture:
     """The day's capture with its outcomes, accepted attempts and snapshot tables staged.
 
     The retry rule runs once and each accepted body is parsed once per
-    output, instead of again for the checks and for every write.
+    output, instead of again for the checks and for every write. An unfinished
+    request stops the capture, unless it may be ``partial``.
     """
     rows = ingest.on_day(responses, check_day(day))
     outcomes = store.staged(ingest.request_outcomes(rows))
-    if outcomes.where(F.col("outcome") != "accepted").limit(1).count():
+    if not partial and outcomes.where(F.col("outcome") != "accepted").limit(1).count():
         raise CaptureFailed(f"{day}: a request is exhausted or still pending")
     accepted = store.staged(ingest.accepted_attempts(rows, day, outcomes))
     cap = capture(responses, day, outcomes, accepted)
     return Capture(day=cap.day, playlists=store.staged(cap.playlists), songs=store.staged(cap.songs),
-                   members=store.staged(cap.members), outcomes=outcomes, quarantine=cap.quarantine)
+                   members=store.staged(cap.members), outcomes=outcomes, quarantine=cap.quarantine, accepted=accepted)
 
 
 def store_capture(store: Store, responses: DataFrame, day: dt.date) -> DataFrame:
@@ -223,6 +230,49 @@ def recapture_day(store: Store, responses: DataFrame, day: dt.date, run_ts: dt.d
     return store.read("playlist_changes", day)
 
 
+def salvage_day(store: Store, responses: DataFrame, day: dt.date, run_ts: dt.datetime,
+                publish: bool = True) -> DataFrame:
+    """Run a capture day whose requests may have failed in part; return its playlist change rows.
+
+    What wasn't fetched stays as it was on the stored day before, so it is never logged as
+    deleted. The failed requests are kept with the day. Duplicate keys and NULL required values
+    other than an availability still raise ``CaptureFailed``, and nothing is written.
+    """
+    day = check_day(day)
+    days = stored_days(store)
+    if days and day < days[-1]:
+        raise ValueError(f"{day} is earlier than the latest stored day {days[-1]}")
+    baseline = baseline_of(days, day)
+    cap = staged_capture(store, responses, day, partial=True)
+    check_snapshot(replace(cap, songs=cap.songs.fillna(False, ["available"])))
+    before = {name: store.read(name, baseline) if baseline else store.read(name).limit(0) for name in SNAPSHOT_TABLES}
+    lists = cap.outcomes.where(F.col("kind") == "playlist_list").agg(F.bool_and(F.col("outcome") == "accepted")).first()[0]
+    now = salvage.completed_snapshot(cap.playlists, cap.songs, cap.members, before, day, lists_whole=bool(lists),
+                                     details=ingest.parse_bodies(cap.accepted, "playlist_detail"))
+    store.replace_day("failed_requests", cap.outcomes.where(F.col("outcome") != "accepted"), day)
+    now = {name: store.staged(df) for name, df in now.items()}
+    store_reports(store, replace(cap, playlists=now["playlist_snaps"], songs=now["song_snaps"], members=now["member_snaps"]))
+    store_snapshot(store, day, now)
+    write_logs(store, diff_day(store, baseline, day), [day])
+    upsert_catalogs(store, baseline, day)
+    log_run(store, run_ts)
+    if publish:
+        publish_day(store, day)
+    return store.read("playlist_changes", day)
+
+
+def store_history(store: Store) -> DataFrame:
+    """Store all snapshots once per change, after checking that every captured day reads back exactly."""
+    days = stored_days(store)
+    snaps = {name: store.read(name) for name in SNAPSHOT_TABLES}
+    rows = store.staged(periods.snapshot_history(snaps, days))
+    wrong = periods.misread_rows(rows, snaps, days).first()
+    if wrong:
+        raise RuntimeError(f"{wrong['table_name']} of {wrong['snapshot_date']} doesn't read back from the history")
+    store.write_version("snapshot_history", rows)
+    return store.read("snapshot_history")
+
+
 def write_logs(store: Store, logs: dict[str, DataFrame], days) -> None:
     """Replace the given days of each log; a single day is one static partition overwrite.
 

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapshift.operators import archive, catalog, diff, feed, history, ingest, rollup
+from snapshift.operators import archive, catalog, diff, feed, history, ingest, periods, rollup
 from snapshift.plans import daily
 from snapshift.plans.store import Store, new_store
 from snapshift.sources.tables import captured_days, latest_pair, read_table
@@ -578,6 +578,22 @@ def multi_day_catchup(spark: SparkSession, root: str) -> DataFrame:
     return store.read("playlist_changes").where(F.col("change_date").isin(stored))
 
 
+def salvage_capture(spark: SparkSession, root: str) -> DataFrame:
+    """Run every pending capture day, completing what failed requests left out from the day before."""
+    store = new_store(spark, root, "salvage")
+    responses = _responses(spark, root)
+    latest = captured_days(spark, root)[-1]
+    pending = responses.where(F.col("snapshot_date") > F.lit(latest)).groupBy("snapshot_date").agg(F.min("fetched_at")).collect()
+    stored = []
+    for day, started in sorted(pending):
+        try:
+            daily.salvage_day(store, responses, day, started)
+            stored.append(day)
+        except daily.CaptureFailed:  # nothing is written for such a day
+            continue
+    return store.read("playlist_changes").where(F.col("change_date").isin(stored))
+
+
 def recapture_stored_day(spark: SparkSession, root: str) -> DataFrame:
     """Replace the latest recaptured day by its second capture; no rows when that fails."""
     store = new_store(spark, root, "recapture")
@@ -610,6 +626,10 @@ def report_archive(spark: SparkSession, root: str) -> DataFrame:
 
 # Longer views over the stored history.
 
+LEGACY_LOGS = {"playlist_snaps": "past_playlist_changes", "song_snaps": "past_song_changes",
+               "member_snaps": "past_member_changes"}
+
+
 def membership_periods(spark: SparkSession, root: str) -> DataFrame:
     """When each song joined and left each playlist, over all captured days."""
     return history.membership_periods(read_table(spark, root, "member_snaps"), captured_days(spark, root))
@@ -622,6 +642,33 @@ def unplayable_songs(spark: SparkSession, root: str) -> DataFrame:
                                     captured_days(spark, root)[-1])
 
 
+def lost_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """The songs of every playlist that has disappeared, so that it can be put together again."""
+    read = lambda name: read_table(spark, root, name)
+    return history.lost_playlists(read("playlist_snaps"), read("song_snaps"), read("member_snaps"), read("known_songs"),
+                                  captured_days(spark, root)[-1])
+
+
+def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store all daily snapshots once per change; every captured day can be read back from it."""
+    return daily.store_history(new_store(spark, root, "history"))
+
+
+def log_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    """Where the legacy change logs contradict themselves, so that changes in between must be missing."""
+    return periods.log_contradictions({name: read_table(spark, root, name) for name in LEGACY_LOGS.values()})
+
+
+def past_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily snapshots of the time before captures were kept, rebuilt from the legacy logs."""
+    store = new_store(spark, root, "past")
+    first = captured_days(spark, root)[0]
+    store.write_version("past_snapshots", periods.past_snapshots(
+        {name: read_table(spark, root, log) for name, log in LEGACY_LOGS.items()},
+        {name: read_table(spark, root, name, first) for name in LEGACY_LOGS}))
+    return store.read("past_snapshots")
+
+
 def playlist_catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The playlist catalog as it stood at the end of the captured day before the latest one.
 

@@ -24,7 +24,7 @@ from snapshift import schemas
 from snapshift.sources.tables import check_day, read_table
 
 PIECES = "table_name string, day string, state string, folder string"
-VERSIONED = ("known_playlists", "known_songs", "grab_runs", "stream_progress")
+VERSIONED = ("known_playlists", "known_songs", "grab_runs", "stream_progress", "snapshot_history", "past_snapshots")
 
 
 class FileSystem:

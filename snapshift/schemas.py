@@ -122,6 +122,37 @@ TABLES = {
         T.StructField("songs", T.LongType()),
         T.StructField("members", T.LongType()),
     ]),
+    # Requests that a salvaged capture day did without.
+    "failed_requests": T.StructType([
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("attempts", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+    ]),
+    # All snapshots, one row per run of captured days on which a row stays the same.
+    "snapshot_history": T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("pid", T.LongType()),
+        T.StructField("sid", T.LongType()),
+        T.StructField("first_day", T.DateType()),
+        T.StructField("last_day", T.DateType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("subscribed", T.BooleanType()),
+        T.StructField("track_count", T.LongType()),
+        T.StructField("cover_url", T.StringType()),
+        T.StructField("available", T.BooleanType()),
+    ]),
+    # The time before the first snapshot, rebuilt from the legacy logs.
+    "past_snapshots": T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("pid", T.LongType()),
+        T.StructField("sid", T.LongType()),
+        T.StructField("first_day", T.DateType()),
+        T.StructField("last_day", T.DateType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("available", T.BooleanType()),
+    ]),
     # Progress of the capture stream: one row per capture day seen.
     "stream_progress": T.StructType([
         T.StructField("day", T.DateType()),
@@ -147,6 +178,7 @@ PARTITION_COLUMN = {
     "response_quarantine": "snapshot_date",
     "capture_orphans": "snapshot_date",
     "completed_captures": "snapshot_date",
+    "failed_requests": "snapshot_date",
 }
 
 # Bodies as an array, with every field as text, so that no type mismatch can
