@@ -13,6 +13,7 @@ Everything is column expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,28 +43,61 @@ MOST_BITS = 200
 LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1)
 FOLLOWING = ((0.50, 0.40, 0.04, 0.06), (0.05, 0.83, 0.03, 0.09), (0.04, 0.06, 0.75, 0.15), (0.20, 0.50, 0.20, 0.10))
 OTHER_LANGUAGES = 0.2  # share of letters taken as equally frequent
+BLOCK = 256
 SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: string>>"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK elements, so that no step copies more than one of them."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * BLOCK + 1, BLOCK))
+
+
 def spans(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     """Place (code points, end exclusive) and captured value of each match, from the left.
 
-    The parts between matches and the matches themselves add up to the places.
+    The parts between matches and the matches themselves add up to the places, within each
+    block first and then over the blocks.
     """
     regex = F.lit(pattern)
     rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
                         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
 
+    def span(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.cast("long").alias("start"), F.lit(kind).alias("kind"), end.cast("long").alias("end"), value.alias("value"))
+
     def add(done: Column, row: Column) -> Column:
         start = done["at"] + F.length(row["gap"])
         end = start + F.length(row["match"])
-        found = F.struct(start.cast("long").alias("start"), F.lit(kind).alias("kind"), end.cast("long").alias("end"),
-                         row["value"].alias("value"))
-        return F.when(row["match"].isNull(), done).otherwise(
-            F.struct(end.cast("long").alias("at"), F.concat(done["found"], F.array(found)).alias("found")))
+        return F.when(row["match"].isNull(), done).otherwise(F.struct(
+            end.cast("long").alias("at"), F.concat(done["found"], F.array(span(start, end, row["value"]))).alias("found")))
+
+    def append(done: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: span(s["start"] + done["at"], s["end"] + done["at"], s["value"]))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["found"], F.array(moved)).alias("found"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("found"))
-    return F.when(F.regexp_like(text, regex), F.aggregate(rows, start, add)["found"]).otherwise(F.array().cast(SPAN))
+    begin = lambda kind_of: F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind_of).alias("found"))
+    within = let(rows, lambda r: F.transform(blocks(r), lambda block: F.aggregate(block, begin(SPAN), add)))
+    return F.when(F.regexp_like(text, regex), F.flatten(F.aggregate(within, begin(f"array<{SPAN}>"), append)["found"])).otherwise(
+        F.array().cast(SPAN))
+
+
+def apart(found: Column, others: Column) -> Column:
+    """The spans in `found` that overlap none of `others`; `found` is in order of place."""
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def of_block(row: Column, block: Column) -> Column:
+        whole = F.struct(F.get(block, F.lit(0))["start"].alias("start"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end"))
+        near = let(whole, lambda w: F.filter(row["others"], lambda o: overlap(o, w)))
+        return let(near, lambda n: F.filter(block, lambda s: ~F.exists(n, lambda o: overlap(o, s))))
+
+    return let(F.struct(found.alias("found"), others.alias("others")),
+               lambda row: F.flatten(F.transform(blocks(row["found"]), lambda block: of_block(row, block))))
 
 
 def distance(value: Column) -> Column:
@@ -148,15 +182,14 @@ def find(text: Column, random_limit: float) -> Column:
     base = F.concat(assign, spans(text, ACCESS, 1), spans(text, HEX, 2))
     candidates = F.filter(spans(text, CANDIDATE, 3), lambda s: ~s["value"].rlike(WORD))
     random = F.filter(candidates, lambda s: random_bits(s["value"]) >= random_limit)
-    new = F.filter(random, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return F.array_sort(F.concat(base, new))
+    return let(base, lambda b: F.array_sort(F.concat(b, apart(random, b))))
 
 
 def scan(docs: DataFrame, random_limit: float | None = None) -> DataFrame:
     """`docs` with `secrets`, the findings in `text`; the limit comes from the same texts by default.
 
     Columns of `docs` stay as they are, but for one named secrets. Null and empty texts have no
-    findings. A text with very many takes time by their square.
+    findings.
     """
     random_limit = limit(docs) if random_limit is None else random_limit
     return docs.withColumn("secrets", find(F.col("text"), random_limit))
@@ -170,13 +203,18 @@ def written(found: Column) -> Column:
 
 def redact(text: Column, found: Column, mark: str = "[SECRET]") -> Column:
     """The text with each finding, or run of overlapping ones, replaced by a mark."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+    state = lambda at, done: F.struct(at.cast("long").alias("at"), done.alias("done"))
+    part = lambda string, start, length: F.substring(string, (start + 1).cast("int"), length.cast("int"))
+
+    def of_block(before: Column, block: Column) -> Column:
+        end = F.greatest(before["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def replace(piece: Column) -> Column:  # the text from the block before to the end of this one
+            return F.aggregate(block, state(before["at"], F.lit("")), lambda now, s: F.when(
+                s["start"] < now["at"], state(F.greatest(now["at"], s["end"]), now["done"])).otherwise(
+                state(s["end"], F.concat(now["done"], part(piece, now["at"] - before["at"], s["start"] - now["at"]), F.lit(mark)))))
 
-    def replace(state: Column, s: Column) -> Column:
-        clean = F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        return F.when(s["start"] < state["at"], F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["done"].alias("done"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(state["done"], clean, F.lit(mark)).alias("done")))
+        return let(let(part(text, before["at"], end - before["at"]), replace), lambda now: state(now["at"], F.concat(before["done"], now["done"])))
 
-    cut = F.aggregate(found, start, replace)
-    return F.when(F.size(found) == 0, text).otherwise(
-        F.transform(F.array(cut), lambda c: F.concat(c["done"], F.substring(text, (c["at"] + 1).cast("int"), F.length(text))))[0])
+    cut = F.aggregate(blocks(found), state(F.lit(0), F.lit("")), of_block)
+    return F.when(F.size(found) == 0, text).otherwise(let(cut, lambda c: F.concat(c["done"], part(text, c["at"], F.length(text)))))
