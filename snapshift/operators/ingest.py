@@ -148,10 +148,13 @@ def _ids(arr: F.Column) -> F.Column:
 
 
 def _tail_ids() -> F.Column:
-    """trackIds from index size(tracks) on: the songs not listed inline."""
-    tracks = F.col("b.playlist.tracks")
+    """trackIds from index size(tracks) on: the songs not listed inline.
+
+    The array is cut once. A test per element would parse the whole body again for each id.
+    """
+    tracks, ids = F.col("b.playlist.tracks"), _ids(F.col("b.playlist.trackIds"))
     n = F.when(tracks.isNull(), F.lit(0)).otherwise(F.size(tracks))
-    return F.filter(_ids(F.col("b.playlist.trackIds")), lambda x, i: i >= n)
+    return F.slice(ids, n + 1, F.size(ids))
 
 
 def extract_memberships(detail_bodies: DataFrame) -> DataFrame:
@@ -169,13 +172,10 @@ def plan_song_batches(detail_bodies: DataFrame, size: int = SONG_BATCH) -> DataF
     """Cut each playlist's trackIds tail into ordered, comma-joined batches of ``size`` ids."""
     if size < 1:
         raise ValueError("batch size must be positive")
-    tail = _tail_ids()
-    n_batches = F.ceil(F.size(F.col("tail")) / F.lit(size)).cast("int")
-    batches = F.transform(F.sequence(F.lit(0), n_batches - 1),
-                          lambda k: F.slice(F.col("tail"), k * size + 1, size))
-    with_tail = detail_bodies.select("snapshot_date", F.col("b.playlist.id").alias("pid"), tail.alias("tail"))
-    return (with_tail.where(F.size("tail") > 0)
-            .select("snapshot_date", "pid", F.posexplode(batches).alias("batch_no", "ids"))
+    starts = F.when(F.size("tail") > 0, F.sequence(F.lit(1), F.size("tail"), F.lit(size)))
+    batches = F.transform(starts, lambda start: F.slice("tail", start, size))
+    with_tail = detail_bodies.select("snapshot_date", F.col("b.playlist.id").alias("pid"), _tail_ids().alias("tail"))
+    return (with_tail.select("snapshot_date", "pid", F.posexplode(batches).alias("batch_no", "ids"))
             .select("snapshot_date", "pid", F.col("batch_no").cast("int").alias("batch_no"),
                     F.array_join(F.transform("ids", lambda x: x.cast("string")), ",").alias("ids"),
                     F.size("ids").cast("int").alias("n_ids")))

@@ -6,6 +6,7 @@ All bodies below are made up for the test; some are deliberately broken
 
 import datetime as dt
 import json
+import time
 
 import pytest
 
@@ -96,6 +97,16 @@ def test_batches_of_tails(spark):
     assert counts == {500: 1, 501: 2}
 
 
+def test_time_for_a_long_tail_grows_with_its_length(spark):
+    n = 30_000
+    body = json.dumps({"code": 200, "playlist": {"id": 7, "tracks": [{"id": 0, "name": "x"}], "trackIds": [{"id": i} for i in range(n + 1)]}})
+    details = ingest.accepted_bodies(responses(spark, [(1, 0, "playlist_detail", body)]), "playlist_detail", DAY)
+    start = time.monotonic()
+    batches = sorted((r.batch_no, r.ids) for r in ingest.plan_song_batches(details).collect())
+    assert time.monotonic() - start < 20  # the body is parsed a few times, not once per id
+    assert batches == [(k, ",".join(map(str, range(k * 500 + 1, k * 500 + 501)))) for k in range(n // 500)]
+
+
 def test_head_of_track_ids_is_ignored(spark):
     body = json.dumps({"code": 200, "playlist": {"id": 7, "tracks": [{"id": 10, "name": "a"}],
                                                  "trackIds": [{"id": 99}, {"id": 11}]}, "privileges": []})
