@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapshift.operators.catalog import SONG_COLUMNS, rebuild_catalog
 from snapshift.operators.diff import ADD, CUR, DEL, membership_diff
+from snapshift.operators.periods import day_at, unbroken_runs
 from snapshift.sources.tables import check_day
 
 
@@ -121,17 +122,12 @@ def song_churn(song_log: DataFrame, member_log: DataFrame) -> DataFrame:
 def membership_periods(members: DataFrame, days: list[dt.date]) -> DataFrame:
     """When each song joined and left each playlist: one row per unbroken run of captured ``days``.
 
-    ``left_on`` is the captured day after the run, NULL while it lasts. One shuffle by membership
-    serves every step; a membership has at most one row per captured day.
+    ``left_on`` is the captured day after the run, NULL while it lasts.
     """
-    calendar = members.sparkSession.createDataFrame(
-        [(d, i, n) for i, (d, n) in enumerate(zip(days, [*days[1:], None]))], "snapshot_date date, _at int, _next date")
-    held = (members.join(calendar, "snapshot_date").select("sid", "pid", "snapshot_date", "_at", "_next")
-            .repartition("sid", "pid").distinct())
-    runs = held.withColumn("_run", F.col("_at") - F.row_number().over(Window.partitionBy("sid", "pid").orderBy("_at")))
-    return runs.groupBy("sid", "pid", "_run").agg(
-        F.min("snapshot_date").alias("joined"), F.max("snapshot_date").alias("last_seen"),
-        F.max_by("_next", "_at").alias("left_on"), F.count(F.lit(1)).alias("captured_days")).drop("_run")
+    first, last = F.col("_first"), F.col("_last")
+    return unbroken_runs(members.select("snapshot_date", "sid", "pid"), ["sid", "pid"], days).select(
+        "sid", "pid", day_at(days, first).alias("joined"), day_at(days, last).alias("last_seen"),
+        day_at(days, last + 1).alias("left_on"), (last - first + 1).cast("long").alias("captured_days"))
 
 
 def unplayable_songs(playlists: DataFrame, songs: DataFrame, members: DataFrame, day: dt.date) -> DataFrame:

@@ -14,6 +14,31 @@ from snapshift.operators.diff import ADD, CHG, DEL
 
 KEYS = {"playlist_snaps": ["pid"], "song_snaps": ["sid"], "member_snaps": ["sid", "pid"]}
 ENTITY = ["table_name", "pid", "sid"]
+TASK_ROWS = 1 << 20
+
+
+def dealt(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df`` shuffled by ``keys`` into parts of at most about TASK_ROWS of its ``rows``, so that a task's memory doesn't grow with the table."""
+    return df.repartition(max(rows // TASK_ROWS + 1, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def unbroken_runs(snaps: DataFrame, keys: list[str], days: list[dt.date]) -> DataFrame:
+    """One row per run of captured ``days`` on which an entity's row stays the same: ``_first`` and ``_last`` number its days from 0.
+
+    Days without a capture don't break a run, a captured day without the row does. The table is shuffled
+    once, by entity, which has one row a day at most; copies of a row share their place in a run.
+    """
+    same = [c for c in snaps.columns if c != "snapshot_date"]
+    numbers = ", ".join(f"(DATE'{d}', {i})" for i, d in enumerate(sorted(days))) or "(DATE'0001-01-01', 0)"
+    calendar = snaps.sparkSession.sql(f"SELECT * FROM VALUES {numbers} AS days(snapshot_date, _at)")
+    dated = dealt(snaps.join(F.broadcast(calendar), "snapshot_date").select(*same, "_at"), keys, snaps.count())
+    run = F.col("_at") - F.dense_rank().over(Window.partitionBy(*same).orderBy("_at"))
+    return dated.withColumn("_run", run).groupBy(*same, "_run").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last")).drop("_run")
+
+
+def day_at(days: list[dt.date], number: F.Column) -> F.Column:
+    """The captured day with that number; NULL past the last one."""
+    return F.get(F.array(*map(F.lit, sorted(days))).cast("array<date>"), number)
 
 
 def snapshot_history(snaps: dict[str, DataFrame], days: list[dt.date]) -> DataFrame:
