@@ -42,22 +42,10 @@ def day_at(days: list[dt.date], number: F.Column) -> F.Column:
 
 
 def snapshot_history(snaps: dict[str, DataFrame], days: list[dt.date]) -> DataFrame:
-    """The rows of all captured ``days``, once per unbroken run of days on which they stay the same.
-
-    Days without a capture don't break a run, a captured day without the row does. Each table is
-    shuffled once, by entity, which has one row a day at most; repeated rows count once.
-    """
-    rows = ", ".join(f"(DATE'{d}', {i})" for i, d in enumerate(sorted(days))) or "(DATE'0001-01-01', 0)"
-    parts = []
-    for name, df in snaps.items():
-        calendar = df.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS days(snapshot_date, _at)")
-        same = [c for c in df.columns if c != "snapshot_date"]
-        dated = df.join(calendar, "snapshot_date").repartition(*KEYS[name]).distinct()
-        run = F.col("_at") - F.row_number().over(Window.partitionBy(*same).orderBy("_at"))
-        parts.append(dated.withColumn("_run", run).groupBy(*same, "_run").agg(
-            F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"))
-            .drop("_run").withColumn("table_name", F.lit(name)))
-    return _stacked(parts)
+    """The rows of all captured ``days``, once per unbroken run of days on which they stay the same."""
+    return _stacked([unbroken_runs(df, KEYS[name], days).select(
+        "*", day_at(days, F.col("_first")).alias("first_day"), day_at(days, F.col("_last")).alias("last_day"), F.lit(name).alias("table_name"))
+        .drop("_first", "_last") for name, df in snaps.items()])
 
 
 def _stacked(parts: list[DataFrame]) -> DataFrame:
@@ -80,7 +68,7 @@ def misread_rows(history: DataFrame, snaps: dict[str, DataFrame], days: list[dt.
     for name, df in snaps.items():
         own = df.where(F.col("snapshot_date").isNotNull()).withColumn("_side", F.lit(1))
         back = snapshot_of(history, name, df.columns, days).withColumn("_side", F.lit(2))
-        sides = own.union(back).groupBy(*df.columns).agg(F.bit_or("_side").alias("_side"))
+        sides = dealt(own.union(back), ["snapshot_date", *KEYS[name]], 2 * df.count()).groupBy(*df.columns).agg(F.bit_or("_side").alias("_side"))
         parts.append(sides.where("_side != 3").select(F.lit(name).alias("table_name"), "snapshot_date"))
     return _stacked(parts)
 

@@ -48,7 +48,7 @@ def test_history_has_one_row_per_change(spark, store):
 def test_no_task_gets_much_more_than_its_share_of_memberships(spark, monkeypatch):
     monkeypatch.setattr(periods, "TASK_ROWS", 100, raising=False)
     members = table(spark, "member_snaps", [(day, sid, 1) for sid in range(1000) for day in (D1, D3)])
-    for runs in (history.membership_periods(members, [D1, D2, D3]),):
+    for runs in (history.membership_periods(members, [D1, D2, D3]), periods.snapshot_history({"member_snaps": members}, [D1, D2, D3])):
         sizes = [len(part) for part in runs.rdd.glom().collect()]
         assert sum(sizes) == 2000 and len(sizes) == 21 and max(sizes) < 200
 
