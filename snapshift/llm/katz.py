@@ -9,9 +9,9 @@ The table of triples stays partitioned by their middle word. All that a triple's
 probability takes is then in one part: counts of the triple, of the pair behind it and of
 both histories. So a part builds its share of the model and scores with it at once. Texts aren't sent
 there; tasks send the different triples of a block of documents with the documents they occur in,
-and a part answers with one sum per document. Only the probabilities of words without a
-history are sent to all tasks: one each for the most frequent words, whose number is fixed, and
-one for all others.
+and a part answers with one sum per document. Of the probabilities of words without a history,
+those of the most frequent words, whose number is fixed, are sent to all tasks. Every other word's
+goes to the parts that have triples ending in it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from snapshift.llm import words
 from snapshift.llm.scratch import stage
 
 DISCOUNTED = 5  # counts up to this one are discounted
-FREQUENT = 1 << 20  # words with a probability of their own when nothing is known before them
+FREQUENT = 1 << 20  # words whose probability without a history all tasks get
 BLOCK_WORDS, BLOCK_DOCS = 1 << 20, 1 << 14
 PART_BYTES = 1 << 23  # of text behind one part of the table
 MOST_WORDS = 1 << 21  # that a task counts before it passes them on
@@ -50,15 +50,32 @@ class Unigrams(NamedTuple):
 
     words: np.ndarray  # the frequent ones, as neighbours, in order
     probability: np.ndarray
-    other: float  # of each other word, all unseen ones being one
+    least: int  # how often a frequent word occurs at least
     tokens: int
     different: int
 
-    def of(self, neighbours: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(neighbours), self.other)
-        at = np.minimum(np.searchsorted(self.words, neighbours), len(self.words) - 1)
-        return np.where(self.words[at] == neighbours, self.probability[at], self.other)
+    @property
+    def scale(self) -> float:
+        return self.tokens + 0.5 * (self.different + 1)
+
+    def frequent(self, neighbours: np.ndarray) -> np.ndarray:
+        return _look_up(neighbours, self.words, np.ones(len(self.words)), 0) > 0
+
+    def of(self, neighbours: np.ndarray, rare: pa.Table | None = None) -> np.ndarray:
+        """`rare` has the other words that training knows among the neighbours. What is in neither is unseen."""
+        found = np.full(len(neighbours), 0.5 / self.scale)
+        if rare is not None:
+            rare = rare.sort_by("word")
+            found = _look_up(neighbours, rare["word"].to_numpy().astype(np.uint64), rare["probability"].to_numpy(), found)
+        return _look_up(neighbours, self.words, self.probability, found)
+
+
+def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+    """The value of each wanted key; `keys` are in order."""
+    if not len(keys):
+        return np.broadcast_to(otherwise, len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
 
 
 def _with_ends(part: words.Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +111,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def unigrams(counts: DataFrame, most: int = FREQUENT) -> Unigrams:
-    """Smoothed frequencies of at most `most` words; the others share evenly what they have together."""
+    """Smoothed frequencies of at most `most` words, the most frequent ones; `rare_words` has the others."""
     by_times = sorted((r["times"], r["count"]) for r in counts.groupBy("times").count().collect())  # one per different count
     tokens, different = sum(t * n for t, n in by_times), sum(n for _, n in by_times)
     least, kept = 1, different
@@ -106,7 +123,27 @@ def unigrams(counts: DataFrame, most: int = FREQUENT) -> Unigrams:
     near, which = np.unique(rows["word"].to_numpy().view(np.uint64) & _U(NEIGHBOUR), return_inverse=True)
     scale = tokens + 0.5 * (different + 1)
     probability = np.bincount(which, rows["times"].to_numpy() + 0.5, len(near)) / scale
-    return Unigrams(near, probability, max(1 - probability.sum(), 0.5 / scale) / (different - kept + 1), tokens, different)
+    return Unigrams(near, probability, least, tokens, different)
+
+
+def rare_words(counts: DataFrame, known: Unigrams) -> DataFrame:
+    """Smoothed frequencies of the words that aren't among the frequent ones: word (as neighbour), probability."""
+    return (counts.where(F.col("times") < known.least).groupBy(F.col("word").bitwiseAND(F.lit(NEIGHBOUR)).alias("word"))
+            .agg((F.sum(F.col("times") + F.lit(0.5)) / F.lit(known.scale)).alias("probability")))
+
+
+def rare_followers(docs: DataFrame, known: Broadcast[Unigrams], parts: int) -> DataFrame:
+    """Which words outside the frequent ones end a triple of which part: word (as neighbour), part."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch.column("text"), fold_case=True):
+                _, middle, _, after = _triples(part)
+                rare = ~known.value.frequent(after)
+                pairs = np.unique(after[rare] << _U(24) | middle[rare] % _U(parts))
+                yield pa.RecordBatch.from_arrays([pa.array((pairs >> _U(24)).astype(np.int64)), pa.array((pairs & _U(0xFFFFFF)).astype(np.int32))], ["word", "part"])
+
+    return docs.select("text").mapInArrow(follow, "word bigint, part int").distinct()
 
 
 def discounts(counts_of_counts: dict[int, int], largest: int = DISCOUNTED) -> list[float]:
@@ -158,15 +195,21 @@ def events(docs: DataFrame, parts: int) -> DataFrame:
     return docs.mapInArrow(send, SENT)
 
 
+def _triples(part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, middle word, word before, word after) of every word and end."""
+    docs, middle = _with_ends(part)
+    first, last = np.append(True, docs[1:] != docs[:-1]), np.append(docs[1:] != docs[:-1], True)
+    before = np.where(first, _U(END), np.append(_U(END), middle[:-1]))
+    after = np.where(last, _U(END), np.append(middle[1:], _U(END)))
+    return docs, middle, before & _U(FIRST), after & _U(NEIGHBOUR)
+
+
 def _send(block: int, batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
     held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
     found = []
     for part in words.slices(batch.column("text"), fold_case=True):
-        docs, middle = _with_ends(part)
-        first, last = np.append(True, docs[1:] != docs[:-1]), np.append(docs[1:] != docs[:-1], True)
-        before = np.where(first, _U(END), np.append(_U(END), middle[:-1]))
-        after = np.where(last, _U(END), np.append(middle[1:], _U(END)))
-        found.append(((docs + part.first).astype(np.int32), middle, before & _U(FIRST), after & _U(NEIGHBOUR)))
+        docs, *triples = _triples(part)
+        found.append(((docs + part.first).astype(np.int32), *triples))
     docs, middle, before, after = (np.concatenate(x) for x in zip(*found, strict=True))
     key = words.mix(words.mix(middle + before) + after)
     owner = (middle % _U(parts)).astype(np.int32)
@@ -200,7 +243,7 @@ def _rows(rows: int, **columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(rows, kind(k))) for name, k in fields], [name for name, _ in fields])
 
 
-def _answer(sent: pa.Table, known: Unigrams) -> pa.Table:
+def _answer(sent: pa.Table, known: Unigrams, rare: pa.Table | None = None) -> pa.Table:
     """Build one part of the model and, for each block, sum up what it says over the documents."""
     head = ["block", "doc_ids", "held_out", "n_tokens"]
     if sent["part"][0].as_py() < 0:
@@ -215,10 +258,10 @@ def _answer(sent: pa.Table, known: Unigrams) -> pa.Table:
     _, middle = np.unique(flat("middle"), return_inverse=True)
     _, history = np.unique(middle.astype(np.uint64) << _U(32) | wide("before", np.uint32), return_inverse=True)
     count = np.bincount(middle, trained)[middle]
-    probability = known.of(after)
+    probability = known.of(after, rare)
     for shorter_first in (middle, history):
         probability = back_off(shorter_first, after, trained, probability)
-    values = {"score": np.log10(probability), "base_score": np.log10((count + 0.5) / (known.tokens + 0.5 * (known.different + 1))), "n_known": count > 0}
+    values = {"score": np.log10(probability), "base_score": np.log10((count + 0.5) / known.scale), "n_known": count > 0}
     entry_bounds = np.append(0, np.cumsum(docs))[key_bounds]
     of_key = np.repeat(np.arange(len(after)), docs)
     out: dict[str, list[np.ndarray]] = {c: [] for c in SUMS}
@@ -254,9 +297,15 @@ def scores(docs: DataFrame) -> DataFrame:
     train_tokens, base_score (of the words by their own smoothed frequency) and score.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "held_out")
-    known = unigrams(stage(word_counts(docs.where("NOT held_out")), "words"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = stage(word_counts(docs.where("NOT held_out")), "words")
+    known = unigrams(counts)
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     sent = docs.sparkSession.sparkContext.broadcast(known)
-    answers = events(docs, 1 + size // PART_BYTES).groupBy("part").applyInArrow(lambda rows: _answer(rows, sent.value), ANSWER)
+    triples = events(docs, parts).groupBy("part")
+    if len(known.words) < known.different:
+        rare = rare_followers(docs, sent, parts).join(rare_words(counts, known), "word")
+        answers = triples.cogroup(rare.groupBy("part")).applyInArrow(lambda rows, own: _answer(rows, sent.value, own), ANSWER)
+    else:
+        answers = triples.applyInArrow(lambda rows: _answer(rows, sent.value), ANSWER)
     return answers.groupBy("block").applyInArrow(_documents, SCORED).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), "base_score", "score")

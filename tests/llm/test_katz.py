@@ -4,7 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pytest
 
@@ -53,8 +53,10 @@ def texts():
     return [*own, own[0], None, "", " \n", "never seen words", own[1] * 30]
 
 
-def test_scores_equal_a_plain_recursive_model(spark, texts, monkeypatch):
+@pytest.mark.parametrize("frequent", [katz.FREQUENT, 5, 0])
+def test_scores_equal_a_plain_recursive_model(spark, texts, monkeypatch, frequent):
     monkeypatch.setattr(katz, "BLOCK_DOCS", 17)
+    monkeypatch.setattr(katz, "unigrams", partial(katz.unigrams, most=frequent))
     rows = [(i, t, i % 5 == 1 or i == 124, "x") for i, t in enumerate(texts)]
     plain = Plain([_tokens(t) for _, t, held, _ in rows if not held])
     known = {w for w, in plain.counts[0]}
@@ -80,7 +82,9 @@ def test_rare_words_share_what_frequent_ones_leave(spark):
     counts = spark.createDataFrame([(i, 10 if i < 5 else 1) for i in range(25)], "word long, times long")
     for most, kept in ((30, 25), (10, 5), (3, 0)):
         found = katz.unigrams(counts, most)
-        assert len(found.words) == kept and found.probability.sum() + found.other * (26 - kept) == pytest.approx(1)
+        rare = {r["word"]: r["probability"] for r in katz.rare_words(counts, found).collect()}
+        assert len(found.words) == kept and found.probability.sum() + sum(rare.values()) + 0.5 / found.scale == pytest.approx(1)
+        assert rare == pytest.approx({i: (10.5 if i < 5 else 1.5) / 83 for i in range(kept, 25)})
 
 
 def test_without_training_texts(spark):
