@@ -34,18 +34,21 @@ def songs_as_of(asked: DataFrame, songs: DataFrame, catalog: DataFrame) -> DataF
             .select(F.col("day").alias("change_date"), "sid", "song.name", "song.available"))
 
 
-def report_archive(stacks: dict[str, DataFrame], songs: DataFrame, catalog: DataFrame) -> DataFrame:
+def report_archive(stacks: dict[str, DataFrame], songs: DataFrame, catalog: DataFrame,
+                   song_log: DataFrame | None = None, member_log: DataFrame | None = None) -> DataFrame:
     """One row per changed playlist and item under it, for every change date of the ``stacks``.
 
     A playlist without items has one row without a song. A song's own change replaces its
     membership item in each playlist that holds it. ``songs`` are the unstacked song snapshots.
+    Both logs are read several times, so pass them stored if there are many days.
     """
-    song_log = diff.song_diff(stacks["song_snaps"])
-    member_log = diff.membership_diff(stacks["member_snaps"])
-    playlist_log = rollup.playlist_changes(stacks["playlist_snaps"], stacks["member_snaps"], song_log=song_log)
+    song_log = diff.song_diff(stacks["song_snaps"]) if song_log is None else song_log
+    member_log = diff.membership_diff(stacks["member_snaps"]) if member_log is None else member_log
+    playlist_log = rollup.playlist_changes(stacks["playlist_snaps"], stacks["member_snaps"], song_log=song_log, member_log=member_log)
     playlists = feed.point_in_time(playlist_log, stacks["playlist_snaps"])
     memberships = member_log.join(songs_as_of(member_log, songs, catalog), ["change_date", "sid"])
-    changed = song_log.where(F.col("change_type") == diff.CHG).join(diff.current_pairs(stacks["member_snaps"]), ["change_date", "sid"])
+    held = diff.current_side(stacks["member_snaps"]).where("pid IS NOT NULL")
+    changed = song_log.where(F.col("change_type") == diff.CHG).join(held, ["change_date", "sid"]).distinct()
     items = feed.report_items(memberships, changed).select(
         "change_date", "pid", "sid", F.col("change_type").alias("item_type"),
         *[F.col(c).alias(f"item_{c}") for c in ("old_name", "new_name", "old_available", "new_available")])

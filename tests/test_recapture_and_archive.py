@@ -9,7 +9,7 @@ import json
 import pytest
 
 from snapshift import schemas
-from snapshift.operators import archive, diff, feed, ingest
+from snapshift.operators import archive, diff, feed, ingest, rollup
 from snapshift.plans import daily
 from snapshift.plans.store import Store
 
@@ -159,3 +159,13 @@ def test_scattered_ids_are_numbered_in_many_spans(spark):
     assert found.tolist() == list(range(1, 60_001))
     points = feed.split_points(rows, ["change_date", "bucket"], "pid").first()["_points"]
     assert 5 <= len(points) <= 40
+
+
+def test_ready_logs_give_the_same_playlist_log(spark):
+    table = lambda name, rows: diff.chain_days(spark.createDataFrame(rows, schemas.TABLES[name]), [D1, D2, D3])
+    playlists = table("playlist_snaps", [(d, pid, "p", False, 1, None) for d, pid in ((D1, 1), (D1, 2), (D2, 1), (D2, 3), (D3, 1), (D3, 3))])
+    members = table("member_snaps", [(D1, 10, 1), (D1, 11, 2), (D2, 10, 1), (D2, 10, 1), (D2, 12, 3), (D2, 13, 4), (D3, 10, 1), (D3, 11, 3)])
+    song_log = diff.song_diff(table("song_snaps", [(D1, 10, "a", True), (D2, 10, "b", True), (D3, 10, "b", True)]))
+    plain = rollup.playlist_changes(playlists, members, song_log=song_log).collect()
+    ready = rollup.playlist_changes(playlists, members, song_log=song_log, member_log=diff.membership_diff(members)).collect()
+    assert sorted(ready) == sorted(plain) and len(ready) == 6
