@@ -320,11 +320,11 @@ def backfill_logs(store: Store, only=None, names=LOGS) -> dict[str, DataFrame]:
     """
     days = stored_days(store)
     stacks = {name: diff.chain_days(store.read(name), days, only=only) for name in SNAPSHOT_TABLES}
-    song_log = diff.song_diff(stacks["song_snaps"])
-    member_log = diff.membership_diff(stacks["member_snaps"])
-    playlist_log = rollup.playlist_changes(stacks["playlist_snaps"], stacks["member_snaps"],
-                                           song_log=song_log)
-    logs = {"playlist_changes": playlist_log, "song_changes": song_log, "membership_changes": member_log}
+    logs = {"song_changes": diff.song_diff(stacks["song_snaps"]), "membership_changes": diff.membership_diff(stacks["member_snaps"])}
+    if "playlist_changes" in names:  # it reads both others, which are small next to the snapshots behind them
+        logs = {name: store.staged(df) for name, df in logs.items()}
+        logs["playlist_changes"] = rollup.playlist_changes(
+            stacks["playlist_snaps"], stacks["member_snaps"], song_log=logs["song_changes"], member_log=logs["membership_changes"])
     write_logs(store, {n: logs[n] for n in names}, only if only is not None else days)
     return {name: store.read(name) for name in names}
 

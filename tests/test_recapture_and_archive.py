@@ -169,3 +169,12 @@ def test_ready_logs_give_the_same_playlist_log(spark):
     plain = rollup.playlist_changes(playlists, members, song_log=song_log).collect()
     ready = rollup.playlist_changes(playlists, members, song_log=song_log, member_log=diff.membership_diff(members)).collect()
     assert sorted(ready) == sorted(plain) and len(ready) == 6
+
+
+def test_backfill_compares_memberships_once(spark, store, monkeypatch):
+    frames = {"playlist_snaps": [(1, "p", False, 1, None)], "song_snaps": [(10, "s", True)], "member_snaps": [(10, 1)]}
+    daily.store_snapshot(store, D1, {name: spark.createDataFrame([(D1, *r) for r in rows], schemas.TABLES[name]) for name, rows in frames.items()})
+    monkeypatch.setattr(rollup, "membership_sides", None)  # the playlist log is built from the membership log
+    logs = daily.backfill_logs(store)
+    assert [(r["change_type"], r["pid"], r["songs_added"]) for r in logs["playlist_changes"].collect()] == [("ADD", 1, 1)]
+    assert [tuple(r) for r in logs["membership_changes"].select("change_type", "sid", "pid").collect()] == [("ADD", 10, 1)]
