@@ -1,6 +1,7 @@
 """The vectorised splitting and encoding of texts, against plain Python."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -54,3 +55,15 @@ def test_sketches_differ_no_more_than_the_sets():
             apart = sum(int(w).bit_count() for w in x ^ y)
             assert apart <= len(np.setxor1d(a, b))
             assert apart % 2 == len(np.setxor1d(a, b)) % 2
+
+
+def test_encoding_takes_little_memory_at_a_time():
+    texts = pa.array([" ".join(f"w{(i * 500 + k) % 99991}" for k in range(500)) for i in range(1500)])
+    encoder = bpe.load(jobs.vocabulary("byte_bpe_50k.json").decode())
+    tracemalloc.start()
+    try:
+        for _ in encoder.encode(texts):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 10 * texts.nbytes
+    finally:
+        tracemalloc.stop()
