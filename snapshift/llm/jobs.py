@@ -30,8 +30,8 @@ def held_out(folds: int) -> Column:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of a passage that earlier documents, or places, already have."""
-    return line_dedup.repeated_lines(documents(spark, root))
+    """Every passage, of whole lines or parts of them, that earlier documents, or places, already have."""
+    return line_dedup.repeated_passages(documents(spark, root))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
