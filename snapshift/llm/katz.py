@@ -33,7 +33,8 @@ DISCOUNTED = 5  # counts up to this one are discounted
 FREQUENT = 1 << 20  # words whose probability without a history all tasks get
 BLOCK_WORDS, BLOCK_DOCS = 1 << 20, 1 << 14
 PART_BYTES = 1 << 23  # of text behind one part of the table
-MOST_WORDS = 1 << 21  # that a task counts before it passes them on
+MOST_WORDS = 1 << 19  # that a task counts before it passes them on
+AT_ONCE = 1 << 16  # words looked up at once
 END = 97  # the word that ends a text, and stands before it
 NEIGHBOUR, FIRST = (1 << 40) - 1, (1 << 32) - 1  # bits kept of the words after and before a middle word
 HEAD = "doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>"
@@ -74,8 +75,13 @@ def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, otherwise
     """The value of each wanted key; `keys` are in order."""
     if not len(keys):
         return np.broadcast_to(otherwise, len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], otherwise)
+    out = np.array(np.broadcast_to(otherwise, len(wanted)), np.float64)
+    for first in range(0, len(wanted), AT_ONCE):
+        own = wanted[first : first + AT_ONCE]
+        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+        there = keys[at] == own
+        out[first : first + AT_ONCE][there] = values[at[there]]
+    return out
 
 
 def _with_ends(part: words.Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -157,6 +163,19 @@ def discounts(counts_of_counts: dict[int, int], largest: int = DISCOUNTED) -> li
     return out
 
 
+def _numbers(values: np.ndarray) -> np.ndarray:
+    """The different values numbered from 0 in ascending order, row by row, in little memory."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = ordered[1:] != ordered[:-1]
+    del ordered
+    number = np.zeros(len(values), np.int32)
+    np.cumsum(new, out=number[1:])
+    out = np.empty_like(number)
+    out[order] = number
+    return out
+
+
 def back_off(history: np.ndarray, after: np.ndarray, times: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """The probability of each row's word after its history.
 
@@ -165,15 +184,24 @@ def back_off(history: np.ndarray, after: np.ndarray, times: np.ndarray, shorter:
     same history and word count together. A history has one occurrence more than were counted,
     so some of it is always left for new words.
     """
-    _, example, which = np.unique(history.astype(np.uint64) << _U(40) | after, return_index=True, return_inverse=True)
+    which = _numbers(history.astype(np.uint64) << _U(40) | after)
+    example = np.empty(which.max(initial=-1) + 1, np.int32)
+    example[which[::-1]] = np.arange(len(which) - 1, -1, -1, dtype=np.int32)  # the first row of each
     own, lower, count = history[example], shorter[example], np.bincount(which, times, len(example))
     seen = count > 0
     few = count[seen & (count <= DISCOUNTED + 1)].astype(np.int64)
     factor = np.array([1.0, *discounts(dict(enumerate(np.bincount(few, minlength=DISCOUNTED + 2).tolist()))), 1.0])
-    share = factor[np.minimum(count, DISCOUNTED + 1).astype(np.int64)] * count / (np.bincount(own, count)[own] + 1)
+    del few, example
+    share = factor[np.minimum(count, DISCOUNTED + 1).astype(np.int8)]
+    share *= count
+    share /= (np.bincount(own, count) + 1)[own]
+    del count
     left, open_ = 1 - np.bincount(own, share), 1 - np.bincount(own, lower * seen)
     weight = left / np.maximum(open_, 1e-300)
-    return np.where(seen, share, weight[own] * lower)[which]
+    lower *= weight[own]
+    np.copyto(lower, share, where=seen)
+    del share, own, seen
+    return lower[which]
 
 
 def events(docs: DataFrame, parts: int) -> DataFrame:
@@ -208,14 +236,19 @@ def _send(block: int, batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBa
     held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
     found = []
     for part in words.slices(batch.column("text"), fold_case=True):
-        docs, *triples = _triples(part)
-        found.append(((docs + part.first).astype(np.int32), *triples))
-    docs, middle, before, after = (np.concatenate(x) for x in zip(*found, strict=True))
-    key = words.mix(words.mix(middle + before) + after)
+        docs, middle, before, after = _triples(part)
+        found.append([(docs + part.first).astype(np.int32), middle, before.astype(np.uint32), after])
+    # Columns are put together and in order one at a time: a block's take much of a task's memory.
+    docs, middle, before, after = (np.concatenate([columns.pop(0) for columns in found]) for _ in range(4))
+    # Equal words stand next to each other and so compress well; documents stay in order within a triple.
+    order = np.lexsort((before, after, middle, (middle % _U(parts)).astype(np.int32)))
+    docs = docs[order]
+    middle = middle[order]
+    before = before[order]
+    after = after[order]
+    del order
     owner = (middle % _U(parts)).astype(np.int32)
-    order = np.lexsort((docs, key, middle, owner))
-    docs, middle, before, after, key, owner = (x[order] for x in (docs, middle, before, after, key, owner))
-    new_key = np.append(True, (key[1:] != key[:-1]) | (middle[1:] != middle[:-1]))
+    new_key = np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1]) | (middle[1:] != middle[:-1]))
     entry = np.flatnonzero(new_key | np.append(True, docs[1:] != docs[:-1]))
     times = np.diff(np.append(entry, len(docs)))
     key_at = np.flatnonzero(new_key[entry])  # the first entry of each triple
@@ -251,26 +284,30 @@ def _answer(sent: pa.Table, known: Unigrams, rare: pa.Table | None = None) -> pa
     flat = lambda c: sent[c].combine_chunks().flatten().to_numpy()
     key_bounds = np.append(0, np.cumsum(pc.list_value_length(sent["middle"]).to_numpy()))
     docs, owners, times = flat("docs"), flat("owners"), flat("times")
-    trained = np.add.reduceat(np.where(owners < 0, 0, times), np.cumsum(docs) - docs)
+    trained = np.add.reduceat(np.where(owners < 0, 0, times), np.cumsum(docs) - docs).astype(np.int32)
     owners = np.where(owners < 0, -1 - owners, owners)
     wide = lambda c, kind: flat(c).view(kind).astype(np.uint64)
-    after = wide("after_low", np.uint32) | wide("after_high", np.uint8) << _U(32)
-    _, middle = np.unique(flat("middle"), return_inverse=True)
-    _, history = np.unique(middle.astype(np.uint64) << _U(32) | wide("before", np.uint32), return_inverse=True)
-    count = np.bincount(middle, trained)[middle]
+    middle = _numbers(flat("middle"))
+    history = _numbers(middle.astype(np.uint64) << _U(32) | wide("before", np.uint32))
+    after = wide("after_high", np.uint8)
+    after <<= _U(32)
+    after |= flat("after_low").view(np.uint32)
+    count = np.bincount(middle, trained)
+    base = np.log10((count + 0.5) / known.scale)
     probability = known.of(after, rare)
     for shorter_first in (middle, history):
         probability = back_off(shorter_first, after, trained, probability)
-    values = {"score": np.log10(probability), "base_score": np.log10((count + 0.5) / known.scale), "n_known": count > 0}
+    del after, history, trained
+    score = np.log10(probability, out=probability)
     entry_bounds = np.append(0, np.cumsum(docs))[key_bounds]
-    of_key = np.repeat(np.arange(len(after)), docs)
     out: dict[str, list[np.ndarray]] = {c: [] for c in SUMS}
-    for a, b in zip(entry_bounds[:-1], entry_bounds[1:], strict=True):
-        own, k, t = owners[a:b], of_key[a:b], times[a:b]
+    for first, last, a, b in zip(key_bounds[:-1], key_bounds[1:], entry_bounds[:-1], entry_bounds[1:], strict=True):
+        own, t = owners[a:b], times[a:b]
+        key = np.repeat(np.arange(first, last), docs[first:last])
         there = np.flatnonzero(np.bincount(own))
         out["owners"].append(there)
-        for name, value in values.items():
-            out[name].append(np.bincount(own, value[k] * t)[there])
+        for name, value in (("score", score[key]), ("base_score", base[middle[key]]), ("n_known", count[middle[key]] > 0)):
+            out[name].append(np.bincount(own, value * t)[there])
     bounds = pa.array(np.cumsum([0, *map(len, out["owners"])]), pa.int32())
     sums = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(out[c])).cast(kind)) for c, kind in SUMS.items()]
     return pa.table([*(sent[c] for c in head), *sums], names=[*head, *SUMS])

@@ -3,9 +3,12 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import lru_cache, partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from snapshift.llm import katz
@@ -91,3 +94,22 @@ def test_without_training_texts(spark):
     table = spark.createDataFrame([(1, "a b", True), (None, None, True)], "doc_id long, text string, held_out boolean")
     assert {(r["doc_id"], r["n_known"], r["score"]) for r in katz.scores(table).collect()} == {(1, 0, 0.0), (None, 0, 0.0)}
     assert not katz.scores(table.limit(0)).collect()
+
+
+def test_a_block_and_a_part_take_little_memory_a_word():
+    draw = random.Random(1)
+    texts = [" ".join(f"w{draw.randrange(10**5)}" for _ in range(500)) for _ in range(1500)]
+    batch = pa.record_batch({"doc_id": pa.array(range(1500)), "text": pa.array(texts), "held_out": pa.array([False] * 1500)})
+    known = katz.Unigrams(np.arange(10, dtype=np.uint64), np.full(10, 1e-7), 1, 10**8, 10**7)
+    peaks = []
+    tracemalloc.start()
+    try:
+        sent = pa.Table.from_batches([next(katz._send(0, batch, 1))])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        before = tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        katz._answer(sent, known)
+        peaks.append(tracemalloc.get_traced_memory()[1] - before)
+    finally:
+        tracemalloc.stop()
+    assert peaks[0] < 130 * 1500 * 501 and peaks[1] < 145 * 1500 * 501
