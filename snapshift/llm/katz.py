@@ -9,7 +9,9 @@ The table of triples stays partitioned by their middle word. All that a triple's
 probability takes is then in one part: counts of the triple, of the pair behind it and of
 both histories. So a part builds its share of the model and scores with it at once. Texts aren't sent
 there; tasks send the different triples of a block of documents with the documents they occur in,
-and a part answers with one sum per document. Of the probabilities of words without a history,
+and a part answers with one sum per document. The more parts there are, the more sums a document
+has, up to one a word. So the parts take turns in a few sweeps over the texts, and only what one
+sweep sends and answers lies on disk at once. Of the probabilities of words without a history,
 those of the most frequent words, whose number is fixed, are sent to all tasks. Every other word's
 goes to the parts that have triples ending in it.
 """
@@ -17,6 +19,7 @@ goes to the parts that have triples ending in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,16 +36,17 @@ DISCOUNTED = 5  # counts up to this one are discounted
 FREQUENT = 1 << 20  # words whose probability without a history all tasks get
 BLOCK_WORDS, BLOCK_DOCS = 1 << 20, 1 << 14
 PART_BYTES = 1 << 23  # of text behind one part of the table
+SWEEPS = 3  # in which the parts are built, each with every third part
 MOST_WORDS = 1 << 19  # that a task counts before it passes them on
 AT_ONCE = 1 << 16  # words looked up at once
 END = 97  # the word that ends a text, and stands before it
 NEIGHBOUR, FIRST = (1 << 40) - 1, (1 << 32) - 1  # bits kept of the words after and before a middle word
-HEAD = "doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>"
+HEAD = "doc_ids array<bigint>, digests array<bigint>, held_out array<boolean>, n_tokens array<bigint>"
 SENT = (f"part int, block bigint, {HEAD}, middle array<bigint>, before array<int>, after_low array<int>, "
         "after_high array<tinyint>, docs array<int>, owners array<smallint>, times array<int>")
 SUMS = {"owners": pa.int16(), "score": pa.float64(), "base_score": pa.float64(), "n_known": pa.int64()}
 ANSWER = f"block bigint, {HEAD}, owners array<smallint>, score array<double>, base_score array<double>, n_known array<bigint>"
-SCORED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
+SCORED = "doc_id bigint, digest bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 _U = np.uint64
 
 
@@ -204,10 +208,10 @@ def back_off(history: np.ndarray, after: np.ndarray, times: np.ndarray, shorter:
     return lower[which]
 
 
-def events(docs: DataFrame, parts: int) -> DataFrame:
+def events(docs: DataFrame, parts: int, sweep: int, sweeps: int) -> DataFrame:
     """Which documents of a block have which triples, dealt to `parts` by their middle word.
 
-    Negative parts hold the blocks' documents.
+    Only parts of this sweep get theirs. Negative parts hold the blocks' documents, in every sweep.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +221,7 @@ def events(docs: DataFrame, parts: int) -> DataFrame:
             sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)) // (6 * BLOCK_WORDS)
             while first < len(batch):
                 last = min(int(np.searchsorted(sizes, sizes[first], "right")), first + BLOCK_DOCS)
-                yield from _send(block, batch.slice(first, last - first), parts)
+                yield from _send(block, batch.slice(first, last - first), parts, sweep, sweeps)
                 block, first = block + 1, last
 
     return docs.mapInArrow(send, SENT)
@@ -232,12 +236,13 @@ def _triples(part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return docs, middle, before & _U(FIRST), after & _U(NEIGHBOUR)
 
 
-def _send(block: int, batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
+def _send(block: int, batch: pa.RecordBatch, parts: int, sweep: int = 0, sweeps: int = 1) -> Iterator[pa.RecordBatch]:
     held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
     found = []
     for part in words.slices(batch.column("text"), fold_case=True):
         docs, middle, before, after = _triples(part)
-        found.append([(docs + part.first).astype(np.int32), middle, before.astype(np.uint32), after])
+        own = middle % _U(parts) % _U(sweeps) == sweep
+        found.append([(docs[own] + part.first).astype(np.int32), middle[own], before[own].astype(np.uint32), after[own]])
     # Columns are put together and in order one at a time: a block's take much of a task's memory.
     docs, middle, before, after = (np.concatenate([columns.pop(0) for columns in found]) for _ in range(4))
     # Equal words stand next to each other and so compress well; documents stay in order within a triple.
@@ -248,7 +253,7 @@ def _send(block: int, batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBa
     after = after[order]
     del order
     owner = (middle % _U(parts)).astype(np.int32)
-    new_key = np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1]) | (middle[1:] != middle[:-1]))
+    new_key = np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1]) | (middle[1:] != middle[:-1]))[: len(docs)]
     entry = np.flatnonzero(new_key | np.append(True, docs[1:] != docs[:-1]))
     times = np.diff(np.append(entry, len(docs)))
     key_at = np.flatnonzero(new_key[entry])  # the first entry of each triple
@@ -266,6 +271,7 @@ def _send(block: int, batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBa
     one = lambda values, kind: pa.array([values], pa.list_(kind))
     yield _rows(1, part=pa.array([-1 - block % parts], pa.int32()), block=pa.array([block]), held_out=one(held, pa.bool_()),
                 doc_ids=pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column("doc_id")),
+                digests=pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column("digest")),
                 n_tokens=one(np.bincount(docs, minlength=len(batch)), pa.int64()))
 
 
@@ -278,7 +284,7 @@ def _rows(rows: int, **columns: pa.Array) -> pa.RecordBatch:
 
 def _answer(sent: pa.Table, known: Unigrams, rare: pa.Table | None = None) -> pa.Table:
     """Build one part of the model and, for each block, sum up what it says over the documents."""
-    head = ["block", "doc_ids", "held_out", "n_tokens"]
+    head = ["block", "doc_ids", "digests", "held_out", "n_tokens"]
     if sent["part"][0].as_py() < 0:
         return pa.table([*(sent[c] for c in head), *(pa.nulls(len(sent), pa.list_(kind)) for kind in SUMS.values())], names=[*head, *SUMS])
     flat = lambda c: sent[c].combine_chunks().flatten().to_numpy()
@@ -314,13 +320,13 @@ def _answer(sent: pa.Table, known: Unigrams, rare: pa.Table | None = None) -> pa
 
 
 def _documents(rows: pa.Table) -> pa.Table:
-    """The documents of a block with their sums over all parts."""
+    """The documents of a block with their sums over all parts of a sweep."""
     head = next(i for i, x in enumerate(rows["doc_ids"]) if x.is_valid)
-    doc_ids, held, n_tokens = (rows[c][head].values for c in ("doc_ids", "held_out", "n_tokens"))
+    doc_ids, digests, held, n_tokens = (rows[c][head].values for c in ("doc_ids", "digests", "held_out", "n_tokens"))
     flat = lambda c: rows[c].combine_chunks().flatten().to_numpy()
     known, base, score = (np.bincount(flat("owners"), flat(c), len(doc_ids)) for c in ("n_known", "base_score", "score"))
-    return pa.table([doc_ids, held, n_tokens, pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+    return pa.table([doc_ids, digests, held, n_tokens, pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)],
+                    names=["doc_id", "digest", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
 
 def scores(docs: DataFrame) -> DataFrame:
@@ -334,15 +340,29 @@ def scores(docs: DataFrame) -> DataFrame:
     train_tokens, base_score (of the words by their own smoothed frequency) and score.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "held_out")
+    docs = docs.withColumn("digest", F.xxhash64("text"))
     counts = stage(word_counts(docs.where("NOT held_out")), "words")
     known = unigrams(counts)
     parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    sweeps = min(SWEEPS, parts)
     sent = docs.sparkSession.sparkContext.broadcast(known)
-    triples = events(docs, parts).groupBy("part")
+    rare = None
     if len(known.words) < known.different:
-        rare = rare_followers(docs, sent, parts).join(rare_words(counts, known), "word")
-        answers = triples.cogroup(rare.groupBy("part")).applyInArrow(lambda rows, own: _answer(rows, sent.value, own), ANSWER)
-    else:
-        answers = triples.applyInArrow(lambda rows: _answer(rows, sent.value), ANSWER)
-    return answers.groupBy("block").applyInArrow(_documents, SCORED).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        rare = stage(rare_followers(docs, sent, parts).join(rare_words(counts, known), "word"), "followers")
+
+    def sums(sweep: int) -> DataFrame:
+        triples = events(docs, parts, sweep, sweeps).groupBy("part")
+        if rare is None:
+            answers = triples.applyInArrow(lambda rows: _answer(rows, sent.value), ANSWER)
+        else:
+            followers = rare.where(F.col("part") % sweeps == sweep).groupBy("part")
+            answers = triples.cogroup(followers).applyInArrow(lambda rows, own: _answer(rows, sent.value, own), ANSWER)
+        return stage(answers.groupBy("block").applyInArrow(_documents, SCORED), "sums")
+
+    # Every sweep has a row for each document. Copies under one id score the same, so they are added up together and shared out.
+    added = reduce(DataFrame.union, [sums(k) for k in range(sweeps)]).groupBy("doc_id", "digest", "held_out").agg(
+        F.expr(f"count(*) div {sweeps}").alias("copies"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    return added.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
+        "doc_id", "held_out", F.expr("n_tokens div copies").alias("n_tokens"), F.expr("n_known div copies").alias("n_known"),
+        F.lit(known.tokens).cast("long").alias("train_tokens"), (F.col("base_score") / F.col("copies")).alias("base_score"),
+        (F.col("score") / F.col("copies")).alias("score"))

@@ -74,6 +74,31 @@ def test_scores_equal_a_plain_recursive_model(spark, texts, monkeypatch, frequen
         assert row["score"] == pytest.approx(score)
 
 
+@pytest.mark.parametrize("frequent", [katz.FREQUENT, 5])
+def test_sweeps_and_repeated_rows_leave_scores_as_they_are(spark, texts, monkeypatch, frequent):
+    monkeypatch.setattr(katz, "unigrams", partial(katz.unigrams, most=frequent))
+    rows = [(i // 2 if i % 7 else None, t, i % 5 == 1) for i, t in enumerate(texts)]
+    table = spark.createDataFrame([*rows, *rows[:9], rows[0]], "doc_id long, text string, held_out boolean").repartition(3)
+    monkeypatch.setattr(katz, "PART_BYTES", 2000)
+    found = []
+    for sweeps in (1, 3):
+        monkeypatch.setattr(katz, "SWEEPS", sweeps)
+        found.append(sorted((tuple(r) for r in katz.scores(table).collect()), key=lambda r: (r[0] is None, r[0] or 0, *r[1:4], round(r[6], 6))))
+    assert len(found[0]) == len(found[1]) == len(rows) + 10
+    for one, other in zip(*found, strict=True):
+        assert one[:5] == other[:5] and one[5:] == pytest.approx(other[5:])
+
+
+def test_a_sweep_sends_only_its_own_parts():
+    texts = [" ".join(f"w{i * j % 997}" for j in range(300)) for i in range(40)] + [""]
+    batch = pa.record_batch({"doc_id": pa.array(range(41)), "digest": pa.array(range(41)), "text": pa.array(texts), "held_out": pa.array([False] * 41)})
+    size = lambda sent: sum(len(x) for x in pa.Table.from_batches(sent)["middle"].drop_null().to_pylist())
+    whole = size(katz._send(0, batch, 12))
+    sweeps = [list(katz._send(0, batch, 12, k, katz.SWEEPS)) for k in range(katz.SWEEPS)]
+    assert sum(map(size, sweeps)) == whole and max(map(size, sweeps)) < 0.45 * whole
+    assert [sum(n) for n in zip(*(s[-1]["n_tokens"][0].as_py() for s in sweeps), strict=True)] == [301] * 40 + [1]
+
+
 def test_probabilities_of_every_history_add_up_to_one(texts):
     plain = Plain([_tokens(t) for t in texts])
     words = [*(w for w, in plain.counts[0]), "unseen"]
