@@ -34,7 +34,7 @@ PERIOD, COVER = 21, (0, 1, 4, 14, 16)  # each difference below 21 occurs between
 BLOCK_BYTES = 1 << 22  # of text fingerprinted together, at least
 BUCKET_BYTES = 1 << 24  # of text behind one bucket, at least
 SWEEPS = 3  # in which the buckets are sorted, so that only a third of them lies on disk at once
-HASHED = 1 << 20  # bytes that are fingerprinted at a time
+HASHED = 1 << 16  # bytes that are fingerprinted at a time, so that their sums stay in the CPU's cache
 LAST_ID = 2**63 - 1  # documents without an id come after all others
 RANKED = ("block bigint, bucket int, keys array<int>, low array<smallint>, high array<tinyint>, "
           "ids array<bigint>, texts array<bigint>, origins array<int>, covered array<int>, places array<int>")
@@ -42,7 +42,7 @@ MARKS = "id bigint, digest bigint, places array<int>"
 SORTED = "block bigint, bucket int, ids array<bigint>, texts array<bigint>, entries array<int>, high array<smallint>, keys array<bigint>, low array<smallint>"
 CUTS = ArrayType(StructType().add("start", IntegerType()).add("length", IntegerType()))
 FOUND = "block bigint, ids array<bigint>, texts array<bigint>, entries array<int>, starts array<int>"
-_COVERED = np.isin(np.arange(PERIOD), COVER)
+_HIGH = np.uint64(32)  # bits by which 32-bit numbers are shifted to be sorted by `words.order`
 
 
 def fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -89,10 +89,11 @@ def _sections(offsets: np.ndarray, block: int) -> Iterator[tuple[int, int, int,
 
 def covered_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, place) of the difference cover in texts with that many suffixes."""
-    docs = np.repeat(np.arange(len(sizes)), sizes)
-    places = np.arange(len(docs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.flatnonzero(_COVERED[places % PERIOD])
-    return docs[at], places[at]
+    counts = sizes // PERIOD * len(COVER) + np.searchsorted(COVER, sizes % PERIOD)
+    docs = np.repeat(np.arange(len(sizes)), counts)
+    nth = np.arange(len(docs)) - np.repeat(np.cumsum(counts) - counts, counts)
+    periods = nth // len(COVER)
+    return docs, periods * PERIOD + np.array(COVER)[nth - periods * len(COVER)]
 
 
 def _rank_cover(block_bytes: int, buckets: int):
@@ -107,10 +108,11 @@ def _rank_cover(block_bytes: int, buckets: int):
                 sizes = np.clip(np.minimum(ends - prefix + 1, end) - starts, 0, None)
                 docs, places = covered_places(sizes)
                 keys = fingerprints(data[begin : end + prefix], starts[docs] + places - begin, prefix)
-                order = np.argsort(keys, kind="stable")
+                order = words.order(keys)
                 new = _changes(keys[order])
-                shared = docs[order] != np.repeat(docs[order[new]], np.diff(np.append(new, len(keys))))
-                many = np.repeat(np.logical_or.reduceat(shared, new), np.diff(np.append(new, len(keys)))) if len(keys) else shared
+                times, owners = np.diff(np.append(new, len(keys))), docs[order]
+                shared = owners != np.repeat(owners[new], times)
+                many = np.repeat(np.logical_or.reduceat(shared, new), times) if len(keys) else shared
                 many_once = many.copy()
                 many_once[new] = False  # one text's suffixes are all sent, of those that several share only the first
                 column = lambda c: _list(np.array([0, last - first]), batch.column(c)[first:last].to_numpy())
@@ -118,11 +120,11 @@ def _rank_cover(block_bytes: int, buckets: int):
                 yield _batch(RANKED, 1, block=pa.array([block]), bucket=pa.array([-1 - block % buckets], pa.int32()), ids=column("id"),
                              texts=column("digest"), origins=one(starts - offsets[first:last]), covered=one(sizes), places=one(order[many]))
                 sent = np.sort(order[~many_once])
-                bucket = (keys[sent] % np.uint64(buckets)).astype(np.int32)
-                by_bucket = np.argsort(bucket, kind="stable")
+                bucket = keys[sent] % np.uint64(buckets)
+                by_bucket = words.order(bucket << _HIGH)
                 sent, bucket = sent[by_bucket], bucket[by_bucket]
-                present, at = np.unique(bucket, return_index=True)
-                bounds = np.append(at, len(bucket))
+                at = _changes(bucket)
+                present, bounds = bucket[at].astype(np.int32), np.append(at, len(bucket))
                 yield _batch(RANKED, len(present), block=pa.array(np.full(len(present), block)), bucket=pa.array(present),
                              keys=_list(bounds, (keys[sent] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                              low=_list(bounds, (sent & 0xFFFF).astype(np.uint16).view(np.int16)), high=_list(bounds, (sent >> 16).astype(np.uint8).view(np.int8)))
@@ -144,7 +146,7 @@ def _equal_ranks(rows: pa.Table) -> pa.Table:
     if rows["bucket"][0].as_py() < 0:
         return rows.select(["block", "ids", "texts", "origins", "covered", "places"])
     keys, bounds = _flat(rows, "keys"), _bounds(rows, "keys")
-    order = np.argsort(keys, kind="stable")
+    order = words.order(keys.view(np.uint32).astype(np.uint64) << _HIGH)
     same = keys[order][1:] == keys[order][:-1]
     twice = np.zeros(len(keys), bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True
@@ -167,13 +169,13 @@ def _marked(rows: pa.Table) -> pa.Table:
 def _candidates(sizes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, start) of all strings that hold one of the places early enough, given the texts' bytes."""
     begin = np.append(0, np.cumsum(sizes))
-    near = np.zeros(begin[-1] + 1, np.int32)
-    np.add.at(near, begin[docs] + np.maximum(places - PERIOD + 1, 0), 1)
-    np.add.at(near, begin[docs] + places + 1, -1)
-    at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
-    docs = np.searchsorted(begin, at, "right") - 1
-    fits = at + LENGTH <= begin[docs + 1]
-    return docs[fits], at[fits] - begin[docs[fits]]
+    last = np.sort(begin[docs] + places)  # the last string that holds the place; it may reach too far
+    docs = np.searchsorted(begin, last, "right") - 1
+    first = np.maximum(last - PERIOD + 1, begin[docs])
+    first[1:] = np.maximum(first[1:], last[:-1] + 1)  # those before hold an earlier place too
+    counts = np.maximum(np.minimum(last, begin[docs + 1] - LENGTH) - first + 1, 0)
+    starts = first - begin[docs] - np.cumsum(counts) + counts
+    return np.repeat(docs, counts), np.repeat(starts, counts) + np.arange(counts.sum())
 
 
 def _sort_suffixes(block_bytes: int, buckets: int, sweep: int):
@@ -191,10 +193,10 @@ def _sort_suffixes(block_bytes: int, buckets: int, sweep: int):
                 own = np.flatnonzero((keys >> np.uint64(60)) % np.uint64(SWEEPS) == sweep)
                 keys, docs, starts = keys[own], docs[own], starts[own]
                 ids, texts = (batch.column(c)[first:last].to_numpy() for c in ("id", "digest"))
-                order = np.argsort(keys, kind="stable")  # texts are in order of their ids
+                order = words.order(keys)  # texts are in order of their ids
                 new = _changes(keys[order])
-                earliest = np.repeat(ids[docs[order[new]]], np.diff(np.append(new, len(keys))))
-                again = ids[docs[order]] > earliest
+                owners = ids[docs[order]]
+                again = owners > np.repeat(owners[new], np.diff(np.append(new, len(keys))))
                 repeats, sent = np.sort(order[again]), np.sort(order[~again])
                 yield _rows(block, np.full(len(repeats), -1 - block % buckets), docs[repeats], starts[repeats], keys[:0].view(np.int64), ids, texts)
                 yield _rows(block, (keys[sent] % np.uint64(buckets)).astype(np.int64), docs[sent], starts[sent], keys[sent].view(np.int64), ids, texts)
@@ -205,12 +207,12 @@ def _sort_suffixes(block_bytes: int, buckets: int, sweep: int):
 
 def _rows(block: int, bucket: np.ndarray, docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, ids: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
     """One row per bucket: its suffixes by text. Buckets below 0 hold those known to repeat an earlier text."""
-    order = np.argsort(bucket, kind="stable")
+    order = words.order(bucket.astype(np.uint64) << _HIGH)
     bucket, docs, starts = bucket[order], docs[order], starts[order]
     keys = keys[order] if len(keys) else keys
     text = _changes(bucket, docs, starts >> 16)
-    present, at = np.unique(bucket, return_index=True)
-    bounds, text_bounds = np.append(at, len(bucket)), np.append(np.searchsorted(text, at), len(text))
+    at = _changes(bucket)
+    present, bounds, text_bounds = bucket[at], np.append(at, len(bucket)), np.append(np.searchsorted(text, at), len(text))
     return _batch(SORTED, len(present), block=pa.array(np.full(len(present), block)), bucket=pa.array(present, pa.int32()), ids=_list(text_bounds, ids[docs[text]]), texts=_list(text_bounds, texts[docs[text]]),
                   entries=_list(text_bounds, np.diff(np.append(text, len(docs))).astype(np.int32)), high=_list(text_bounds, (starts[text] >> 16).astype(np.int16)), low=_list(bounds, (starts & 0xFFFF).astype(np.uint16).view(np.int16)),
                   keys=_list(bounds if len(keys) else np.zeros(len(present) + 1), keys))
@@ -223,7 +225,7 @@ def _repeats(rows: pa.Table) -> pa.Table:
     starts = low.view(np.uint16).astype(np.int32) | high[owner].astype(np.int32) << 16
     found = np.arange(len(starts))
     if len(keys):
-        order = np.argsort(keys, kind="stable")
+        order = words.order(keys.view(np.uint64))
         new = _changes(keys[order])
         own = ids[owner[order]]
         found = np.sort(order[own > np.repeat(np.minimum.reduceat(own, new), np.diff(np.append(new, len(keys))))])
@@ -238,11 +240,13 @@ def _repeats(rows: pa.Table) -> pa.Table:
 def _by_text(rows: pa.Table) -> pa.Table:
     """What all buckets found in the texts of one block."""
     ids, texts, entries, starts = (_flat(rows, c) for c in ("ids", "texts", "entries", "starts"))
-    owner = np.repeat(np.arange(len(ids)), entries)
-    order = np.lexsort((starts, texts[owner], ids[owner]))
-    owner, starts = owner[order], starts[order]
-    first = _changes(ids[owner], texts[owner])
-    return pa.table([pa.array(ids[owner[first]]), pa.array(texts[owner[first]]), _list(np.append(first, len(starts)), starts)], names=["id", "digest", "places"])
+    order = np.lexsort((texts, ids))
+    first = _changes(ids[order], texts[order])
+    number = np.empty(len(ids), np.int64)
+    number[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(ids))))
+    both = np.sort(np.repeat(number, entries) << 32 | starts)
+    bounds = np.searchsorted(both, np.arange(len(first) + 1) << 32)
+    return pa.table([pa.array(ids[order[first]]), pa.array(texts[order[first]]), _list(bounds, both.astype(np.int32))], names=["id", "digest", "places"])
 
 
 @F.arrow_udf(CUTS)

@@ -54,6 +54,20 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table
 
 
+def order(keys: np.ndarray) -> np.ndarray:
+    """Where the unsigned 64-bit `keys` stand in ascending order, equal ones as they come.
+
+    Their high bits are sorted together with their places, which is many times faster than sorting
+    places by keys. Only where keys differ in the low bits alone is there anything left to sort.
+    """
+    low = _U(len(keys).bit_length())
+    packed = (keys >> low << low) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    places = (packed & ((_U(1) << low) - _U(1))).astype(np.int64)
+    found = keys[places]
+    return places[np.argsort(found, kind="stable")] if (found[1:] < found[:-1]).any() else places
+
+
 class Slice(NamedTuple):
     """Some neighbouring texts: their bytes, and per word its place, hash and text number."""
 

@@ -67,3 +67,13 @@ def test_encoding_takes_little_memory_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 10 * texts.nbytes
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("most", [3, 2**20, 2**64 - 1])
+def test_keys_are_ordered_as_by_a_stable_sort(most):
+    draw = np.random.default_rng(most % 1000)
+    for size in (0, 1, 2, 5000):
+        keys = draw.integers(0, most, size, dtype=np.uint64, endpoint=True)
+        close = keys[draw.integers(0, size, size)] ^ draw.integers(0, 4, size, dtype=np.uint64) if size else keys
+        for own in (keys, close, keys << np.uint64(32)):
+            assert words.order(own).tolist() == np.argsort(own, kind="stable").tolist()
