@@ -23,8 +23,8 @@ from snapshift.llm import words
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER_SPACE = "[\u001c-\u001f\u0085   -     　]"
-SLICE_BYTES = (1 << 19) - 1  # keeps tables of powers at 2 ** 19 numbers
-MOST_SEEN = 1 << 19  # chunks whose ids a process keeps
+SLICE_BYTES = (1 << 18) - 1  # keeps tables of powers at 2 ** 18 numbers
+MOST_SEEN = 1 << 18  # chunks whose ids a process keeps
 
 
 def _byte_letters() -> dict[str, int]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from snapshift.llm import words
 from snapshift.llm.components import components
 from snapshift.llm.reduction import may_match
-from snapshift.llm.scratch import stage
+from snapshift.llm.scratch import SMALL_BATCH, stage
 
 SHINGLE = 5
 PERCENT = 80
@@ -79,7 +79,8 @@ def profiles(docs: DataFrame) -> DataFrame:
         block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for first, texts, docs, tokens in shingle_sets(batch.column("text")):
-                waiting.append((batch.column("doc_id")[first : first + texts].to_numpy(zero_copy_only=False), docs, tokens))
+                ids = batch.column("doc_id")[first : first + texts].to_numpy(zero_copy_only=False).astype(np.int64)
+                waiting.append((ids, np.bincount(docs, minlength=texts), *digests(docs, tokens, texts), docs.astype(np.int32), tokens))
                 size += len(tokens)
                 if size >= BLOCK:
                     yield _block(block, waiting, parts)
@@ -92,27 +93,35 @@ def profiles(docs: DataFrame) -> DataFrame:
             .groupBy("block").applyInArrow(_profiles, PROFILE))
 
 
-def _block(block: int, waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
-    """One row with the block's documents, then one per part of the shingles."""
-    before = np.cumsum([0, *(len(ids) for ids, _, _ in waiting)])
-    doc_ids = np.concatenate([ids for ids, _, _ in waiting]).astype(np.int64)
-    docs = np.concatenate([d + b for (_, d, _), b in zip(waiting, before, strict=False)])
-    tokens = np.concatenate([t for _, _, t in waiting])
-    a, b = digests(docs, tokens, len(doc_ids))
-    different, first, times = np.unique(tokens, return_index=True, return_counts=True)
+def _block(block: int, waiting: list[tuple[np.ndarray, ...]], parts: int) -> pa.RecordBatch:
+    """One row with the block's documents, then one per part of the shingles. Takes them out of `waiting`.
+
+    That holds ids, set sizes and both digests of documents, then the document and value of each shingle.
+    """
+    before = np.cumsum([0, *(len(own[0]) for own in waiting)], dtype=np.int32)
+    doc_ids, sizes, a, b = (np.concatenate([own[i] for own in waiting]) for i in range(4))
+    docs = np.concatenate([own[4] + n for own, n in zip(waiting, before, strict=False)])
+    tokens = np.concatenate([own[5] for own in waiting])
+    waiting.clear()
+    order = words.order(tokens)
+    tokens, docs = tokens[order], docs[order]
+    first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])[: len(tokens)])
+    times = np.diff(np.append(first, len(tokens)))
     # Shingles of several documents belong to none (-1) and are counted here.
-    common = np.isin(tokens, different[times > 1])
-    owners = np.where(times > 1, -1, docs[first]).astype(np.int32)
-    part = (different % np.uint64(parts)).astype(np.int64)
+    common = docs[np.repeat(times > 1, times)]
+    owners = np.where(times > 1, np.int32(-1), docs[first])
+    different = tokens[first]
+    del tokens, docs, first, times
+    part = different % np.uint64(parts)
     keys = (different // np.uint64(parts)).astype(np.uint32).view(np.int32)
-    order = np.lexsort((owners, part))
-    bounds = np.concatenate([[0, 0], np.searchsorted(part[order], np.arange(1, parts + 1))])
+    order = words.order(part << np.uint64(32) | (owners + 1).astype(np.uint64))
+    bounds = np.concatenate([[0, 0], np.searchsorted(part[order], np.arange(1, parts + 1, dtype=np.uint64))])
     lists = lambda x: pa.array([x, *[None] * parts], pa.list_(pa.int64()))
     ragged = lambda x: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x))
-    shared = pa.array([docs[common].astype(np.int32)], pa.list_(pa.int32()))
+    shared = pa.array([common], pa.list_(pa.int32()))
     return pa.RecordBatch.from_arrays(
         [pa.array([-1 - block % parts, *range(parts)], pa.int32()), pa.array(np.full(parts + 1, block)),
-         lists(doc_ids), lists(np.bincount(docs, minlength=len(doc_ids))), lists(a), lists(b), ragged(keys[order]),
+         lists(doc_ids), lists(sizes), lists(a), lists(b), ragged(keys[order]),
          pa.concat_arrays([shared, ragged(owners[order])[1:]])],
         ["part", "block", "doc_ids", "sizes", "digests_a", "digests_b", "keys", "owners"])
 
@@ -277,12 +286,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     have none and are linked with nothing. Repeated rows stay, in one component. A null id is
     smaller than all others. Returns doc_id, n_shingles, component_id.
     """
-    profile = stage(profiles(docs), "profiles")
+    profile = stage(profiles(docs), "profiles", batch_bytes=SMALL_BATCH)
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = profile.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("rep"), F.max("shared").alias("shared"))
     candidates = classes.where(100 * F.col("shared") >= PERCENT * F.col("n_shingles"))
-    sets = stage(candidate_sets(docs, candidates.select(F.col("rep").alias("doc_id"), "digest_a", "digest_b", (F.col("n_shingles") - F.col("shared")).alias("own"))), "sets")
-    rows = stage(postings(rare_first(sets)), "postings")
+    sets = stage(candidate_sets(docs, candidates.select(F.col("rep").alias("doc_id"), "digest_a", "digest_b", (F.col("n_shingles") - F.col("shared")).alias("own"))), "sets", batch_bytes=SMALL_BATCH)
+    rows = stage(postings(rare_first(sets)), "postings", batch_bytes=SMALL_BATCH)
     links = None
     for round_number in range(LEADER_ROUNDS + 1):
         placed = (rows.join(components(links), F.col("rep") == F.col("id"), "left").drop("id") if links is not None

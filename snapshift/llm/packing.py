@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapshift.llm import bpe
-from snapshift.llm.scratch import stage
+from snapshift.llm.scratch import SMALL_BATCH, stage
 
 CAPACITY = 1024
 END_ID = 2
@@ -45,7 +45,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int
     `with_ids` also the ids.
     """
     pieces = cut(docs, vocabulary, capacity, end_id)
-    pieces = stage(pieces if with_ids else pieces.drop("ids"), "pieces")
+    pieces = stage(pieces if with_ids else pieces.drop("ids"), "pieces", batch_bytes=SMALL_BATCH)
     per_block = pieces.groupBy("length", "block").agg(F.count("*").alias("pieces"))
     counts = {r["length"]: r["pieces"] for r in per_block.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     places = docs.sparkSession.createDataFrame(best_fit(counts, capacity), PLACES)
